@@ -30,8 +30,9 @@ def _channel(x: Column, stops: Sequence[ColourStop], channel: int) -> Column:
     last_v, last_c = values[-1]
     expr = F.when(x <= F.lit(first_v), F.lit(first_c))
     for (v0, c0), (v1, c1) in zip(values, values[1:]):
-        slope = (c1 - c0) / (v1 - v0)
-        expr = expr.when(x <= F.lit(v1), F.lit(c0) + (x - F.lit(v0)) * F.lit(slope))
+        # Multiply before dividing so that exact half-way points stay exact.
+        step = (x - F.lit(v0)) * F.lit(c1 - c0) / F.lit(v1 - v0)
+        expr = expr.when(x <= F.lit(v1), F.lit(c0) + step)
     expr = expr.otherwise(F.lit(last_c))
     return F.when(x.isNotNull(), F.floor(expr + F.lit(0.5)).cast("int"))
 

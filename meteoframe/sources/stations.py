@@ -56,8 +56,9 @@ LAT_FIELD = (13, 20)
 LON_FIELD = (22, 30)
 
 
-def station_line_problem(line: Column = F.col("line")) -> Column:
+def station_line_problem(line: Column | str = "line") -> Column:
     """``'short'``, ``'coordinates'`` or NULL (valid) for a catalogue line."""
+    line = F.col(line) if isinstance(line, str) else line
     length = F.coalesce(F.length(line), F.lit(0))
     lat_ok = is_decimal_text(F.substring(line, LAT_FIELD[0], LAT_FIELD[1] - LAT_FIELD[0] + 1))
     lon_ok = is_decimal_text(F.substring(line, LON_FIELD[0], LON_FIELD[1] - LON_FIELD[0] + 1))

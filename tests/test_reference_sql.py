@@ -1,0 +1,33 @@
+"""Every batch job against its reference SQL run by DuckDB on the same tables."""
+
+import pytest
+
+from meteoframe.plans import cluster_jobs, daily_jobs, observation_jobs
+from meteoframe.plans.reference_sql import available, reference_sql
+from tests.support import assert_same_rows, data_dir, duck_rows
+
+# SQL files that only serve as building blocks of other statements.
+HELPERS = {"station_line_status", "daily_line_fields", "field_match_days", "capped_sides", "map_extent"}
+# Jobs whose row order is part of the result.
+ORDERED = {"monthly_means_sorted"}
+# Jobs checked elsewhere because they are not plain batch jobs.
+ELSEWHERE = {"incremental_station_means"}
+
+JOBS = sorted(set(available()) - HELPERS - ELSEWHERE)
+
+
+def job(name):
+    for module in (observation_jobs, daily_jobs, cluster_jobs):
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise KeyError(name)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", JOBS)
+def test_job_matches_reference_sql(spark, name, folder):
+    path = data_dir(folder)
+    df = job(name)(spark, path)
+    names, expected = duck_rows(path, reference_sql(name))
+    assert df.columns == names
+    assert_same_rows(df.collect(), expected, ordered=name in ORDERED)
