@@ -54,9 +54,24 @@ def drop_header_lines(lines: DataFrame, marker: str = HEADER_MARKER, line_col: s
     return lines.filter(~F.coalesce(F.col(line_col).contains(marker), F.lit(False)))
 
 
+# Characters with a meaning in Java regular expressions.
+_REGEX_META = set(".$|()[]{}^?*+\\")
+
+
+def split_pattern(sep: str) -> str:
+    """The ``split`` pattern for a literal separator.
+
+    ``split`` takes a Java regular expression.  A single plain character, or a
+    backslash-escaped metacharacter, takes Java's fast path that splits without
+    compiling a pattern for every row; longer separators are quoted.
+    """
+    if len(sep) == 1:
+        return "\\" + sep if sep in _REGEX_META else sep
+    return "\\Q" + sep + "\\E"
+
+
 def _split(line: Column, sep: str) -> Column:
-    # split() takes a Java regular expression; quote the separator.
-    return F.split(line, "\\Q" + sep + "\\E")
+    return F.split(line, split_pattern(sep))
 
 
 def drop_missing_lines(
@@ -83,8 +98,7 @@ def drop_missing_fields(lines: DataFrame, marker: str = MISSING_MARKER, sep: str
     return drop_missing_lines(lines, marker, "field", sep, line_col)
 
 
-def _typed_fields(line: Column, fields, sep: str) -> list[Column]:
-    parts = _split(line, sep)
+def _typed_fields(parts: Column, fields) -> list[Column]:
     out = []
     for i, (name, kind) in enumerate(fields):
         raw = F.get(parts, i)
@@ -99,14 +113,25 @@ def _typed_fields(line: Column, fields, sep: str) -> list[Column]:
     return out
 
 
-def _validity(line: Column, fields, sep: str) -> Column:
-    typed = _typed_fields(line, fields, sep)
-    checks = [F.size(_split(line, sep)) >= F.lit(len(fields))]
-    checks += [c.isNotNull() for c, (_, kind) in zip(typed, fields) if kind != "string"]
-    ok = checks[0]
-    for c in checks[1:]:
-        ok = ok & c
-    return F.coalesce(ok, F.lit(False))
+def _parsed_rows(lines: DataFrame, fields, sep: str, line_col: str, keep_line: bool) -> tuple[DataFrame, list[str]]:
+    """Each line split once, with its typed fields and field count packed in a struct ``_row``."""
+    keys = [k for k in LINE_KEYS if k in lines.columns]
+    carried = keys + ([line_col] if keep_line and line_col not in keys else [])
+    # The split sits in its own projection, so each line is split only once.
+    split = lines.select(*carried, _split(F.col(line_col), sep).alias("_fields"))
+    parts = F.col("_fields")
+    row = F.struct(
+        *[F.col(c) for c in carried], *_typed_fields(parts, fields), F.size(parts).alias("_n")
+    )
+    return split.select(row.alias("_row")), carried
+
+
+def _is_valid(row: Column, fields) -> Column:
+    ok = row["_n"] >= F.lit(len(fields))
+    for name, kind in fields:
+        if kind != "string":
+            ok = ok & row[name].isNotNull()
+    return ok
 
 
 def parse_daily(lines: DataFrame, fields=DAILY_FIELDS, sep: str = ",", line_col: str = "line") -> DataFrame:
@@ -116,17 +141,21 @@ def parse_daily(lines: DataFrame, fields=DAILY_FIELDS, sep: str = ",", line_col:
     numeric field, stripped of blanks, reads as its type (integers for ``int``,
     decimal numbers for ``double``).  Extra fields are ignored and text fields are
     kept unchanged.  ``source_file`` and ``line_no`` are carried along when present.
+
+    Each line becomes a one-element array holding its parsed struct, filtered on
+    the struct's own fields and exploded, so every field is parsed exactly once
+    (a plain filter would be pushed below the parsing and repeat it).
     """
-    line = F.col(line_col)
-    keys = [k for k in LINE_KEYS if k in lines.columns]
-    return lines.filter(_validity(line, fields, sep)).select(
-        *keys, *_typed_fields(line, fields, sep)
-    )
+    rows, carried = _parsed_rows(lines, fields, sep, line_col, keep_line=False)
+    kept = rows.select(F.inline(F.filter(F.array("_row"), lambda r: _is_valid(r, fields))))
+    return kept.select(*carried, *[name for name, _ in fields])
 
 
 def invalid_daily_lines(lines: DataFrame, fields=DAILY_FIELDS, sep: str = ",", line_col: str = "line") -> DataFrame:
     """The cleaned lines that :func:`parse_daily` leaves out, copied unchanged."""
-    return lines.filter(~_validity(F.col(line_col), fields, sep))
+    rows, carried = _parsed_rows(lines, fields, sep, line_col, keep_line=True)
+    bad = rows.select(F.inline(F.filter(F.array("_row"), lambda r: ~_is_valid(r, fields))))
+    return bad.select(*[c for c in lines.columns])
 
 
 def read_days(daily_text: DataFrame, match: str = "substring") -> DataFrame:

@@ -16,5 +16,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one delivered table (a Parquet file or folder) from ``data_dir``."""
+    """Read one delivered table (a Parquet file or folder) from ``data_dir``.
+
+    Nothing is selected or cached here: each job's projection and filters reach
+    the Parquet scan, so only the columns a job uses are read.
+    """
     return spark.read.parquet(table_path(data_dir, name))
