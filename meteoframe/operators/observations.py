@@ -75,19 +75,27 @@ def pair_measurements(
     )
 
 
-def pair_on_condition(obs: DataFrame, high: str = HIGH, low: str = LOW, **join_options) -> DataFrame:
+def pair_on_condition(
+    obs: DataFrame, high: str = HIGH, low: str = LOW, hot_pairs: int = 2_000_000, salt_buckets: int = 64
+) -> DataFrame:
     """The pairing written as an explicit two-key condition, keeping both sides' keys.
 
+    ``high_sid = low_sid AND high_date = low_date``, with NULL dates never matching.
     Output ``high_sid, high_date, tmax, low_sid, low_date, tmin``.
     """
-    pairs = pair_measurements(obs, high, low, **join_options)
-    return pairs.select(
-        F.col("sid").alias("high_sid"),
-        F.col("date").alias("high_date"),
-        "tmax",
-        F.col("sid").alias("low_sid"),
-        F.col("date").alias("low_date"),
-        "tmin",
+    highs = _dated(name_measurement(obs, high, "tmax")).select(
+        F.col("sid").alias("high_sid"), F.col("date").alias("high_date"), "tmax"
+    )
+    lows = _dated(name_measurement(obs, low, "tmin")).select(
+        F.col("sid").alias("low_sid"), F.col("date").alias("low_date"), "tmin"
+    )
+    return salted_equi_join(
+        highs,
+        lows,
+        ["high_sid", "high_date"],
+        hot_pairs=hot_pairs,
+        buckets=salt_buckets,
+        right_keys=["low_sid", "low_date"],
     )
 
 

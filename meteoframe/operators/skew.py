@@ -26,6 +26,7 @@ def salted_equi_join(
     keys: list[str],
     hot_pairs: int = 2_000_000,
     buckets: int = 64,
+    right_keys: list[str] | None = None,
 ) -> DataFrame:
     """Inner equi-join on ``keys`` that splits hot keys over ``buckets`` tasks.
 
@@ -34,7 +35,16 @@ def salted_equi_join(
     executor loss salts the same way) and the right rows are copied once per
     salt.  Other keys join with salt 0 and are not copied.  The output is the
     same multiset of rows as a plain inner join.
+
+    With ``right_keys`` the right side's key columns have their own names: the
+    join is then the explicit condition ``left.keys[i] == right.right_keys[i]``
+    and both sides' key columns are kept.
     """
+    if right_keys is not None:
+        renamed = right
+        for lk, rk in zip(keys, right_keys):
+            renamed = renamed.withColumn(lk, F.col(rk))
+        return salted_equi_join(left, renamed, keys, hot_pairs, buckets).select(*left.columns, *right.columns)
     if buckets <= 1:
         return left.join(right, keys, "inner")
     hot = hot_keys(left, right, keys, hot_pairs).withColumn("_hot", F.lit(True))

@@ -134,7 +134,18 @@ def _is_valid(row: Column, fields) -> Column:
     return ok
 
 
-def parse_daily(lines: DataFrame, fields=DAILY_FIELDS, sep: str = ",", line_col: str = "line") -> DataFrame:
+def _keep_or_fail(ok: Column, on_error: str, what: Column) -> Column:
+    """The keep condition for ``on_error="drop"``; for ``"fail"`` a bad row raises instead."""
+    if on_error == "drop":
+        return ok
+    if on_error == "fail":
+        return F.when(ok, F.lit(True)).otherwise(F.raise_error(F.concat(F.lit("cannot parse line: "), what)))
+    raise ValueError(f"on_error must be 'drop' or 'fail', not {on_error!r}")
+
+
+def parse_daily(
+    lines: DataFrame, fields=DAILY_FIELDS, sep: str = ",", line_col: str = "line", on_error: str = "drop"
+) -> DataFrame:
     """Typed days from cleaned lines; lines that cannot be parsed are left out.
 
     A line is valid when it has at least as many fields as declared and every
@@ -145,15 +156,23 @@ def parse_daily(lines: DataFrame, fields=DAILY_FIELDS, sep: str = ",", line_col:
     Each line becomes a one-element array holding its parsed struct, filtered on
     the struct's own fields and exploded, so every field is parsed exactly once
     (a plain filter would be pushed below the parsing and repeat it).
+
+    ``on_error="fail"`` stops the job at the first line that cannot be parsed
+    instead of leaving it out.
     """
-    rows, carried = _parsed_rows(lines, fields, sep, line_col, keep_line=False)
-    kept = rows.select(F.inline(F.filter(F.array("_row"), lambda r: _is_valid(r, fields))))
-    return kept.select(*carried, *[name for name, _ in fields])
+    keys = [k for k in LINE_KEYS if k in lines.columns]
+    rows, carried = _parsed_rows(lines, fields, sep, line_col, keep_line=on_error == "fail")
+
+    def keep(r: Column) -> Column:
+        return _keep_or_fail(_is_valid(r, fields), on_error, r[line_col] if on_error == "fail" else None)
+
+    kept = rows.select(F.inline(F.filter(F.array("_row"), keep)))
+    return kept.select(*keys, *[name for name, _ in fields])
 
 
 def invalid_daily_lines(lines: DataFrame, fields=DAILY_FIELDS, sep: str = ",", line_col: str = "line") -> DataFrame:
     """The cleaned lines that :func:`parse_daily` leaves out, copied unchanged."""
-    rows, carried = _parsed_rows(lines, fields, sep, line_col, keep_line=True)
+    rows, _ = _parsed_rows(lines, fields, sep, line_col, keep_line=True)
     bad = rows.select(F.inline(F.filter(F.array("_row"), lambda r: ~_is_valid(r, fields))))
     return bad.select(*[c for c in lines.columns])
 

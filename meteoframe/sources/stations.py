@@ -68,12 +68,21 @@ def station_line_problem(line: Column | str = "line") -> Column:
     )
 
 
-def parse_fixed_width(lines: DataFrame, layout: tuple[Field, ...], line_col: str = "line") -> DataFrame:
-    """One row per valid line, with the layout's fields; invalid lines are left out."""
+def parse_fixed_width(
+    lines: DataFrame, layout: tuple[Field, ...], line_col: str = "line", on_error: str = "drop"
+) -> DataFrame:
+    """One row per valid line, with the layout's fields.
+
+    Invalid lines are left out (``on_error="drop"``) or stop the job with an
+    error naming the line (``on_error="fail"``).
+    """
     line = F.col(line_col)
-    return lines.filter(station_line_problem(line).isNull()).select(
-        *[f.column(line) for f in layout]
-    )
+    ok = station_line_problem(line).isNull()
+    if on_error == "fail":
+        ok = F.when(ok, F.lit(True)).otherwise(F.raise_error(F.concat(F.lit("cannot parse catalogue line: "), line)))
+    elif on_error != "drop":
+        raise ValueError(f"on_error must be 'drop' or 'fail', not {on_error!r}")
+    return lines.filter(ok).select(*[f.column(line) for f in layout])
 
 
 def read_station_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:

@@ -126,3 +126,42 @@ def test_area_codes(spark):
     assert [r.area_code for r in rows] == ["ST0000000000001", "ST0000000000002"]
     assert rows[0].area_text == "Springfield, Northern Part"
     assert rows[1].area_text == "Åland Borough" and rows[1].selectable == "T" and rows[1].display_level == 0
+
+
+def test_strict_readers_fail_on_bad_lines(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+    from pyspark.errors.exceptions.captured import CapturedException
+
+    from meteoframe.sources.stations import CATALOGUE_LAYOUT, parse_fixed_width
+
+    good = daily_df(spark, ["1,1,1,S1,2000,0,0,20,30,10"])
+    assert parse_daily(good, on_error="fail").count() == 1
+    bad = daily_df(spark, ["1,1,1,S1,2000,0,0,20,30,10", "2,2,1,S1,2000,NA,0,20,30,10"])
+    with pytest.raises((CapturedException, PySparkException)):
+        parse_daily(bad, on_error="fail").collect()
+    lines = spark.createDataFrame([(fixtures.BAD_LAT_LINE,)], "line string")
+    with pytest.raises((CapturedException, PySparkException)):
+        parse_fixed_width(lines, CATALOGUE_LAYOUT, on_error="fail").collect()
+
+
+def test_observation_csv_round_trip(spark, scratch):
+    """The delivered records written as CSV text read back to the same observations."""
+    from meteoframe.plans import observation_jobs
+    from tests.support import data_dir
+
+    folder = data_dir("odd")
+    records = spark.read.parquet(f"{folder}/weather_obs.parquet").select(
+        "sid", "obs_date", "element", "value", "mflag", "qflag", "sflag", "obs_time"
+    )
+    out = f"{scratch}/obs_csv"
+    records.write.option("nullValue", None).option("emptyValue", "").option("ignoreLeadingWhiteSpace", False).option(
+        "ignoreTrailingWhiteSpace", False
+    ).csv(out)
+    back = read_observation_csv(spark, out, ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+    expected = observation_jobs.read_observations(spark, folder)
+    from tests.support import assert_same_rows
+
+    got = back.select("sid", "date", "mtype", "value")
+    assert got.count() == expected.count()
+    assert_same_rows(got.filter(F.col("value").isNotNull()).collect(), expected.filter(F.col("value").isNotNull()).collect())
