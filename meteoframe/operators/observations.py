@@ -70,11 +70,29 @@ def pair_measurements(
     """
     h = _dated(highs if highs is not None else name_measurement(obs, high, "tmax"))
     lo = _dated(lows if lows is not None else name_measurement(obs, low, "tmin"))
-    return salted_equi_join(h, lo, list(DAY_KEYS), hot_pairs=hot_pairs, buckets=salt_buckets).select(
+    hot = hot_station_days(obs, high, low, hot_pairs, highs, lows)
+    return salted_equi_join(h, lo, list(DAY_KEYS), hot_pairs=hot_pairs, buckets=salt_buckets, hot=hot).select(
         "sid", "date", "tmax", "tmin"
     )
 
 
+def hot_station_days(
+    obs: DataFrame,
+    high: str = HIGH,
+    low: str = LOW,
+    hot_pairs: int = 2_000_000,
+    highs: DataFrame | None = None,
+    lows: DataFrame | None = None,
+) -> DataFrame:
+    """``sid, date`` of the station-days with more than ``hot_pairs`` high-low pairs.
+
+    Found from one aggregation over both sides (one scan of the observations).
+    There are at most (number of pairs) / ``hot_pairs`` of them.
+    """
+    totals = measurement_day_totals(obs, high, low, highs, lows)
+    return totals.filter(F.col("high_rows") * F.col("low_rows") > F.lit(hot_pairs)).select(*DAY_KEYS)
+
+
 def pair_on_condition(
     obs: DataFrame, high: str = HIGH, low: str = LOW, hot_pairs: int = 2_000_000, salt_buckets: int = 64
 ) -> DataFrame:
@@ -83,6 +101,9 @@ def pair_on_condition(
     ``high_sid = low_sid AND high_date = low_date``, with NULL dates never matching.
     Output ``high_sid, high_date, tmax, low_sid, low_date, tmin``.
     """
+    hot = hot_station_days(obs, high, low, hot_pairs).select(
+        F.col("sid").alias("high_sid"), F.col("date").alias("high_date")
+    )
     highs = _dated(name_measurement(obs, high, "tmax")).select(
         F.col("sid").alias("high_sid"), F.col("date").alias("high_date"), "tmax"
     )
@@ -96,6 +117,7 @@ def pair_on_condition(
         hot_pairs=hot_pairs,
         buckets=salt_buckets,
         right_keys=["low_sid", "low_date"],
+        hot=hot,
     )
 
 

@@ -27,6 +27,7 @@ def salted_equi_join(
     hot_pairs: int = 2_000_000,
     buckets: int = 64,
     right_keys: list[str] | None = None,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Inner equi-join on ``keys`` that splits hot keys over ``buckets`` tasks.
 
@@ -38,16 +39,20 @@ def salted_equi_join(
 
     With ``right_keys`` the right side's key columns have their own names: the
     join is then the explicit condition ``left.keys[i] == right.right_keys[i]``
-    and both sides' key columns are kept.
+    and both sides' key columns are kept.  ``hot`` may give the hot keys (named
+    as ``keys``) when the caller already knows them, which saves counting both
+    sides.
     """
     if right_keys is not None:
         renamed = right
         for lk, rk in zip(keys, right_keys):
             renamed = renamed.withColumn(lk, F.col(rk))
-        return salted_equi_join(left, renamed, keys, hot_pairs, buckets).select(*left.columns, *right.columns)
+        return salted_equi_join(left, renamed, keys, hot_pairs, buckets, hot=hot).select(*left.columns, *right.columns)
     if buckets <= 1:
         return left.join(right, keys, "inner")
-    hot = hot_keys(left, right, keys, hot_pairs).withColumn("_hot", F.lit(True))
+    if hot is None:
+        hot = hot_keys(left, right, keys, hot_pairs)
+    hot = hot.select(*keys).withColumn("_hot", F.lit(True))
     left_cols = [F.col(c) for c in left.columns]
     left_s = left.join(hot, keys, "left").withColumn(
         SALT,
