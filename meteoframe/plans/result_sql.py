@@ -1,9 +1,9 @@
-"""Reference SQL for the jobs, used to test them against another engine (DuckDB).
+"""SQL statements of the jobs' results, used to test them against another engine (DuckDB).
 
 Each job that has a plain-SQL statement of its result has a file ``sql/<job>.sql``
 written over the raw tables (``weather_obs``, ``station_text``, ``daily_text``,
 ``area_lines``).  A file may build on other files: its ``-- uses:`` line names
-them, and :func:`reference_sql` prepends them as common table expressions.  The
+them, and :func:`result_sql` prepends them as common table expressions.  The
 SQL states the result directly (for example it expands every high-low pair), so
 it checks the Spark plans rather than repeating them.
 """
@@ -31,7 +31,7 @@ def _body(text: str) -> str:
     return "\n".join(line for line in text.splitlines() if not line.startswith("--")).strip()
 
 
-def reference_sql(name: str) -> str:
+def result_sql(name: str) -> str:
     """Self-contained SQL text for ``name``, with the relations it uses inlined."""
     order: list[str] = []
 

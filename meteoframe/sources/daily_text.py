@@ -161,7 +161,7 @@ def parse_daily(
     instead of leaving it out.
     """
     keys = [k for k in LINE_KEYS if k in lines.columns]
-    rows, carried = _parsed_rows(lines, fields, sep, line_col, keep_line=on_error == "fail")
+    rows, _ = _parsed_rows(lines, fields, sep, line_col, keep_line=on_error == "fail")
 
     def keep(r: Column) -> Column:
         return _keep_or_fail(_is_valid(r, fields), on_error, r[line_col] if on_error == "fail" else None)
@@ -187,7 +187,7 @@ def clean_daily_lines(daily_text: DataFrame, match: str = "substring") -> DataFr
     return drop_missing_lines(drop_header_lines(daily_text), match=match)
 
 
-def write_days(daily_text: DataFrame, out_dir: str, match: str = "substring", mode: str = "overwrite") -> None:
+def write_days(daily_text: DataFrame, out_dir: str, match: str = "substring", mode: str = "errorifexists") -> None:
     """Write the parsed days and the quarantined lines side by side under ``out_dir``."""
     cleaned = clean_daily_lines(daily_text, match)
     parse_daily(cleaned).write.mode(mode).parquet(f"{out_dir}/days")

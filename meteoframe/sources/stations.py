@@ -103,7 +103,7 @@ def invalid_station_lines(lines: DataFrame, line_col: str = "line") -> DataFrame
     )
 
 
-def write_catalogue(lines: DataFrame, out_dir: str, line_col: str = "line", mode: str = "overwrite") -> None:
+def write_catalogue(lines: DataFrame, out_dir: str, line_col: str = "line", mode: str = "errorifexists") -> None:
     """Write the parsed catalogue and its quarantined lines side by side under ``out_dir``."""
     read_station_lines(lines, line_col).write.mode(mode).parquet(f"{out_dir}/catalogue")
     invalid_station_lines(lines, line_col).write.mode(mode).parquet(f"{out_dir}/invalid_lines")

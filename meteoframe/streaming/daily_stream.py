@@ -10,6 +10,7 @@ result is written out after every micro-batch.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -43,15 +44,16 @@ def start_daily_report_stream(
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the report stream and the quarantine stream for lines that do not parse.
 
-    Returns both queries.  ``<output>/report`` holds the current one-row report,
-    rewritten after each micro-batch; ``<output>/invalid_lines`` collects the
-    quarantined lines exactly once.
+    Returns both queries.  After each micro-batch the complete one-row report is
+    appended to ``<output>/report`` with its micro-batch number (nothing is
+    overwritten; :func:`current_report` reads the newest); ``<output>/invalid_lines``
+    collects the quarantined lines exactly once.
     """
     cleaned = clean_daily_lines(read_daily_lines(spark, landing, max_files_per_trigger))
     report = daily_weather_report(parse_daily(cleaned))
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{output}/report")
+        batch.withColumn("epoch", F.lit(epoch).cast("bigint")).coalesce(1).write.mode("append").parquet(f"{output}/report")
 
     w = report.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", f"{checkpoint}/report")
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
@@ -66,4 +68,8 @@ def start_daily_report_stream(
 
 
 def current_report(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(f"{output}/report")
+    """The newest published report.  A micro-batch replayed after a failure may have
+    published the same row twice; the copies are identical and collapse to one."""
+    reports = spark.read.parquet(f"{output}/report")
+    newest = reports.agg(F.max("epoch")).scalar()
+    return reports.filter(F.col("epoch") == newest).drop("epoch").distinct()

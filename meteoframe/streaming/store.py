@@ -2,20 +2,25 @@
 
 Layout under ``path``:
 
-* ``v=<n>/day_totals``: the merged station-day totals after commit ``n``;
-* ``v=<n>/stations``: ``sid, tave, pairs`` derived from them;
-* ``commits``: one row per commit (and per delivered batch it applied).
-
-A commit first writes ``v=<n>`` in full and only then appends its rows to
-``commits``, so readers only ever see complete versions and a commit that dies
-half-way is simply written again.  Each version is computed from the previous
-one and the new input, so replaying an input gives the same version.  The
-totals hold one row per station-day, which grows with the number of stations
-and days but not with the number of observations.
+* ``v=<n>/<attempt>/day_totals``: the merged station-day totals of version ``n``;
+* ``v=<n>/<attempt>/stations``: ``sid, tave, pairs`` derived from them;
+* ``commits``: one row per commit (and per delivered batch it applied), naming
+  the attempt folder that holds the version.
+
+A commit first writes its version in full to a new attempt folder and only then
+appends its rows to ``commits``, so readers only ever see complete versions.  A
+commit that dies half-way leaves an attempt folder that no commit names; it is
+written again under a new attempt.  Nothing is overwritten or deleted.  Each
+version is computed from the previous one and the new input, so replaying an
+input gives the same version.  The totals hold one row per station-day, which
+grows with the number of stations and days but not with the number of
+observations.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +31,8 @@ from meteoframe.operators.observations import (
 )
 from meteoframe.sources.observations import observations_from_records
 
-COMMIT_SCHEMA = "version bigint, epoch bigint, batch_id bigint"
+COMMIT_SCHEMA = "version bigint, epoch bigint, batch_id bigint, location string"
+STATION_SCHEMA = "sid string, tave double, pairs bigint"
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -52,13 +58,19 @@ class DayTotalsStore:
                 return None
             raise
 
-    def latest_version(self) -> int:
-        """The newest committed version, 0 before the first commit."""
+    def _version(self, version: int | None) -> tuple[int, str | None]:
+        """(version, folder) of ``version``, or of the latest one; (0, None) before any commit."""
         commits = self._commits()
         if commits is None:
-            return 0
-        top = commits.agg(F.max("version")).first()[0]
-        return int(top or 0)
+            return 0, None
+        if version is not None:
+            commits = commits.filter(F.col("version") == F.lit(version))
+        top = commits.agg(F.max("version"), F.max_by("location", "version")).first()
+        return (int(top[0]), top[1]) if top[0] is not None else (0, None)
+
+    def latest_version(self) -> int:
+        """The newest committed version, 0 before the first commit."""
+        return self._version(None)[0]
 
     def committed_epochs(self) -> DataFrame | None:
         commits = self._commits()
@@ -70,46 +82,44 @@ class DayTotalsStore:
         return None if commits is None else commits.filter(F.col("batch_id").isNotNull()).select("batch_id").distinct()
 
     def day_totals(self, version: int | None = None) -> DataFrame | None:
-        v = self.latest_version() if version is None else version
-        if v == 0:
-            return None
-        return self.spark.read.parquet(f"{self.path}/v={v}/day_totals")
+        v, location = self._version(version)
+        return None if v == 0 else self.spark.read.parquet(f"{location}/day_totals")
 
     def stations(self, version: int | None = None) -> DataFrame:
         """``sid, tave, pairs`` as of ``version`` (default: the latest)."""
-        v = self.latest_version() if version is None else version
+        v, location = self._version(version)
         if v == 0:
-            return self.spark.createDataFrame([], "sid string, tave double, pairs bigint")
-        return self.spark.read.parquet(f"{self.path}/v={v}/stations")
+            return self.spark.createDataFrame([], STATION_SCHEMA)
+        return self.spark.read.parquet(f"{location}/stations")
 
-    def _write_version(self, version: int, base: int, records: DataFrame) -> None:
+    def _write_version(self, version: int, base: int, records: DataFrame) -> str:
+        """Write version ``version`` (base plus ``records``) to a new attempt folder; return it."""
+        location = f"{self.path}/v={version}/{uuid.uuid4().hex}"
         new = measurement_day_totals(observations_from_records(records))
         old = self.day_totals(base) if base > 0 else None
         merged = new if old is None else merge_day_totals(old, new)
-        merged.write.mode("overwrite").parquet(f"{self.path}/v={version}/day_totals")
+        merged.write.parquet(f"{location}/day_totals")
         # Read the written totals back: the station table then depends on a file, not on the lineage.
-        written = self.spark.read.parquet(f"{self.path}/v={version}/day_totals")
-        station_means_with_pairs(written).write.mode("overwrite").parquet(f"{self.path}/v={version}/stations")
+        written = self.spark.read.parquet(f"{location}/day_totals")
+        station_means_with_pairs(written).write.parquet(f"{location}/stations")
+        return location
 
-    def _commit(self, rows: DataFrame) -> None:
-        rows.select(F.col("version").cast("bigint"), F.col("epoch").cast("bigint"), F.col("batch_id").cast("bigint")).coalesce(
-            1
-        ).write.mode("append").parquet(f"{self.path}/commits")
+    def _commit(self, rows: list[tuple]) -> None:
+        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
 
     def apply_epoch(self, records: DataFrame, epoch: int) -> None:
         """Merge one micro-batch of delivered records; a replayed epoch is not merged twice.
 
         Micro-batches run one at a time and in order, so the next version is built
         from the latest committed one; a micro-batch that died before its commit
-        rebuilds the same version when it is replayed.
+        builds the same version again when it is replayed.
         """
         done = self.committed_epochs()
         if done is not None and done.filter(F.col("epoch") == F.lit(epoch)).limit(1).count() > 0:
             return
         base = self.latest_version()
-        version = base + 1
-        self._write_version(version, base, records)
-        self._commit(self.spark.createDataFrame([(version, epoch, None)], COMMIT_SCHEMA))
+        location = self._write_version(base + 1, base, records)
+        self._commit([(base + 1, epoch, None, location)])
 
     def apply_batches(self, records: DataFrame) -> int:
         """Merge delivered records whose ``batch_id`` has not been applied yet.
@@ -122,7 +132,6 @@ class DayTotalsStore:
         if not ids:
             return 0
         base = self.latest_version()
-        version = base + 1
-        self._write_version(version, base, fresh)
-        self._commit(self.spark.createDataFrame([(version, None, int(b)) for b in ids], COMMIT_SCHEMA))
+        location = self._write_version(base + 1, base, fresh)
+        self._commit([(base + 1, None, int(b), location) for b in ids])
         return len(ids)

@@ -1,9 +1,9 @@
-"""Every batch job against its reference SQL run by DuckDB on the same tables."""
+"""Every batch job against its result SQL run by DuckDB on the same tables."""
 
 import pytest
 
 from meteoframe.plans import cluster_jobs, daily_jobs, observation_jobs
-from meteoframe.plans.reference_sql import available, reference_sql
+from meteoframe.plans.result_sql import available, result_sql
 from tests.support import assert_same_rows, data_dir, duck_rows
 
 # SQL files that only serve as building blocks of other statements.
@@ -25,9 +25,9 @@ def job(name):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", JOBS)
-def test_job_matches_reference_sql(spark, name, folder):
+def test_job_matches_result_sql(spark, name, folder):
     path = data_dir(folder)
     df = job(name)(spark, path)
-    names, expected = duck_rows(path, reference_sql(name))
+    names, expected = duck_rows(path, result_sql(name))
     assert df.columns == names
     assert_same_rows(df.collect(), expected, ordered=name in ORDERED)
