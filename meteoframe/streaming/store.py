@@ -37,7 +37,11 @@ STATION_SCHEMA = "sid string, tave double, pairs bigint"
 
 def work_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder (``spark.checkpoint.dir``)."""
-    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        path = spark.sparkContext.getCheckpointDir()
+    except Exception:  # sessions without a SparkContext (Spark Connect) only have the setting
+        path = None
+    path = path or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         raise ValueError("set spark.checkpoint.dir to a shared folder, or pass an explicit path")
     return path
