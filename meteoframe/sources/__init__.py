@@ -24,6 +24,7 @@ from meteoframe.sources.stations import (
 from meteoframe.sources.daily_text import (
     DAILY_FIELDS,
     scan_lines,
+    scan_numbered_lines,
     drop_header_lines,
     drop_missing_lines,
     drop_missing_fields,
@@ -48,6 +49,7 @@ __all__ = [
     "station_line_problem",
     "DAILY_FIELDS",
     "scan_lines",
+    "scan_numbered_lines",
     "drop_header_lines",
     "drop_missing_lines",
     "drop_missing_fields",

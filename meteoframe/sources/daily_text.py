@@ -45,6 +45,29 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def scan_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read text files as ``source_file, line_no, line`` rows, numbering lines from 1.
+
+    Each file is read whole and split into its lines, so line numbers are exact
+    (the line-by-line text reader cannot number lines).  One file is one task's
+    unit, which suits daily weather files: one site over a run of years.  A
+    trailing carriage return is removed from each line, and the empty piece
+    after a final newline is not a line.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("text")
+    )
+    pieces = files.select(
+        "source_file",
+        F.posexplode(F.split(F.regexp_replace("text", "\\n$", ""), "\n")).alias("pos", "line"),
+    )
+    return pieces.select(
+        "source_file",
+        (F.col("pos") + F.lit(1)).cast("bigint").alias("line_no"),
+        F.regexp_replace("line", "\r$", "").alias("line"),
+    )
+
+
 def drop_header_lines(lines: DataFrame, marker: str = HEADER_MARKER, line_col: str = "line") -> DataFrame:
     """Drop every line containing the header marker, wherever it occurs (case-sensitive).
 

@@ -26,22 +26,31 @@ OBSERVATION_SCHEMA = T.StructType(
     ]
 )
 
+DEFAULT_DATE_FORMAT = "yyyyMMdd"
+
 # The eight text fields of one delivered CSV record, in file order.
 RECORD_FIELDS = ("sid", "obs_date", "element", "value", "mflag", "qflag", "sflag", "obs_time")
 RECORD_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in RECORD_FIELDS])
 
 
-def observations_from_records(records: DataFrame) -> DataFrame:
+def _date(text, date_format: str):
+    if date_format == DEFAULT_DATE_FORMAT:
+        return parse_yyyymmdd(text)
+    return F.try_to_date(text, date_format)
+
+
+def observations_from_records(records: DataFrame, date_format: str = "yyyyMMdd") -> DataFrame:
     """Apply the declared schema to text records (columns ``sid, obs_date, element, value``).
 
     ``date`` is ``obs_date`` read as ``yyyyMMdd`` when it is eight digits forming a
-    real calendar date, else NULL.  ``value`` is the blank-stripped text read as a
+    real calendar date, else NULL (another ``date_format`` is read with Spark's
+    datetime patterns, unreadable text again giving NULL).  ``value`` is the blank-stripped text read as a
     decimal number, else NULL; sentinels such as -9999 stay numbers.  ``sid`` and
     ``mtype`` are copied unchanged (case and padding kept).
     """
     return records.select(
         F.col("sid").cast("string").alias("sid"),
-        parse_yyyymmdd(F.col("obs_date")).alias("date"),
+        _date(F.col("obs_date"), date_format).alias("date"),
         F.col("element").cast("string").alias("mtype"),
         parse_decimal(F.col("value")).alias("value"),
     )
@@ -52,14 +61,17 @@ def read_observations(spark: SparkSession, path: str) -> DataFrame:
     return observations_from_records(spark.read.parquet(path))
 
 
-def read_observation_csv(spark: SparkSession, path: str, **options: str) -> DataFrame:
+def read_observation_csv(
+    spark: SparkSession, path: str, date_format: str = "yyyyMMdd", **options: str
+) -> DataFrame:
     """Typed observations from headerless CSV files of eight-field records.
 
     Every field is first read as text, so the same validation applies as for the
-    Parquet deliveries; extra fields beyond the eighth are ignored.
+    Parquet deliveries; extra fields beyond the eighth are ignored.  ``options``
+    go to Spark's CSV reader (for example ``sep``).
     """
     records = spark.read.schema(RECORD_SCHEMA).options(**options).csv(path)
-    return observations_from_records(records)
+    return observations_from_records(records, date_format)
 
 
 def invalid_observations(records: DataFrame) -> DataFrame:

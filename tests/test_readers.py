@@ -165,3 +165,35 @@ def test_observation_csv_round_trip(spark, scratch):
     got = back.select("sid", "date", "mtype", "value")
     assert got.count() == expected.count()
     assert_same_rows(got.filter(F.col("value").isNotNull()).collect(), expected.filter(F.col("value").isNotNull()).collect())
+
+
+def test_numbered_lines_from_text_files(spark, scratch):
+    from meteoframe.sources import read_days, scan_numbered_lines
+
+    folder = os.path.join(scratch, "daily")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "S1_2000_2001.txt"), "w", newline="") as f:
+        f.write("\r\n".join(fixtures.DAILY_LINES) + "\r\n")
+    lines = scan_numbered_lines(spark, folder).orderBy("line_no").collect()
+    assert [r.line_no for r in lines] == list(range(1, len(fixtures.DAILY_LINES) + 1))
+    assert [r.line for r in lines] == fixtures.DAILY_LINES
+    days = read_days(scan_numbered_lines(spark, folder)).orderBy("line_no").collect()
+    assert [r.line_no for r in days] == [2, 3, 5, 6]
+
+
+def test_area_file_with_crlf(spark, scratch):
+    from meteoframe.sources import read_area_file
+
+    path = os.path.join(scratch, "areas.tsv")
+    with open(path, "w", newline="") as f:
+        f.write("\n".join(fixtures.AREA_LINES[:3]) + "\n")
+    rows = read_area_file(spark, path).orderBy("sort_sequence").collect()
+    assert [r.area_code for r in rows] == ["ST0000000000001", "ST0000000000002"]
+    assert rows[1].sort_sequence == 2 and rows[1].selectable == "T"
+
+
+def test_other_date_format(spark):
+    raw = spark.createDataFrame([("S", "2019-06-15", "TMAX", "1"), ("S", "2019-02-30", "TMAX", "1")],
+                                "sid string, obs_date string, element string, value string")
+    got = [r.date for r in observations_from_records(raw, "yyyy-MM-dd").collect()]
+    assert str(got[0]) == "2019-06-15" and got[1] is None
