@@ -91,3 +91,9 @@ def invalid_observations(records: DataFrame) -> DataFrame:
         records.select("sid", "obs_date", "element", "value", reason.alias("reason"))
         .filter(F.col("reason").isNotNull())
     )
+
+
+def write_observations(records: DataFrame, out_dir: str, mode: str = "errorifexists") -> None:
+    """Write the typed observations and the set-aside records side by side under ``out_dir``."""
+    observations_from_records(records).write.mode(mode).parquet(f"{out_dir}/observations")
+    invalid_observations(records).write.mode(mode).parquet(f"{out_dir}/invalid_records")

@@ -197,3 +197,25 @@ def test_other_date_format(spark):
                                 "sid string, obs_date string, element string, value string")
     got = [r.date for r in observations_from_records(raw, "yyyy-MM-dd").collect()]
     assert str(got[0]) == "2019-06-15" and got[1] is None
+
+
+def test_quarantine_is_written_next_to_the_parsed_rows(spark, scratch):
+    from meteoframe.sources.daily_text import write_days
+    from meteoframe.sources.observations import write_observations
+    from meteoframe.sources.stations import write_catalogue
+    from tests.support import data_dir
+
+    folder = data_dir("odd")
+    records = spark.read.parquet(f"{folder}/weather_obs.parquet")
+    write_observations(records, f"{scratch}/obs")
+    assert spark.read.parquet(f"{scratch}/obs/observations").count() == records.count()
+    assert spark.read.parquet(f"{scratch}/obs/invalid_records").count() == invalid_observations(records).count()
+    lines = spark.read.parquet(f"{folder}/station_text.parquet")
+    write_catalogue(lines, f"{scratch}/stations")
+    n_good = spark.read.parquet(f"{scratch}/stations/catalogue").count()
+    n_bad = spark.read.parquet(f"{scratch}/stations/invalid_lines").count()
+    assert n_good + n_bad == lines.count() and n_bad > 0
+    text = spark.read.parquet(f"{folder}/daily_text.parquet")
+    write_days(text, f"{scratch}/daily")
+    kept = drop_missing_lines(drop_header_lines(text)).count()
+    assert spark.read.parquet(f"{scratch}/daily/days").count() + spark.read.parquet(f"{scratch}/daily/invalid_lines").count() == kept
