@@ -31,3 +31,16 @@ def test_job_matches_result_sql(spark, name, folder):
     names, expected = duck_rows(path, result_sql(name))
     assert df.columns == names
     assert_same_rows(df.collect(), expected, ordered=name in ORDERED)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_caps_that_cut(spark, folder):
+    """The caps cut nothing at 100000 rows here, so check them at 500 rows."""
+    path = data_dir(folder)
+    capped = observation_jobs.cap_measurements(spark, path, n=500)
+    names, expected = duck_rows(path, result_sql("cap_measurements").replace("LIMIT 100000", "LIMIT 500"))
+    assert capped.columns == names
+    assert_same_rows(capped.collect(), expected)
+    station_map = observation_jobs.station_temperature_map_capped(spark, path, n=500)
+    names, expected = duck_rows(path, result_sql("station_temperature_map_capped").replace("LIMIT 100000", "LIMIT 500"))
+    assert_same_rows(station_map.collect(), expected)
