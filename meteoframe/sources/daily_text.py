@@ -12,7 +12,7 @@ Lines that survive the filters but cannot be parsed are set aside by
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meteoframe.functions.parsing import parse_decimal, parse_integer
@@ -48,23 +48,29 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
 def scan_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as ``source_file, line_no, line`` rows, numbering lines from 1.
 
-    Each file is read whole and split into its lines, so line numbers are exact
-    (the line-by-line text reader cannot number lines).  One file is one task's
-    unit, which suits daily weather files: one site over a run of years.  A
-    trailing carriage return is removed from each line, and the empty piece
-    after a final newline is not a line.
+    Files are read split by split as usual, so a very large file is still read
+    by many tasks.  Within a split, rows keep file order, and
+    ``monotonically_increasing_id`` counts them; a small table of the split
+    pieces of each file (first id and row count per file and split) gives the
+    number of lines before each piece.  Only that table, one row per piece, is
+    ordered per file.  The text reader ends lines at ``\\n``, ``\\r`` or ``\\r\\n``.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("text")
+    raw = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("value").alias("line"),
+        F.spark_partition_id().alias("_part"),
+        F.monotonically_increasing_id().alias("_id"),
     )
-    pieces = files.select(
-        "source_file",
-        F.posexplode(F.split(F.regexp_replace("text", "\\n$", ""), "\n")).alias("pos", "line"),
+    pieces = raw.groupBy("source_file", "_part").agg(
+        F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_rows")
     )
-    return pieces.select(
+    earlier = Window.partitionBy("source_file").orderBy("_part", "_first").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = pieces.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
+    numbered = raw.join(pieces, ["source_file", "_part"])
+    return numbered.select(
         "source_file",
-        (F.col("pos") + F.lit(1)).cast("bigint").alias("line_no"),
-        F.regexp_replace("line", "\r$", "").alias("line"),
+        (F.col("_id") - F.col("_first") + F.col("_before") + F.lit(1)).cast("bigint").alias("line_no"),
+        "line",
     )
 
 

@@ -219,3 +219,29 @@ def test_quarantine_is_written_next_to_the_parsed_rows(spark, scratch):
     write_days(text, f"{scratch}/daily")
     kept = drop_missing_lines(drop_header_lines(text)).count()
     assert spark.read.parquet(f"{scratch}/daily/days").count() + spark.read.parquet(f"{scratch}/daily/invalid_lines").count() == kept
+
+
+def test_numbered_lines_across_many_splits(spark, scratch):
+    from meteoframe.sources import scan_numbered_lines
+
+    folder = os.path.join(scratch, "many")
+    os.makedirs(folder)
+    sizes = {"big.txt": 400, "a.txt": 3, "b.txt": 1, "c.txt": 17}
+    for name, n in sizes.items():
+        with open(os.path.join(folder, name), "w") as f:
+            f.write("\n".join(f"{name} line {i:05d} of {n}" for i in range(1, n + 1)) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    old_open = spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    spark.conf.set("spark.sql.files.openCostInBytes", "64")
+    try:
+        raw = spark.read.text(folder)
+        assert raw.rdd.getNumPartitions() > 10
+        rows = scan_numbered_lines(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+        spark.conf.set("spark.sql.files.openCostInBytes", old_open)
+    assert len(rows) == sum(sizes.values())
+    for r in rows:
+        name = os.path.basename(r.source_file)
+        assert r.line == f"{name} line {r.line_no:05d} of {sizes[name]}"
