@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteoframe.functions.temperature import fahrenheit_midpoint
-from meteoframe.operators.skew import salted_equi_join
+from meteoframe.operators.skew import BUCKETS, bucket_count, salted_equi_join
 
 HIGH = "TMAX"
 LOW = "TMIN"
@@ -70,7 +70,7 @@ def pair_measurements(
     """
     h = _dated(highs if highs is not None else name_measurement(obs, high, "tmax"))
     lo = _dated(lows if lows is not None else name_measurement(obs, low, "tmin"))
-    hot = hot_station_days(obs, high, low, hot_pairs, highs, lows)
+    hot = hot_station_days(obs, high, low, hot_pairs, highs, lows, salt_buckets)
     return salted_equi_join(h, lo, list(DAY_KEYS), hot_pairs=hot_pairs, buckets=salt_buckets, hot=hot).select(
         "sid", "date", "tmax", "tmin"
     )
@@ -83,14 +83,19 @@ def hot_station_days(
     hot_pairs: int = 2_000_000,
     highs: DataFrame | None = None,
     lows: DataFrame | None = None,
+    max_buckets: int = 64,
 ) -> DataFrame:
-    """``sid, date`` of the station-days with more than ``hot_pairs`` high-low pairs.
+    """``sid, date, _buckets`` of the station-days with more than ``hot_pairs`` high-low pairs.
 
     Found from one aggregation over both sides (one scan of the observations).
-    There are at most (number of pairs) / ``hot_pairs`` of them.
+    There are at most (number of pairs) / ``hot_pairs`` of them; ``_buckets`` is
+    the number of tasks that share each one.
     """
     totals = measurement_day_totals(obs, high, low, highs, lows)
-    return totals.filter(F.col("high_rows") * F.col("low_rows") > F.lit(hot_pairs)).select(*DAY_KEYS)
+    pairs = F.col("high_rows") * F.col("low_rows")
+    return totals.filter(pairs > F.lit(hot_pairs)).select(
+        *DAY_KEYS, bucket_count(pairs, hot_pairs, max_buckets).alias(BUCKETS)
+    )
 
 
 def pair_on_condition(
@@ -101,8 +106,8 @@ def pair_on_condition(
     ``high_sid = low_sid AND high_date = low_date``, with NULL dates never matching.
     Output ``high_sid, high_date, tmax, low_sid, low_date, tmin``.
     """
-    hot = hot_station_days(obs, high, low, hot_pairs).select(
-        F.col("sid").alias("high_sid"), F.col("date").alias("high_date")
+    hot = hot_station_days(obs, high, low, hot_pairs, max_buckets=salt_buckets).select(
+        F.col("sid").alias("high_sid"), F.col("date").alias("high_date"), BUCKETS
     )
     highs = _dated(name_measurement(obs, high, "tmax")).select(
         F.col("sid").alias("high_sid"), F.col("date").alias("high_date"), "tmax"

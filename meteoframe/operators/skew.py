@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALT = "_salt"
+BUCKETS = "_buckets"
 
 
-def hot_keys(left: DataFrame, right: DataFrame, keys: list[str], hot_pairs: int) -> DataFrame:
-    """Keys whose join output (left rows x right rows) exceeds ``hot_pairs``.
+def bucket_count(pairs: Column, hot_pairs: int, max_buckets: int) -> Column:
+    """Tasks for one key: enough that each sees about ``hot_pairs`` output rows, at most ``max_buckets``."""
+    return F.least(F.ceil(pairs / F.lit(float(hot_pairs))), F.lit(max_buckets)).cast("int")
+
+
+def hot_keys(left: DataFrame, right: DataFrame, keys: list[str], hot_pairs: int, max_buckets: int = 64) -> DataFrame:
+    """Keys whose join output (left rows x right rows) exceeds ``hot_pairs``, with their bucket count.
 
     Both sides are reduced by a partial aggregation first, so this costs two small
     shuffles of one row per key.  The result holds at most
@@ -17,7 +23,12 @@ def hot_keys(left: DataFrame, right: DataFrame, keys: list[str], hot_pairs: int)
     """
     lc = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_l"))
     rc = right.groupBy(*keys).agg(F.count(F.lit(1)).alias("_r"))
-    return lc.join(rc, keys).filter(F.col("_l") * F.col("_r") > F.lit(hot_pairs)).select(*keys)
+    pairs = F.col("_l") * F.col("_r")
+    return (
+        lc.join(rc, keys)
+        .filter(pairs > F.lit(hot_pairs))
+        .select(*keys, bucket_count(pairs, hot_pairs, max_buckets).alias(BUCKETS))
+    )
 
 
 def salted_equi_join(
@@ -29,19 +40,20 @@ def salted_equi_join(
     right_keys: list[str] | None = None,
     hot: DataFrame | None = None,
 ) -> DataFrame:
-    """Inner equi-join on ``keys`` that splits hot keys over ``buckets`` tasks.
+    """Inner equi-join on ``keys`` that splits hot keys over several tasks.
 
-    For keys with more than ``hot_pairs`` output rows, each left row gets a salt
-    from a hash of its own values (deterministic, so a recomputed task after an
-    executor loss salts the same way) and the right rows are copied once per
-    salt.  Other keys join with salt 0 and are not copied.  The output is the
-    same multiset of rows as a plain inner join.
+    A key with more than ``hot_pairs`` output rows gets ``ceil(pairs / hot_pairs)``
+    salt buckets, at most ``buckets``.  Each of its left rows takes a salt from a
+    hash of its own values (deterministic, so a task recomputed after an executor
+    loss salts the same way) and its right rows are copied once per bucket.
+    Other keys join with salt 0 and are not copied.  The output is the same
+    multiset of rows as a plain inner join.
 
     With ``right_keys`` the right side's key columns have their own names: the
     join is then the explicit condition ``left.keys[i] == right.right_keys[i]``
     and both sides' key columns are kept.  ``hot`` may give the hot keys (named
-    as ``keys``) when the caller already knows them, which saves counting both
-    sides.
+    as ``keys``, with their ``_buckets``) when the caller already knows them,
+    which saves counting both sides.
     """
     if right_keys is not None:
         renamed = right
@@ -51,17 +63,14 @@ def salted_equi_join(
     if buckets <= 1:
         return left.join(right, keys, "inner")
     if hot is None:
-        hot = hot_keys(left, right, keys, hot_pairs)
-    hot = hot.select(*keys).withColumn("_hot", F.lit(True))
+        hot = hot_keys(left, right, keys, hot_pairs, buckets)
+    hot = hot.select(*keys, BUCKETS)
     left_cols = [F.col(c) for c in left.columns]
+    n = F.coalesce(F.col(BUCKETS), F.lit(1))
     left_s = left.join(hot, keys, "left").withColumn(
-        SALT,
-        F.when(F.col("_hot"), F.pmod(F.xxhash64(*left_cols), F.lit(buckets))).otherwise(F.lit(0)).cast("int"),
-    ).drop("_hot")
+        SALT, F.pmod(F.xxhash64(*left_cols), n.cast("long")).cast("int")
+    ).drop(BUCKETS)
     right_s = right.join(hot, keys, "left").withColumn(
-        SALT,
-        F.explode(
-            F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-        ),
-    ).drop("_hot")
+        SALT, F.explode(F.sequence(F.lit(0), n - F.lit(1)))
+    ).drop(BUCKETS)
     return left_s.join(right_s, keys + [SALT], "inner").drop(SALT)

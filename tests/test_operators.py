@@ -132,3 +132,17 @@ def test_results_do_not_depend_on_partitioning(days):
     once = daily.daily_weather_report(days).first()
     spread = daily.daily_weather_report(days.repartition(7)).first()
     assert once == spread
+
+
+def test_salted_join_with_uneven_hot_keys(spark):
+    from meteoframe.operators.skew import salted_equi_join
+
+    # A key with 40 x 30 rows, one with 5 x 4, and keys without a partner.
+    left = [("a", i) for i in range(40)] + [("b", i) for i in range(5)] + [("c", 1)]
+    right = [("a", -i) for i in range(30)] + [("b", -i) for i in range(4)] + [("d", 1)]
+    l_df = spark.createDataFrame(left, "k string, x int")
+    r_df = spark.createDataFrame(right, "k string, y int")
+    plain = sorted(map(tuple, l_df.join(r_df, "k").collect()))
+    for hot_pairs, buckets in [(10, 64), (100, 3), (1, 1000)]:
+        salted = salted_equi_join(l_df, r_df, ["k"], hot_pairs=hot_pairs, buckets=buckets)
+        assert sorted(map(tuple, salted.collect())) == plain
