@@ -64,7 +64,7 @@ def start_station_map_stream(
     store = DayTotalsStore(spark, store_path)
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        store.apply_epoch(batch, epoch)
+        store.apply_epoch(batch, epoch, checkpoint)
 
     stream = read_deliveries(spark, landing, max_files_per_trigger).select("sid", "obs_date", "element", "value")
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)

@@ -31,7 +31,7 @@ from meteoframe.operators.observations import (
 )
 from meteoframe.sources.observations import observations_from_records
 
-COMMIT_SCHEMA = "version bigint, epoch bigint, batch_id bigint, location string"
+COMMIT_SCHEMA = "version bigint, stream string, epoch bigint, batch_id bigint, location string"
 STATION_SCHEMA = "sid string, tave double, pairs bigint"
 
 
@@ -76,9 +76,12 @@ class DayTotalsStore:
         """The newest committed version, 0 before the first commit."""
         return self._version(None)[0]
 
-    def committed_epochs(self) -> DataFrame | None:
+    def committed_epochs(self, stream: str) -> DataFrame | None:
+        """Micro-batches of ``stream`` (its checkpoint location) already merged."""
         commits = self._commits()
-        return None if commits is None else commits.filter(F.col("epoch").isNotNull()).select("epoch", "version")
+        if commits is None:
+            return None
+        return commits.filter(F.col("epoch").isNotNull() & (F.col("stream") == F.lit(stream))).select("epoch", "version")
 
     def applied_batches(self) -> DataFrame | None:
         """Delivered batch ids already merged, one row each."""
@@ -111,19 +114,21 @@ class DayTotalsStore:
     def _commit(self, rows: list[tuple]) -> None:
         self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
 
-    def apply_epoch(self, records: DataFrame, epoch: int) -> None:
+    def apply_epoch(self, records: DataFrame, epoch: int, stream: str) -> None:
         """Merge one micro-batch of delivered records; a replayed epoch is not merged twice.
 
-        Micro-batches run one at a time and in order, so the next version is built
-        from the latest committed one; a micro-batch that died before its commit
-        builds the same version again when it is replayed.
+        ``stream`` names the streaming query (its checkpoint location), since
+        micro-batch numbers only identify a batch within one query.  Micro-batches
+        run one at a time and in order, so the next version is built from the
+        latest committed one; a micro-batch that died before its commit builds the
+        same version again when it is replayed.
         """
-        done = self.committed_epochs()
+        done = self.committed_epochs(stream)
         if done is not None and done.filter(F.col("epoch") == F.lit(epoch)).limit(1).count() > 0:
             return
         base = self.latest_version()
         location = self._write_version(base + 1, base, records)
-        self._commit([(base + 1, epoch, None, location)])
+        self._commit([(base + 1, stream, epoch, None, location)])
 
     def apply_batches(self, records: DataFrame) -> int:
         """Merge delivered records whose ``batch_id`` has not been applied yet.
@@ -137,5 +142,5 @@ class DayTotalsStore:
             return 0
         base = self.latest_version()
         location = self._write_version(base + 1, base, fresh)
-        self._commit([(base + 1, None, int(b), location) for b in ids])
+        self._commit([(base + 1, None, None, int(b), location) for b in ids])
         return len(ids)

@@ -77,8 +77,8 @@ def test_incremental_batches_apply_once(spark, scratch):
 def test_replayed_epoch_is_skipped(spark, scratch):
     records = spark.read.parquet(os.path.join(data_dir(SMALL), "weather_obs.parquet"))
     store = DayTotalsStore(spark, f"{scratch}/store")
-    store.apply_epoch(records, 0)
-    store.apply_epoch(records, 0)
+    store.apply_epoch(records, 0, "first-stream")
+    store.apply_epoch(records, 0, "first-stream")
     assert store.latest_version() == 1
     expected = ops.station_means_with_pairs(observation_jobs.day_totals(spark, data_dir(SMALL)))
     assert_same_rows(store.stations().collect(), expected.collect())
