@@ -44,3 +44,16 @@ def test_caps_that_cut(spark, folder):
     station_map = observation_jobs.station_temperature_map_capped(spark, path, n=500)
     names, expected = duck_rows(path, result_sql("station_temperature_map_capped").replace("LIMIT 100000", "LIMIT 500"))
     assert_same_rows(station_map.collect(), expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_salted_pairing_on_real_tables(spark, folder):
+    """With a tiny hot threshold most busy station-days are salted; the pairs stay the same."""
+    from meteoframe.operators import observations as ops
+
+    path = data_dir(folder)
+    obs = observation_jobs.observations(spark, path)
+    names, expected = duck_rows(path, result_sql("pair_measurements"))
+    assert_same_rows(ops.pair_measurements(obs, hot_pairs=5, salt_buckets=7).collect(), expected)
+    names, expected = duck_rows(path, result_sql("pair_on_condition"))
+    assert_same_rows(ops.pair_on_condition(obs, hot_pairs=5, salt_buckets=7).collect(), expected)
