@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The patterns end in \z, not $: in Java, $ also matches before a final line
+# terminator, which would let "12\n" pass as a number.
 # Optional sign, then digits with an optional fraction, or a bare fraction.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 # Optional sign, then digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Exactly eight digits, as in 20190615.
-DATE_DIGITS_PATTERN = r"^[0-9]{8}$"
+DATE_DIGITS_PATTERN = r"^[0-9]{8}\z"
 
 
 def _col(c: str | Column) -> Column:

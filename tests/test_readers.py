@@ -245,3 +245,12 @@ def test_numbered_lines_across_many_splits(spark, scratch):
     for r in rows:
         name = os.path.basename(r.source_file)
         assert r.line == f"{name} line {r.line_no:05d} of {sizes[name]}"
+
+
+def test_numbers_with_line_terminators_are_not_numbers(spark):
+    from meteoframe.functions.parsing import parse_decimal, parse_integer, parse_yyyymmdd
+
+    # Made-up field values with stray line terminators.
+    df = spark.createDataFrame([("12\n", "3.5\r", "20190101\n")], "i string, d string, t string")
+    row = df.select(parse_integer("i").alias("i"), parse_decimal("d").alias("d"), parse_yyyymmdd(F.col("t")).alias("t")).first()
+    assert (row.i, row.d, row.t) == (None, None, None)
