@@ -231,7 +231,7 @@ def temperature_histogram(
     )
 
 
-def _report_columns(days: DataFrame, threshold: float, with_site: bool) -> list[Column]:
+def _report_columns(days: DataFrame, threshold: float) -> list[Column]:
     rainy = is_rainy("precip", threshold)
     first = _extreme_struct(days, "tmax", DAY_ORDER, True, ["site", "year", "doy"]).alias("_first")
     last = _extreme_struct(days, "tmax", DAY_ORDER, False, ["site", "year", "doy"]).alias("_last")
@@ -266,7 +266,7 @@ def daily_weather_report(days: DataFrame, threshold: float = 1.0) -> DataFrame:
     percentage, sum (0.0 if none) and mean; population standard deviations of
     ``tmax``, ``tmin`` and ``tave``.
     """
-    agg = days.agg(*_report_columns(days, threshold, False))
+    agg = days.agg(*_report_columns(days, threshold))
     return agg.select(
         "max_tmax",
         F.col("_first.site").alias("first_site"),
@@ -281,7 +281,7 @@ def daily_weather_report(days: DataFrame, threshold: float = 1.0) -> DataFrame:
 
 def daily_weather_report_by_site(days: DataFrame, threshold: float = 1.0) -> DataFrame:
     """The daily weather report per site, one row per site with at least one day."""
-    agg = days.groupBy("site").agg(*_report_columns(days, threshold, True))
+    agg = days.groupBy("site").agg(*_report_columns(days, threshold))
     return agg.select(
         "site",
         "max_tmax",

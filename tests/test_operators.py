@@ -3,7 +3,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from meteoframe.operators import charts, daily
 from meteoframe.operators import observations as ops
