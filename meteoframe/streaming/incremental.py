@@ -24,11 +24,9 @@ def pending_batches(store: DayTotalsStore, records: DataFrame) -> list[int]:
 
     One id per delivered file, so the list is as long as the delivery backlog.
     """
-    ids = records.select("batch_id").distinct()
-    applied = store.applied_batches()
-    if applied is not None:
-        ids = ids.join(applied, "batch_id", "left_anti")
-    return sorted(int(r[0]) for r in ids.collect())
+    applied = {r.batch_id for r in store.log() if r.batch_id is not None}
+    present = {int(r[0]) for r in records.select("batch_id").distinct().collect()}
+    return sorted(present - applied)
 
 
 def apply_in_order(store: DayTotalsStore, records: DataFrame, batches_per_commit: int = 1) -> int:
@@ -43,7 +41,7 @@ def apply_in_order(store: DayTotalsStore, records: DataFrame, batches_per_commit
     for i in range(0, len(pending), batches_per_commit):
         chunk = pending[i : i + batches_per_commit]
         part = records.filter(F.col("batch_id").between(chunk[0], chunk[-1]))
-        applied += store.apply_batches(part)
+        applied += store.apply_batches(part, chunk)
     return applied
 
 

@@ -62,27 +62,29 @@ class DayTotalsStore:
                 return None
             raise
 
-    def _version(self, version: int | None) -> tuple[int, str | None]:
-        """(version, folder) of ``version``, or of the latest one; (0, None) before any commit."""
+    def log(self) -> list:
+        """The commit log as rows: one per commit and per delivered batch it applied.
+
+        It grows with the number of deliveries, like a listing of the delivered
+        files, so it is read in one go.
+        """
         commits = self._commits()
-        if commits is None:
-            return 0, None
+        return [] if commits is None else commits.collect()
+
+    def _version(self, version: int | None, log: list | None = None) -> tuple[int, str | None]:
+        """(version, folder) of ``version``, or of the latest one; (0, None) before any commit."""
+        rows = self.log() if log is None else log
         if version is not None:
-            commits = commits.filter(F.col("version") == F.lit(version))
-        top = commits.agg(F.max("version"), F.max_by("location", "version")).first()
-        return (int(top[0]), top[1]) if top[0] is not None else (0, None)
+            rows = [r for r in rows if r.version == version]
+        if not rows:
+            return 0, None
+        top = max(rows, key=lambda r: r.version)
+        return int(top.version), top.location
 
     def latest_version(self) -> int:
         """The newest committed version, 0 before the first commit."""
         return self._version(None)[0]
 
-    def committed_epochs(self, stream: str) -> DataFrame | None:
-        """Micro-batches of ``stream`` (its checkpoint location) already merged."""
-        commits = self._commits()
-        if commits is None:
-            return None
-        return commits.filter(F.col("epoch").isNotNull() & (F.col("stream") == F.lit(stream))).select("epoch", "version")
-
     def applied_batches(self) -> DataFrame | None:
         """Delivered batch ids already merged, one row each."""
         commits = self._commits()
@@ -99,11 +101,11 @@ class DayTotalsStore:
             return self.spark.createDataFrame([], STATION_SCHEMA)
         return self.spark.read.parquet(f"{location}/stations")
 
-    def _write_version(self, version: int, base: int, records: DataFrame) -> str:
-        """Write version ``version`` (base plus ``records``) to a new attempt folder; return it."""
+    def _write_version(self, version: int, base_location: str | None, records: DataFrame) -> str:
+        """Write version ``version`` (the base version plus ``records``) to a new attempt folder."""
         location = f"{self.path}/v={version}/{uuid.uuid4().hex}"
         new = measurement_day_totals(observations_from_records(records))
-        old = self.day_totals(base) if base > 0 else None
+        old = self.spark.read.parquet(f"{base_location}/day_totals") if base_location else None
         merged = new if old is None else merge_day_totals(old, new)
         merged.write.parquet(f"{location}/day_totals")
         # Read the written totals back: the station table then depends on a file, not on the lineage.
@@ -123,24 +125,29 @@ class DayTotalsStore:
         latest committed one; a micro-batch that died before its commit builds the
         same version again when it is replayed.
         """
-        done = self.committed_epochs(stream)
-        if done is not None and done.filter(F.col("epoch") == F.lit(epoch)).limit(1).count() > 0:
+        log = self.log()
+        if any(r.stream == stream and r.epoch == epoch for r in log):
             return
-        base = self.latest_version()
-        location = self._write_version(base + 1, base, records)
+        base, base_location = self._version(None, log)
+        location = self._write_version(base + 1, base_location, records)
         self._commit([(base + 1, stream, epoch, None, location)])
 
-    def apply_batches(self, records: DataFrame) -> int:
+    def apply_batches(self, records: DataFrame, batch_ids: list[int] | None = None) -> int:
         """Merge delivered records whose ``batch_id`` has not been applied yet.
 
-        Returns the number of newly applied batches (0 when all were applied).
+        ``batch_ids`` may list the batches ``records`` holds, when the caller knows
+        them, which saves a pass over the records.  Returns the number of newly
+        applied batches (0 when all were applied).
         """
-        applied = self.applied_batches()
-        fresh = records if applied is None else records.join(applied, "batch_id", "left_anti")
-        ids = [r[0] for r in fresh.select("batch_id").distinct().collect()]
+        log = self.log()
+        applied = {r.batch_id for r in log if r.batch_id is not None}
+        if batch_ids is None:
+            batch_ids = [r[0] for r in records.select("batch_id").distinct().collect()]
+        ids = sorted(int(b) for b in set(batch_ids) - applied)
         if not ids:
             return 0
-        base = self.latest_version()
-        location = self._write_version(base + 1, base, fresh)
-        self._commit([(base + 1, None, None, int(b), location) for b in ids])
+        fresh = records.filter(F.col("batch_id").isin(ids))
+        base, base_location = self._version(None, log)
+        location = self._write_version(base + 1, base_location, fresh)
+        self._commit([(base + 1, None, None, b, location) for b in ids])
         return len(ids)
