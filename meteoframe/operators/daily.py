@@ -66,7 +66,7 @@ def hottest_days_by_site(days: DataFrame, measure: str = "tmax") -> DataFrame:
     )
 
 
-def _extreme_struct(days: DataFrame, measure: str, order: Sequence[str], first: bool, carry: Sequence[str]) -> Column:
+def _extreme_struct(measure: str, order: Sequence[str], first: bool, carry: Sequence[str]) -> Column:
     """min/max over a struct that sorts by the measure, then by ``order``.
 
     For the earliest hottest row the measure is negated and the minimum taken;
@@ -87,7 +87,7 @@ def hottest_day(days: DataFrame, first: bool = True, measure: str = "tmax", orde
     there are no days.
     """
     cols = list(days.columns)
-    best = days.agg(_extreme_struct(days, measure, order, first, cols).alias("_best"))
+    best = days.agg(_extreme_struct(measure, order, first, cols).alias("_best"))
     return best.filter(F.col("_best").isNotNull()).select(*[F.col("_best").getField(c).alias(c) for c in cols])
 
 
@@ -233,8 +233,8 @@ def temperature_histogram(
 
 def _report_columns(days: DataFrame, threshold: float) -> list[Column]:
     rainy = is_rainy("precip", threshold)
-    first = _extreme_struct(days, "tmax", DAY_ORDER, True, ["site", "year", "doy"]).alias("_first")
-    last = _extreme_struct(days, "tmax", DAY_ORDER, False, ["site", "year", "doy"]).alias("_last")
+    first = _extreme_struct("tmax", DAY_ORDER, True, ["site", "year", "doy"]).alias("_first")
+    last = _extreme_struct("tmax", DAY_ORDER, False, ["site", "year", "doy"]).alias("_last")
     return [
         F.max("tmax").alias("max_tmax"),
         first,
