@@ -82,3 +82,16 @@ def test_replayed_epoch_is_skipped(spark, scratch):
     assert store.latest_version() == 1
     expected = ops.station_means_with_pairs(observation_jobs.day_totals(spark, data_dir(SMALL)))
     assert_same_rows(store.stations().collect(), expected.collect())
+
+
+def test_half_written_commit_is_ignored(spark, scratch):
+    """A version written without its commit (as if the job died) leaves no trace in the results."""
+    records = spark.read.parquet(os.path.join(data_dir(SMALL), "weather_obs.parquet"))
+    store = DayTotalsStore(spark, f"{scratch}/store")
+    orphan = store._write_version(1, None, records)
+    assert os.path.isdir(orphan.replace("file:", ""))
+    assert store.latest_version() == 0
+    assert store.apply_batches(records) > 0
+    assert store.latest_version() == 1
+    expected = ops.station_means_with_pairs(observation_jobs.day_totals(spark, data_dir(SMALL)))
+    assert_same_rows(store.stations().collect(), expected.collect())
