@@ -2,23 +2,29 @@
 
 Layout under ``path``:
 
-* ``v=<n>/<attempt>/day_totals``: the merged station-day totals of version ``n``;
-* ``v=<n>/<attempt>/stations``: ``sid, tave, pairs`` derived from them;
+* ``v=<n>/<attempt>/day_totals/month=<m>``: merged station-day totals of the
+  months (of the year) that version ``n`` changed;
+* ``v=<n>/<attempt>/stations``: ``sid, tave, pairs`` of version ``n``;
 * ``commits``: one row per commit (and per delivered batch it applied), naming
-  the attempt folder that holds the version.
-
-A commit first writes its version in full to a new attempt folder and only then
-appends its rows to ``commits``, so readers only ever see complete versions.  A
-commit that dies half-way leaves an attempt folder that no commit names; it is
-written again under a new attempt.  Nothing is overwritten or deleted.  Each
-version is computed from the previous one and the new input, so replaying an
-input gives the same version.  The totals hold one row per station-day, which
-grows with the number of stations and days but not with the number of
-observations.
+  the attempt folder and the month parts (at most 12) that make up the version.
+
+The totals are split by month of the year.  A commit merges only the months its
+input touches and reuses the other months' parts of the previous version, so a
+delivery of recent days rewrites only a month or two; the station table is
+rebuilt from all parts with a map-side partial aggregation.
+
+A commit first writes everything to a new attempt folder and only then appends
+its rows to ``commits``, so readers only ever see complete versions.  A commit
+that dies half-way leaves an attempt folder that no commit names; it is written
+again under a new attempt.  Nothing is overwritten or deleted.  Each version is
+computed from the previous one and the new input, so replaying an input gives
+the same version.  The totals hold one row per station-day, which grows with
+the number of stations and days but not with the number of observations.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +37,11 @@ from meteoframe.operators.observations import (
 )
 from meteoframe.sources.observations import observations_from_records
 
-COMMIT_SCHEMA = "version bigint, stream string, epoch bigint, batch_id bigint, location string"
+COMMIT_SCHEMA = "version bigint, stream string, epoch bigint, batch_id bigint, location string, parts array<string>"
+DAY_TOTALS_SCHEMA = (
+    "sid string, date date, high_rows bigint, high_n bigint, high_sum double, "
+    "low_rows bigint, low_n bigint, low_sum double"
+)
 STATION_SCHEMA = "sid string, tave double, pairs bigint"
 
 
@@ -71,47 +81,64 @@ class DayTotalsStore:
         commits = self._commits()
         return [] if commits is None else commits.collect()
 
-    def _version(self, version: int | None, log: list | None = None) -> tuple[int, str | None]:
-        """(version, folder) of ``version``, or of the latest one; (0, None) before any commit."""
+    def _version(self, version: int | None, log: list | None = None):
+        """The commit row of ``version``, or of the latest one; None before any commit."""
         rows = self.log() if log is None else log
         if version is not None:
             rows = [r for r in rows if r.version == version]
-        if not rows:
-            return 0, None
-        top = max(rows, key=lambda r: r.version)
-        return int(top.version), top.location
+        return max(rows, key=lambda r: r.version) if rows else None
 
     def latest_version(self) -> int:
         """The newest committed version, 0 before the first commit."""
-        return self._version(None)[0]
+        top = self._version(None)
+        return 0 if top is None else int(top.version)
 
     def applied_batches(self) -> DataFrame | None:
         """Delivered batch ids already merged, one row each."""
         commits = self._commits()
         return None if commits is None else commits.filter(F.col("batch_id").isNotNull()).select("batch_id").distinct()
 
+    def _read_parts(self, parts) -> DataFrame:
+        if not parts:
+            return self.spark.createDataFrame([], DAY_TOTALS_SCHEMA)
+        return self.spark.read.parquet(*parts)
+
     def day_totals(self, version: int | None = None) -> DataFrame | None:
-        v, location = self._version(version)
-        return None if v == 0 else self.spark.read.parquet(f"{location}/day_totals")
+        """The station-day totals as of ``version`` (default: the latest)."""
+        top = self._version(version)
+        return None if top is None else self._read_parts(top.parts)
 
     def stations(self, version: int | None = None) -> DataFrame:
         """``sid, tave, pairs`` as of ``version`` (default: the latest)."""
-        v, location = self._version(version)
-        if v == 0:
+        top = self._version(version)
+        if top is None:
             return self.spark.createDataFrame([], STATION_SCHEMA)
-        return self.spark.read.parquet(f"{location}/stations")
+        return self.spark.read.parquet(f"{top.location}/stations")
 
-    def _write_version(self, version: int, base_location: str | None, records: DataFrame) -> str:
-        """Write version ``version`` (the base version plus ``records``) to a new attempt folder."""
+    def _write_version(self, version: int, base_parts, records: DataFrame) -> tuple[str, list[str]]:
+        """Write version ``version`` (the base parts plus ``records``) to a new attempt folder.
+
+        Returns the folder and the month parts that make up the new version.
+        """
         location = f"{self.path}/v={version}/{uuid.uuid4().hex}"
+        # The input's own totals are written first: the merge then reads a file, and
+        # the months it touches are known without going over the input again.
         new = measurement_day_totals(observations_from_records(records))
-        old = self.spark.read.parquet(f"{base_location}/day_totals") if base_location else None
-        merged = new if old is None else merge_day_totals(old, new)
-        merged.write.parquet(f"{location}/day_totals")
-        # Read the written totals back: the station table then depends on a file, not on the lineage.
-        written = self.spark.read.parquet(f"{location}/day_totals")
-        station_means_with_pairs(written).write.parquet(f"{location}/stations")
-        return location
+        new.withColumn("month", F.month("date")).write.partitionBy("month").parquet(f"{location}/input_totals")
+        written = self.spark.read.parquet(f"{location}/input_totals")
+        # The touched months are the month folders just written: a file listing, not a job.
+        touched = sorted({int(m) for f in written.inputFiles() for m in re.findall(r"/month=(\d+)/", f)})
+        by_month = {int(p.rsplit("month=", 1)[1]): p for p in (base_parts or [])}
+        if touched:
+            old = [by_month[m] for m in touched if m in by_month]
+            fresh = written.drop("month")
+            merged = fresh if not old else merge_day_totals(self._read_parts(old), fresh)
+            merged.withColumn("month", F.month("date")).write.partitionBy("month").parquet(f"{location}/day_totals")
+            for m in touched:
+                by_month[m] = f"{location}/day_totals/month={m}"
+        parts = [by_month[m] for m in sorted(by_month)]
+        station_means_with_pairs(self._read_parts(parts)).write.parquet(f"{location}/stations")
+        return location, parts
 
     def _commit(self, rows: list[tuple]) -> None:
         self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
@@ -128,9 +155,10 @@ class DayTotalsStore:
         log = self.log()
         if any(r.stream == stream and r.epoch == epoch for r in log):
             return
-        base, base_location = self._version(None, log)
-        location = self._write_version(base + 1, base_location, records)
-        self._commit([(base + 1, stream, epoch, None, location)])
+        top = self._version(None, log)
+        base = 0 if top is None else int(top.version)
+        location, parts = self._write_version(base + 1, None if top is None else top.parts, records)
+        self._commit([(base + 1, stream, epoch, None, location, parts)])
 
     def apply_batches(self, records: DataFrame, batch_ids: list[int] | None = None) -> int:
         """Merge delivered records whose ``batch_id`` has not been applied yet.
@@ -147,7 +175,8 @@ class DayTotalsStore:
         if not ids:
             return 0
         fresh = records.filter(F.col("batch_id").isin(ids))
-        base, base_location = self._version(None, log)
-        location = self._write_version(base + 1, base_location, fresh)
-        self._commit([(base + 1, None, None, b, location) for b in ids])
+        top = self._version(None, log)
+        base = 0 if top is None else int(top.version)
+        location, parts = self._write_version(base + 1, None if top is None else top.parts, fresh)
+        self._commit([(base + 1, None, None, b, location, parts) for b in ids])
         return len(ids)

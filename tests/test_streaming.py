@@ -88,10 +88,26 @@ def test_half_written_commit_is_ignored(spark, scratch):
     """A version written without its commit (as if the job died) leaves no trace in the results."""
     records = spark.read.parquet(os.path.join(data_dir(SMALL), "weather_obs.parquet"))
     store = DayTotalsStore(spark, f"{scratch}/store")
-    orphan = store._write_version(1, None, records)
+    orphan, _ = store._write_version(1, None, records)
     assert os.path.isdir(orphan.replace("file:", ""))
     assert store.latest_version() == 0
     assert store.apply_batches(records) > 0
     assert store.latest_version() == 1
     expected = ops.station_means_with_pairs(observation_jobs.day_totals(spark, data_dir(SMALL)))
     assert_same_rows(store.stations().collect(), expected.collect())
+
+
+def test_commit_rewrites_only_the_months_it_touches(spark, scratch):
+    records = spark.read.parquet(os.path.join(data_dir(SMALL), "weather_obs.parquet"))
+    store = DayTotalsStore(spark, f"{scratch}/store")
+    winter = F.substring("obs_date", 5, 2).isin("01", "02")
+    # Micro-batches, unlike delivered batches, may split a delivery by date.
+    store.apply_epoch(records.filter(~winter | F.col("obs_date").isNull()), 0, "s")
+    first = set(store.log()[0].parts)
+    store.apply_epoch(records.filter(winter), 1, "s")
+    latest = store._version(None)
+    rewritten = set(latest.parts) - first
+    assert rewritten and all(p.endswith("month=1") or p.endswith("month=2") for p in rewritten)
+    assert len(set(latest.parts) & first) >= 9
+    expected = ops.station_means_with_pairs(observation_jobs.day_totals(spark, data_dir(SMALL)))
+    assert_same_rows(store.stations().collect(), expected.collect())
