@@ -63,9 +63,9 @@ def pair_measurements(
 ) -> DataFrame:
     """Every high paired with every low of the same station and non-NULL date.
 
-    Output ``sid, date, tmax, tmin``; NULL values pair like any other.  Station-days
-    with more than ``hot_pairs`` pairs are spread over ``salt_buckets`` tasks (see
-    :func:`salted_equi_join`).  ``highs``/``lows`` may be given pre-selected (for
+    Output ``sid, date, tmax, tmin``; NULL values pair like any other.  A station-day
+    with more than ``hot_pairs`` pairs is spread over ``ceil(pairs / hot_pairs)``
+    tasks, at most ``salt_buckets`` (see :func:`salted_equi_join`).  ``highs``/``lows`` may be given pre-selected (for
     example capped) as ``sid, date, tmax`` and ``sid, date, tmin``.
     """
     h = _dated(highs if highs is not None else name_measurement(obs, high, "tmax"))
