@@ -37,3 +37,13 @@ def test_flagship_scan_is_pruned_and_filtered(spark):
 def test_daily_report_is_one_aggregation(spark):
     text = plan_text(daily_jobs.daily_weather_report(spark, data_dir("sf0.001")))
     assert text.count("FileScan parquet") == 1
+
+
+def test_flagship_shuffles_only_station_days_and_stations(spark):
+    """One exchange on (sid, date) and one on sid; the catalogue is joined without a shuffle here."""
+    df = observation_jobs.station_temperature_map(spark, data_dir("sf0.001"))
+    text = df._jdf.queryExecution().sparkPlan().toString()
+    assert text.count("HashAggregate") == 4
+    final = plan_text(df)
+    assert final.count("Exchange hashpartitioning(sid#") + final.count("Exchange hashpartitioning(sid,") <= 2
+    assert "SortMergeJoin" not in final
