@@ -77,6 +77,14 @@ def station_map(spark: SparkSession, store_path: str, catalogue: DataFrame) -> D
     return attach_stations(means, catalogue).select("sid", "tave", "lat", "lon", "name")
 
 
+DAILY_MEANS_SCHEMA = "sid string, date date, tave double"
+
+
+def daily_means(spark: SparkSession, output: str) -> DataFrame:
+    """The pairs' midpoints emitted so far by :func:`start_daily_means_stream`."""
+    return spark.read.schema(DAILY_MEANS_SCHEMA).parquet(output)
+
+
 def start_daily_means_stream(
     spark: SparkSession,
     landing: str,

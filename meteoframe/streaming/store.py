@@ -101,7 +101,7 @@ class DayTotalsStore:
     def _read_parts(self, parts) -> DataFrame:
         if not parts:
             return self.spark.createDataFrame([], DAY_TOTALS_SCHEMA)
-        return self.spark.read.parquet(*parts)
+        return self.spark.read.schema(DAY_TOTALS_SCHEMA).parquet(*parts)
 
     def day_totals(self, version: int | None = None) -> DataFrame | None:
         """The station-day totals as of ``version`` (default: the latest)."""
@@ -113,7 +113,7 @@ class DayTotalsStore:
         top = self._version(version)
         if top is None:
             return self.spark.createDataFrame([], STATION_SCHEMA)
-        return self.spark.read.parquet(f"{top.location}/stations")
+        return self.spark.read.schema(STATION_SCHEMA).parquet(f"{top.location}/stations")
 
     def _write_version(self, version: int, base_parts, records: DataFrame) -> tuple[str, list[str]]:
         """Write version ``version`` (the base parts plus ``records``) to a new attempt folder.
@@ -125,7 +125,9 @@ class DayTotalsStore:
         # the months it touches are known without going over the input again.
         new = measurement_day_totals(observations_from_records(records))
         new.withColumn("month", F.month("date")).write.partitionBy("month").parquet(f"{location}/input_totals")
-        written = self.spark.read.parquet(f"{location}/input_totals")
+        # Read with the declared schema: an input without highs or lows writes no
+        # data files, and its totals then read as an empty table.
+        written = self.spark.read.schema(DAY_TOTALS_SCHEMA + ", month int").parquet(f"{location}/input_totals")
         # The touched months are the month folders just written: a file listing, not a job.
         touched = sorted({int(m) for f in written.inputFiles() for m in re.findall(r"/month=(\d+)/", f)})
         by_month = {int(p.rsplit("month=", 1)[1]): p for p in (base_parts or [])}

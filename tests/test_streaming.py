@@ -40,7 +40,7 @@ def test_daily_means_stream_emits_each_pair_once(spark, scratch):
     observation_stream.start_daily_means_stream(spark, landing, out, ckpt, max_files_per_trigger=3).awaitTermination()
     stage_deliveries(spark, landing, first_half=False)
     observation_stream.start_daily_means_stream(spark, landing, out, ckpt, max_files_per_trigger=3).awaitTermination()
-    got = spark.read.parquet(out)
+    got = observation_stream.daily_means(spark, out)
     expected = observation_jobs.daily_mean_fahrenheit(spark, data_dir(SMALL))
     assert_same_rows(got.collect(), expected.collect())
 
@@ -111,3 +111,15 @@ def test_commit_rewrites_only_the_months_it_touches(spark, scratch):
     assert len(set(latest.parts) & first) >= 9
     expected = ops.station_means_with_pairs(observation_jobs.day_totals(spark, data_dir(SMALL)))
     assert_same_rows(store.stations().collect(), expected.collect())
+
+
+def test_delivery_without_temperatures(spark, scratch):
+    """A delivery holding no highs or lows (for example only precipitation) changes nothing."""
+    records = spark.read.parquet(os.path.join(data_dir(SMALL), "weather_obs.parquet"))
+    store = DayTotalsStore(spark, f"{scratch}/store")
+    rain = records.filter(F.col("element") == "PRCP")
+    first_ids = [r[0] for r in rain.select("batch_id").distinct().limit(3).collect()]
+    assert store.apply_batches(rain.filter(F.col("batch_id").isin(first_ids))) == 3
+    assert store.stations().count() == 0
+    store.apply_epoch(rain, 0, "rain-only")
+    assert store.stations().count() == 0
