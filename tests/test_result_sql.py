@@ -57,3 +57,16 @@ def test_salted_pairing_on_real_tables(spark, folder):
     assert_same_rows(ops.pair_measurements(obs, hot_pairs=5, salt_buckets=7).collect(), expected)
     names, expected = duck_rows(path, result_sql("pair_on_condition"))
     assert_same_rows(ops.pair_on_condition(obs, hot_pairs=5, salt_buckets=7).collect(), expected)
+
+
+def test_every_job_runs_on_empty_tables(spark, scratch):
+    """Empty deliveries give empty (or all-zero) results, never an error."""
+    for table in ("weather_obs", "station_text", "daily_text", "area_lines"):
+        spark.read.parquet(f"{data_dir('sf0.001')}/{table}.parquet").limit(0).write.parquet(f"{scratch}/{table}.parquet")
+    for name in JOBS:
+        df = job(name)(spark, scratch)
+        names, expected = duck_rows(scratch, result_sql(name))
+        assert df.columns == names
+        assert_same_rows(df.collect(), expected, ordered=name in ORDERED)
+    for name in ("fit_clusters", "station_clusters", "station_cluster_map"):
+        assert job(name)(spark, scratch).count() == 0
