@@ -51,4 +51,4 @@ def colour_channels(
     if any(a[0] >= b[0] for a, b in zip(stops, stops[1:])):
         raise ValueError("colour stops must be strictly increasing")
     x = (F.col(value) if isinstance(value, str) else value).cast("double")
-    return tuple(_channel(x, stops, i) for i in range(3))  # type: ignore[return-value]
+    return _channel(x, stops, 0), _channel(x, stops, 1), _channel(x, stops, 2)
