@@ -64,6 +64,7 @@ def test_report_on_no_days(days):
 
 
 def test_histogram_edges(spark):
+    # Made-up highs around the bucket edges.
     values = [(-21.0,), (-20.0,), (106.0,), (107.0,), (108.0,), (30.0,), (float("nan"),)]
     df = spark.createDataFrame(values, "tmax double")
     h = {r.bucket_start: r.day_count for r in daily.temperature_histogram(df).collect()}

@@ -46,6 +46,7 @@ def test_header_after_byte_order_mark_is_dropped(spark):
 
 
 def test_parse_daily_sets_aside_bad_lines(spark):
+    # Made-up daily lines, some deliberately malformed.
     lines = [
         "1,1,1,S1,2000,0,0,20,30,10",
         " 2, 2,1,S1,2000,1,2,30,40,20",  # leading blanks are stripped
@@ -78,6 +79,7 @@ def test_observation_csv_reader(spark, scratch):
 
 
 def test_observation_values_and_dates(spark):
+    # Made-up observation records with deliberately unreadable dates and values.
     rows = [
         ("S", "20190101", "TMAX", " 47"),
         ("S", "20190230", "TMAX", "1"),
@@ -193,6 +195,7 @@ def test_area_file_with_crlf(spark, scratch):
 
 
 def test_other_date_format(spark):
+    # Made-up records with dashed dates.
     raw = spark.createDataFrame([("S", "2019-06-15", "TMAX", "1"), ("S", "2019-02-30", "TMAX", "1")],
                                 "sid string, obs_date string, element string, value string")
     got = [r.date for r in observations_from_records(raw, "yyyy-MM-dd").collect()]
@@ -226,6 +229,7 @@ def test_numbered_lines_across_many_splits(spark, scratch):
 
     folder = os.path.join(scratch, "many")
     os.makedirs(folder)
+    # Made-up text files of numbered lines.
     sizes = {"big.txt": 400, "a.txt": 3, "b.txt": 1, "c.txt": 17}
     for name, n in sizes.items():
         with open(os.path.join(folder, name), "w") as f:
