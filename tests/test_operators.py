@@ -146,3 +146,20 @@ def test_salted_join_with_uneven_hot_keys(spark):
     for hot_pairs, buckets in [(10, 64), (100, 3), (1, 1000)]:
         salted = salted_equi_join(l_df, r_df, ["k"], hot_pairs=hot_pairs, buckets=buckets)
         assert sorted(map(tuple, salted.collect())) == plain
+
+
+def test_statistics_agree_with_each_other(spark):
+    """The hottest day and rainy-day figures found in different ways agree."""
+    from meteoframe.plans import daily_jobs
+    from tests.support import data_dir
+
+    folder = data_dir("sf0.01")
+    top = daily_jobs.max_temperature(spark, folder).first()[0]
+    hottest = {(r.site, r.year, r.doy) for r in daily_jobs.hottest_days(spark, folder).collect()}
+    for row in (daily_jobs.hottest_day_first(spark, folder).first(), daily_jobs.hottest_day_last(spark, folder).first()):
+        assert row.tmax == top and (row.site, row.year, row.doy) in hottest
+    totals = daily_jobs.rainy_high_totals(spark, folder).first()
+    mean = daily_jobs.rainy_high_mean(spark, folder).first()[0]
+    share = daily_jobs.rainy_day_share(spark, folder).first()
+    assert totals.rainy_days == share.rainy_days
+    assert abs(totals.tmax_sum / totals.rainy_days - mean) < 1e-9
