@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteoframe.functions.temperature import fahrenheit_midpoint
@@ -36,16 +36,71 @@ def name_measurement(obs: DataFrame, mtype: str = HIGH, name: str | None = None)
     return filter_measurement(obs, mtype).select("sid", "date", F.col("value").alias(name or mtype.lower()))
 
 
+def _precedes(c: Column, cutoff) -> Column:
+    """``c`` sorts before ``cutoff`` in ascending order with NULLs first."""
+    if cutoff is None:
+        return F.lit(False)
+    return c.isNull() | (c < F.lit(cutoff))
+
+
+def first_rows(df: DataFrame, n: int, order_by: Sequence[str]) -> DataFrame:
+    """The first ``n`` rows of ``df`` in ascending ``order_by`` order (NULLs first).
+
+    Rows that tie on every ordering column are taken as interchangeable.  Instead
+    of a top-n (where every task sends its own n rows to a single task), the
+    cutoff is found one ordering column at a time: count the rows per value of
+    the first column, find the value where the n-th row falls, then count per
+    value of the next column within that value only, and so on.  Each count
+    table has one row per distinct value of one column within the previous
+    cutoff (for example one row per station), and is ordered in one small
+    task.  Rows before the cutoff are then kept by a filter, and the rows at the
+    cutoff fill the remainder.
+    """
+    cols = list(order_by)
+    remaining = n
+    prefix = F.lit(True)
+    before: list[Column] = []
+    cutoff: list = []
+    for c in cols:
+        counts = df.filter(prefix).groupBy(c).agg(F.count(F.lit(1)).alias("_rows"))
+        order = Window.orderBy(F.col(c).asc_nulls_first())
+        ranked = counts.select(
+            c, "_rows", (F.sum("_rows").over(order.rowsBetween(Window.unboundedPreceding, -1))).alias("_before")
+        ).withColumn("_before", F.coalesce("_before", F.lit(0)))
+        hit = ranked.filter(F.col("_before") + F.col("_rows") >= F.lit(remaining)).orderBy(
+            F.col(c).asc_nulls_first()
+        ).first()
+        if hit is None:  # fewer rows than n under this prefix: every one is kept
+            before.append(prefix)
+            remaining = 0
+            break
+        before.append(prefix & _precedes(F.col(c), hit[c]))
+        remaining -= int(hit["_before"])
+        cutoff.append(hit[c])
+        prefix = prefix & F.col(c).eqNullSafe(F.lit(hit[c]))
+    keep = before[0]
+    for cond in before[1:]:
+        keep = keep | cond
+    kept = df.filter(keep)
+    if remaining <= 0:
+        return kept
+    if set(df.columns) == set(cols):
+        # Rows equal on every column are identical: repeat the cutoff row.
+        row = F.struct(*[F.lit(v).cast(df.schema[c].dataType).alias(c) for c, v in zip(cols, cutoff)])
+        copies = df.sparkSession.range(1).select(F.explode(F.array_repeat(row, remaining)).alias("_r"))
+        return kept.unionByName(copies.select(*[F.col("_r")[c].alias(c) for c in df.columns]))
+    return kept.unionByName(df.filter(prefix).limit(remaining))
+
+
 def cap_measurements(named: DataFrame, n: int = 100_000, order_by: Sequence[str] | None = None) -> DataFrame:
     """The first ``n`` rows in a fixed ascending order (NULLs first).
 
     The order defaults to every column of ``named`` (``sid, date`` and the value),
-    so rows that tie are identical and the capped multiset is well defined.  Spark
-    plans this as a per-partition top-n followed by a merge of at most ``n`` rows
-    per partition.
+    so rows that tie are identical and the capped multiset is well defined.  See
+    :func:`first_rows` for how the cutoff is found without funnelling rows into
+    one task.
     """
-    cols = list(order_by or named.columns)
-    return named.orderBy(*[F.col(c).asc_nulls_first() for c in cols]).limit(n)
+    return first_rows(named, n, list(order_by or named.columns))
 
 
 def _dated(named: DataFrame) -> DataFrame:

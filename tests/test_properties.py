@@ -45,3 +45,20 @@ def test_station_map_does_not_depend_on_partitioning(spark):
     catalogue = observation_jobs.read_station_lines(spark, folder)
     got = ops.station_temperature_map(ops.measurement_day_totals(shuffled), catalogue)
     assert_same_rows(got.collect(), observation_jobs.station_temperature_map(spark, folder).collect())
+
+
+def test_first_rows_against_a_full_sort(spark):
+    """The cutoff search gives the same rows as sorting everything, for many n."""
+    from meteoframe.operators.observations import first_rows, name_measurement
+
+    named = name_measurement(observation_jobs.observations(spark, data_dir("odd")), "TMAX", "tmax")
+    rows = [tuple(r) for r in named.collect()]
+
+    def key(r):
+        return tuple((v is not None, v) for v in r)
+
+    ordered = sorted(rows, key=key)
+    assert any(r[1] is None for r in rows) and any(r[2] is None for r in rows)
+    for n in (1, 2, 7, 100, 1234, len(rows) - 1, len(rows), len(rows) + 5):
+        got = [tuple(r) for r in first_rows(named, n, ["sid", "date", "tmax"]).collect()]
+        assert sorted(got, key=key) == ordered[:n]
