@@ -123,3 +123,19 @@ def test_delivery_without_temperatures(spark, scratch):
     assert store.stations().count() == 0
     store.apply_epoch(rain, 0, "rain-only")
     assert store.stations().count() == 0
+
+
+def test_running_stream_keeps_the_map_current(spark, scratch):
+    """A stream with a processing-time trigger picks up files as they land."""
+    landing, store, ckpt = f"{scratch}/landing", f"{scratch}/store", f"{scratch}/ckpt"
+    stage_deliveries(spark, landing, first_half=True)
+    query = observation_stream.start_station_map_stream(spark, landing, store, ckpt, available_now=False)
+    try:
+        query.processAllAvailable()
+        stage_deliveries(spark, landing, first_half=False)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    catalogue = observation_jobs.read_station_lines(spark, data_dir(SMALL))
+    got = observation_stream.station_map(spark, store, catalogue)
+    assert_same_rows(got.collect(), observation_jobs.station_temperature_map(spark, data_dir(SMALL)).collect())
