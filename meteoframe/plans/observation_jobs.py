@@ -30,6 +30,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The observation records under the declared schema."""
     return obs_src.observations_from_records(_records(spark, data_dir))
 
 
@@ -59,46 +60,57 @@ def invalid_station_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_measurement(spark: SparkSession, data_dir: str, mtype: str = ops.HIGH) -> DataFrame:
+    """Observations of one measurement type (default TMAX), matched exactly."""
     return ops.filter_measurement(observations(spark, data_dir), mtype)
 
 
 def name_measurement(spark: SparkSession, data_dir: str, mtype: str = ops.HIGH) -> DataFrame:
+    """``sid, date, tmax`` (or the type's lower-case name) for one measurement type."""
     return ops.name_measurement(observations(spark, data_dir), mtype)
 
 
 def cap_measurements(spark: SparkSession, data_dir: str, n: int = CAP) -> DataFrame:
+    """The first ``n`` TMAX rows ordered by sid, date and value, NULLs first."""
     return ops.cap_measurements(ops.name_measurement(observations(spark, data_dir), ops.HIGH, "tmax"), n)
 
 
 def pair_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dated high paired with every low of the same station and date."""
     return ops.pair_measurements(observations(spark, data_dir))
 
 
 def pair_on_condition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairing as an explicit two-key condition, keeping both sides' keys."""
     return ops.pair_on_condition(observations(spark, data_dir))
 
 
 def daily_mean_fahrenheit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Fahrenheit midpoint of every high-low pair."""
     return ops.daily_mean_fahrenheit(ops.pair_measurements(observations(spark, data_dir)))
 
 
 def day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station-day totals of highs and lows (counts, non-NULL counts, sums)."""
     return ops.measurement_day_totals(observations(spark, data_dir))
 
 
 def station_mean_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean midpoint temperature per station over all its pairs."""
     return ops.station_mean_temperature(day_totals(spark, data_dir))
 
 
 def station_monthly_mean_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean midpoint temperature per station and calendar month."""
     return ops.station_monthly_mean_temperature(day_totals(spark, data_dir))
 
 
 def station_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station: high rows, low rows, pairs and days with a pair."""
     return ops.station_pair_counts(day_totals(spark, data_dir))
 
 
 def attach_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every daily midpoint with its station's coordinates and name."""
     daily = ops.daily_mean_fahrenheit(ops.pair_measurements(observations(spark, data_dir)))
     return ops.attach_stations(daily, read_station_lines(spark, data_dir))
 
