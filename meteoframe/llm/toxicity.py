@@ -23,6 +23,8 @@ DECAY = 0.6
 LANDMARKS = 400
 # Longer words are scored by their parts of this many letters.
 PART_LETTERS = 24
+# Characters that are scored at once.
+GROUP_CHARS = 500_000
 
 _SPACE, _OTHER = 64, 0
 
@@ -101,6 +103,19 @@ def split_words(texts: list[str]) -> Words:
     return Words(letters, starts[~joined], row[~joined])
 
 
+def best_scores(texts: list[str], table: np.ndarray) -> np.ndarray:
+    """The highest word score in each text; texts are scored in groups of limited size."""
+    out = np.full(len(texts), -np.inf)
+    start = size = 0
+    for end, text in enumerate([*texts, None]):
+        if text is None or (size and size + len(text) > GROUP_CHARS):
+            words = split_words(texts[start:end])
+            np.maximum.at(out, words.row + start, words.scores(table))
+            start, size = end, 0
+        size += len(text or "")
+    return out
+
+
 @dataclass
 class ToxicityModel:
     """The machine's weight for every letter triple, its offset, and the scale of its probabilities."""
@@ -111,11 +126,8 @@ class ToxicityModel:
     middle: float
 
     def margins(self, texts: list[str]) -> np.ndarray:
-        """The highest decision value among each text's words; -offset alone counts as no word at all."""
-        words = split_words(texts)
-        out = np.full(len(texts), self.offset, np.float64)
-        np.maximum.at(out, words.row, words.scores(self.table) + self.offset)
-        return out
+        """The highest decision value among each text's words; a text without words has the offset alone."""
+        return np.maximum(best_scores(texts, self.table), 0) + self.offset
 
     def probabilities(self, texts: list[str]) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * (self.margins(texts) - self.middle), -30, 30)))
@@ -162,7 +174,7 @@ def _telling_words(texts: list[str], toxic: list[bool]) -> tuple[list[str], list
 
 def _kernel_rows(words: list[str], codes: np.ndarray) -> np.ndarray:
     """Each word's weights for the given triples: the feature map of the subsequence kernel."""
-    found = split_words([w for w in words])
+    found = split_words(words)
     out = np.zeros((len(words), len(codes)), np.float32)
     owner = np.repeat(found.row, np.diff(np.append(found.starts, len(found.letters))))
     for at, triple, weight in found.triples():
@@ -172,6 +184,11 @@ def _kernel_rows(words: list[str], codes: np.ndarray) -> np.ndarray:
     return out
 
 
+def _features(words: list[str], codes: np.ndarray, project: np.ndarray) -> np.ndarray:
+    """The words in the space that the landmarks span."""
+    return np.concatenate([_kernel_rows(words[i : i + 500], codes) @ project for i in range(0, len(words), 500)])
+
+
 def fit_toxicity(texts: list[str], toxic: list[bool]) -> ToxicityModel:
     """Fit on labelled texts; three quarters give the words and weights, the rest the probabilities.
 
@@ -187,7 +204,6 @@ def fit_toxicity(texts: list[str], toxic: list[bool]) -> ToxicityModel:
     if not telling or not clean:
         return ToxicityModel(table, 0.0, 0.0, 0.0) if any(toxic) else ToxicityModel(table, -1.0, 4.0, 0.0)
     telling = telling[: LANDMARKS // 2]
-    pool = split_words(clean)
     step = max(1, len(clean) // 3000)
     negatives = list(dict.fromkeys(clean[::step]))
     offset = 0.0
@@ -199,14 +215,12 @@ def fit_toxicity(texts: list[str], toxic: list[bool]) -> ToxicityModel:
         values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
         kept = values > 1e-6 * values[-1]
         whiten = vectors[:, kept] / np.sqrt(values[kept])
-        project = marks.T @ whiten
-        examples = np.concatenate([_kernel_rows(telling, codes) @ project, _kernel_rows(negatives, codes) @ project])
+        project = (marks.T @ whiten).astype(np.float32)
+        examples = _features(telling + negatives, codes, project)
         weights, offset = _train(examples, np.r_[np.ones(len(telling)), -np.ones(len(negatives))])
         table[:] = 0
         table[codes] = project @ weights
-        scores = np.full(len(clean), -np.inf)
-        np.maximum.at(scores, pool.row, pool.scores(table))
-        hardest = np.argsort(-scores, kind="stable")[:1500]
+        hardest = np.argsort(-best_scores(clean, table), kind="stable")[:1500]
         negatives = list(dict.fromkeys(negatives + [clean[i] for i in hardest[::-1]]))
     model = ToxicityModel(table, offset, 1.0, 0.0)
     rest = [i for i, f in enumerate(fitted) if not f]
