@@ -7,12 +7,11 @@ checkpoint folder and read again, so a lost executor costs one stage at most.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoframe.llm import bpe, decontaminate, language, simhash, toxicity
+from meteoframe.sources.tables import new_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -63,7 +62,7 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents`` and return the last one's result."""
-    folder = f"{spark.conf.get('spark.checkpoint.dir')}/corpus-{uuid.uuid4()}"
+    folder = new_folder(spark, "corpus")
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{number}"

@@ -8,7 +8,7 @@ from meteoframe.operators import charts
 from meteoframe.operators import daily as ops
 from meteoframe.sources import areas as area_src
 from meteoframe.sources import daily_text as src
-from meteoframe.sources.tables import AREAS_TABLE, DAILY_TABLE, read_table
+from meteoframe.sources.tables import AREAS_TABLE, DAILY_TABLE, new_folder, read_table
 
 PREVIEW_DAYS = 5
 PREVIEW_YEARS = 10
@@ -44,8 +44,18 @@ def parse_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invalid_daily_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned daily lines that cannot be parsed."""
-    return src.invalid_daily_lines(src.clean_daily_lines(_text(spark, data_dir)))
+    """Cleaned daily lines that cannot be parsed.
+
+    They are written next to the parsed days in the work folder and read back.
+    """
+    folder = new_folder(spark, "days")
+    src.write_days(_text(spark, data_dir), folder)
+    return spark.read.parquet(f"{folder}/invalid_lines")
+
+
+def project_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day of year and temperatures of every day as doubles, ready for statistics."""
+    return ops.project_measures(days(spark, data_dir), ("doy", "tmax", "tmin", "tave"))
 
 
 def read_area_codes(spark: SparkSession, data_dir: str) -> DataFrame:

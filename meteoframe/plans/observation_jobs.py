@@ -16,7 +16,7 @@ from meteoframe.operators import charts
 from meteoframe.operators import observations as ops
 from meteoframe.sources import observations as obs_src
 from meteoframe.sources import stations as st_src
-from meteoframe.sources.tables import OBSERVATIONS_TABLE, STATIONS_TABLE, read_table
+from meteoframe.sources.tables import OBSERVATIONS_TABLE, STATIONS_TABLE, new_folder, read_table
 
 CAP = 100_000
 
@@ -40,8 +40,13 @@ def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invalid_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Observation records whose date or value could not be read, with the reason."""
-    return obs_src.invalid_observations(_records(spark, data_dir))
+    """Observation records whose date or value could not be read, with the reason.
+
+    They are written next to the loaded observations in the work folder and read back.
+    """
+    folder = new_folder(spark, "observations")
+    obs_src.write_observations(_records(spark, data_dir), folder)
+    return spark.read.parquet(f"{folder}/invalid_records")
 
 
 def read_station_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +60,13 @@ def read_station_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invalid_station_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalogue lines that cannot be parsed, with the reason."""
-    return st_src.invalid_station_lines(_lines(spark, data_dir))
+    """Catalogue lines that cannot be parsed, with the reason.
+
+    They are written next to the parsed catalogue in the work folder and read back.
+    """
+    folder = new_folder(spark, "catalogue")
+    st_src.write_catalogue(_lines(spark, data_dir), folder)
+    return spark.read.parquet(f"{folder}/invalid_lines")
 
 
 def filter_measurement(spark: SparkSession, data_dir: str, mtype: str = ops.HIGH) -> DataFrame:

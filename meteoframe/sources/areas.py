@@ -30,7 +30,7 @@ def read_area_codes(lines: DataFrame, line_col: str = "line") -> DataFrame:
     fields become rows.  Text fields are kept unchanged; the two integer fields
     are parsed strictly.
     """
-    text = F.regexp_replace(F.col(line_col), "\r$", "")
+    text = F.regexp_replace(F.col(line_col), r"\r\z", "")
     fields = F.split(text, "\t")
     body = lines.select(text.alias("text"), fields.alias("f")).filter(
         ~F.col("text").startswith(HEADER_PREFIX) & (F.size("f") == F.lit(6))

@@ -201,9 +201,17 @@ def parse_daily(
 
 def invalid_daily_lines(lines: DataFrame, fields=DAILY_FIELDS, sep: str = ",", line_col: str = "line") -> DataFrame:
     """The cleaned lines that :func:`parse_daily` leaves out, copied unchanged."""
+    return _lines_where(lines, fields, sep, line_col, lambda r: ~_is_valid(r, fields))
+
+
+def valid_daily_lines(lines: DataFrame, fields=DAILY_FIELDS, sep: str = ",", line_col: str = "line") -> DataFrame:
+    """The cleaned lines that :func:`parse_daily` turns into days, copied unchanged."""
+    return _lines_where(lines, fields, sep, line_col, lambda r: _is_valid(r, fields))
+
+
+def _lines_where(lines: DataFrame, fields, sep: str, line_col: str, keep) -> DataFrame:
     rows, _ = _parsed_rows(lines, fields, sep, line_col, keep_line=True)
-    bad = rows.select(F.inline(F.filter(F.array("_row"), lambda r: ~_is_valid(r, fields))))
-    return bad.select(*[c for c in lines.columns])
+    return rows.select(F.inline(F.filter(F.array("_row"), keep))).select(*lines.columns)
 
 
 def read_days(daily_text: DataFrame, match: str = "substring") -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Names of the delivered weather tables; each is one Parquet dataset in the folder.
@@ -9,6 +11,7 @@ OBSERVATIONS_TABLE = "weather_obs"
 STATIONS_TABLE = "station_text"
 DAILY_TABLE = "daily_text"
 AREAS_TABLE = "area_lines"
+OBSERVATION_FILES_TABLE = "obs_files"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -22,3 +25,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     the Parquet scan, so only the columns a job uses are read.
     """
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def work_dir(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder; where none is set, one in the warehouse is.
+
+    On a cluster both lie on storage that the driver and all executors share.
+    """
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints")
+    return context.getCheckpointDir().rstrip("/")
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path below the work folder that no other run uses."""
+    return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder and read it back.
+
+    Later steps then start from files whose size Spark knows, also after an executor is lost.
+    """
+    path = new_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

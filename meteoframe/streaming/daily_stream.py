@@ -68,8 +68,11 @@ def start_daily_report_stream(
 
 
 def current_report(spark: SparkSession, output: str) -> DataFrame:
-    """The newest published report.  A micro-batch replayed after a failure may have
-    published the same row twice; the copies are identical and collapse to one."""
+    """The newest published report, exactly one row.
+
+    A micro-batch replayed after a failure publishes its report again, and the copy may
+    differ in a last digit because sums were added up in another order; one is taken.
+    """
     reports = spark.read.parquet(f"{output}/report")
     newest = reports.agg(F.max("epoch")).scalar()
-    return reports.filter(F.col("epoch") == newest).drop("epoch").distinct()
+    return reports.filter(F.col("epoch") == newest).dropDuplicates(["epoch"]).drop("epoch")

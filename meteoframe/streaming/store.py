@@ -36,6 +36,7 @@ from meteoframe.operators.observations import (
     station_means_with_pairs,
 )
 from meteoframe.sources.observations import observations_from_records
+from meteoframe.sources.tables import work_dir
 
 COMMIT_SCHEMA = "version bigint, stream string, epoch bigint, batch_id bigint, location string, parts array<string>"
 DAY_TOTALS_SCHEMA = (
@@ -44,17 +45,7 @@ DAY_TOTALS_SCHEMA = (
 )
 STATION_SCHEMA = "sid string, tave double, pairs bigint"
 
-
-def work_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder (``spark.checkpoint.dir``)."""
-    try:
-        path = spark.sparkContext.getCheckpointDir()
-    except Exception:  # sessions without a SparkContext (Spark Connect) only have the setting
-        path = None
-    path = path or spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise ValueError("set spark.checkpoint.dir to a shared folder, or pass an explicit path")
-    return path
+__all__ = ["DayTotalsStore", "work_dir"]
 
 
 class DayTotalsStore:

@@ -11,7 +11,7 @@ import duckdb
 
 from tests.conftest import DATA_ROOT
 
-TABLES = ("weather_obs", "station_text", "daily_text", "area_lines")
+TABLES = ("weather_obs", "station_text", "daily_text", "area_lines", "obs_files")
 
 
 def data_dir(name: str) -> str:

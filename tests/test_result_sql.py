@@ -2,9 +2,9 @@
 
 import pytest
 
-from meteoframe.plans import cluster_jobs, daily_jobs, observation_jobs
+from meteoframe.plans import audit_jobs, climate_jobs, cluster_jobs, daily_jobs, observation_jobs
 from meteoframe.plans.result_sql import available, result_sql
-from tests.support import assert_same_rows, data_dir, duck_rows
+from tests.support import TABLES, assert_same_rows, data_dir, duck_rows
 
 # SQL files that only serve as building blocks of other statements.
 HELPERS = {"station_line_status", "daily_line_fields", "field_match_days", "capped_sides", "map_extent"}
@@ -17,7 +17,7 @@ JOBS = sorted(set(available()) - HELPERS - ELSEWHERE)
 
 
 def job(name):
-    for module in (observation_jobs, daily_jobs, cluster_jobs):
+    for module in (observation_jobs, daily_jobs, cluster_jobs, audit_jobs, climate_jobs):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)
@@ -61,12 +61,12 @@ def test_salted_pairing_on_real_tables(spark, folder):
 
 def test_every_job_runs_on_empty_tables(spark, scratch):
     """Empty deliveries give empty (or all-zero) results, never an error."""
-    for table in ("weather_obs", "station_text", "daily_text", "area_lines"):
+    for table in TABLES:
         spark.read.parquet(f"{data_dir('sf0.001')}/{table}.parquet").limit(0).write.parquet(f"{scratch}/{table}.parquet")
     for name in JOBS:
         df = job(name)(spark, scratch)
         names, expected = duck_rows(scratch, result_sql(name))
         assert df.columns == names
         assert_same_rows(df.collect(), expected, ordered=name in ORDERED)
-    for name in ("fit_clusters", "station_clusters", "station_cluster_map"):
+    for name in ("fit_clusters", "station_clusters", "station_cluster_map", "station_temperature_residuals"):
         assert job(name)(spark, scratch).count() == 0
