@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from meteoframe.llm import bpe, chat, decontaminate, language, main_text, search, shards, simhash, token_counts, toxicity
 from meteoframe.llm.sampling import held_out
+from meteoframe.sources.tables import work_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    work_dir(spark)  # the operators write their steps there
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
