@@ -9,6 +9,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -147,7 +148,8 @@ def _telling_words(texts: list[str], toxic: list[bool]) -> tuple[list[str], list
     clean: Counter = Counter()
     for text, label in zip(texts, toxic):
         words = [w for w in map(_plain, re.split(r"\s+", text)) if len(w) > 2]
-        sketch = min(map(hash, zip(words, words[1:], words[2:])), default=hash(text))
+        triples = map(" ".join, zip(words, words[1:], words[2:]))
+        sketch = min(map(xxhash.xxh64_intdigest, triples), default=text)
         if not label:
             clean.update(set(words))
         if (sketch, label) in seen:
