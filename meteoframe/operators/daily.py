@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteoframe.functions.temperature import is_rainy
+from meteoframe.sources.tables import stored
 
 DAY_ORDER = ("year", "doy", "source_file", "line_no")
 DAY_COLUMNS = (
@@ -55,10 +56,10 @@ def hottest_days(days: DataFrame, measure: str = "tmax") -> DataFrame:
 def hottest_days_by_site(days: DataFrame, measure: str = "tmax") -> DataFrame:
     """Every day whose ``measure`` equals its own site's maximum.
 
-    The per-site maxima are one row per site; the join back to the days is a
-    broadcast when they are small and a shuffle join otherwise.
+    The per-site maxima are stored first, so Spark knows their size: it broadcasts them when they are
+    small, and the days are then filtered without a shuffle.
     """
-    tops = days.groupBy("site").agg(F.max(measure).alias("_top"))
+    tops = stored(days.groupBy("site").agg(F.max(measure).alias("_top")), "site-maxima")
     return (
         days.join(tops, "site")
         .filter(F.col(measure) == F.col("_top"))

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteoframe.functions.temperature import fahrenheit_midpoint
-from meteoframe.operators.skew import BUCKETS, bucket_count, salted_equi_join
+from meteoframe.operators.skew import hot_keys, salted_equi_join
+from meteoframe.sources.tables import stored
 
 HIGH = "TMAX"
 LOW = "TMIN"
@@ -112,23 +113,30 @@ def pair_measurements(
     high: str = HIGH,
     low: str = LOW,
     hot_pairs: int = 2_000_000,
-    salt_buckets: int = 64,
     highs: DataFrame | None = None,
     lows: DataFrame | None = None,
 ) -> DataFrame:
     """Every high paired with every low of the same station and non-NULL date.
 
     Output ``sid, date, tmax, tmin``; NULL values pair like any other.  A station-day
-    with more than ``hot_pairs`` pairs is spread over ``ceil(pairs / hot_pairs)``
-    tasks, at most ``salt_buckets`` (see :func:`salted_equi_join`).  ``highs``/``lows`` may be given pre-selected (for
+    with more than ``hot_pairs`` pairs is spread over about ``pairs / hot_pairs`` tasks
+    (see :func:`salted_equi_join`); further columns of ``obs``, such as the delivery time, help to
+    spread rows of equal value.  ``highs``/``lows`` may be given pre-selected (for
     example capped) as ``sid, date, tmax`` and ``sid, date, tmin``.
     """
-    h = _dated(highs if highs is not None else name_measurement(obs, high, "tmax"))
-    lo = _dated(lows if lows is not None else name_measurement(obs, low, "tmin"))
-    hot = hot_station_days(obs, high, low, hot_pairs, highs, lows, salt_buckets)
-    return salted_equi_join(h, lo, list(DAY_KEYS), hot_pairs=hot_pairs, buckets=salt_buckets, hot=hot).select(
-        "sid", "date", "tmax", "tmin"
-    )
+    spread = _delivery_columns(obs) if highs is None and lows is None else []
+    h = _dated(highs) if highs is not None else _side(obs, high, "tmax", spread)
+    lo = _dated(lows) if lows is not None else _side(obs, low, "tmin", spread)
+    hot = hot_station_days(obs, high, low, hot_pairs, highs, lows)
+    return salted_equi_join(h, lo, DAY_KEYS, hot, spread).select("sid", "date", "tmax", "tmin")
+
+
+def _delivery_columns(obs: DataFrame) -> list[str]:
+    return [c for c in obs.columns if c not in ("sid", "date", "mtype", "value")]
+
+
+def _side(obs: DataFrame, mtype: str, name: str, spread: Sequence[str]) -> DataFrame:
+    return _dated(filter_measurement(obs, mtype)).select("sid", "date", F.col("value").alias(name), *spread)
 
 
 def hot_station_days(
@@ -138,46 +146,30 @@ def hot_station_days(
     hot_pairs: int = 2_000_000,
     highs: DataFrame | None = None,
     lows: DataFrame | None = None,
-    max_buckets: int = 64,
 ) -> DataFrame:
-    """``sid, date, _buckets`` of the station-days with more than ``hot_pairs`` high-low pairs.
+    """The station-days with more than ``hot_pairs`` high-low pairs, and how to split them.
 
-    Found from one aggregation over both sides (one scan of the observations).
-    There are at most (number of pairs) / ``hot_pairs`` of them; ``_buckets`` is
-    the number of tasks that share each one.
+    Found from one aggregation over both sides (one scan of the observations) and stored, since the
+    pairing uses them twice.  There are at most (number of pairs) / ``hot_pairs`` of them.
     """
     totals = measurement_day_totals(obs, high, low, highs, lows)
-    pairs = F.col("high_rows") * F.col("low_rows")
-    return totals.filter(pairs > F.lit(hot_pairs)).select(
-        *DAY_KEYS, bucket_count(pairs, hot_pairs, max_buckets).alias(BUCKETS)
-    )
+    return stored(hot_keys(totals, DAY_KEYS, "high_rows", "low_rows", hot_pairs), "hot-days")
 
 
-def pair_on_condition(
-    obs: DataFrame, high: str = HIGH, low: str = LOW, hot_pairs: int = 2_000_000, salt_buckets: int = 64
-) -> DataFrame:
-    """The pairing written as an explicit two-key condition, keeping both sides' keys.
+def pair_on_condition(obs: DataFrame, high: str = HIGH, low: str = LOW, hot_pairs: int = 2_000_000) -> DataFrame:
+    """The pairing with both sides' keys kept.
 
     ``high_sid = low_sid AND high_date = low_date``, with NULL dates never matching.
     Output ``high_sid, high_date, tmax, low_sid, low_date, tmin``.
     """
-    hot = hot_station_days(obs, high, low, hot_pairs, max_buckets=salt_buckets).select(
-        F.col("sid").alias("high_sid"), F.col("date").alias("high_date"), BUCKETS
-    )
-    highs = _dated(name_measurement(obs, high, "tmax")).select(
-        F.col("sid").alias("high_sid"), F.col("date").alias("high_date"), "tmax"
-    )
-    lows = _dated(name_measurement(obs, low, "tmin")).select(
-        F.col("sid").alias("low_sid"), F.col("date").alias("low_date"), "tmin"
-    )
-    return salted_equi_join(
-        highs,
-        lows,
-        ["high_sid", "high_date"],
-        hot_pairs=hot_pairs,
-        buckets=salt_buckets,
-        right_keys=["low_sid", "low_date"],
-        hot=hot,
+    pairs = pair_measurements(obs, high, low, hot_pairs)
+    return pairs.select(
+        F.col("sid").alias("high_sid"),
+        F.col("date").alias("high_date"),
+        "tmax",
+        F.col("sid").alias("low_sid"),
+        F.col("date").alias("low_date"),
+        "tmin",
     )
 
 
@@ -192,13 +184,15 @@ def measurement_day_totals(
     low: str = LOW,
     highs: DataFrame | None = None,
     lows: DataFrame | None = None,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """One row per station-day with dated highs or lows, and the totals of each side.
 
     Columns ``sid, date, high_rows, high_n, high_sum, low_rows, low_n, low_sum``:
     rows counts every row, ``*_n`` the non-NULL values and ``*_sum`` their sum.
     The totals add up across any split of the input, which is what lets streaming
-    and incremental jobs merge them batch by batch.
+    and incremental jobs merge them batch by batch.  ``by`` names further columns of
+    ``obs`` to keep apart, such as the delivery batch.
     """
     if highs is not None or lows is not None:
         parts = _dated(highs.select("sid", "date", F.lit(high).alias("mtype"), F.col("tmax").alias("value"))).unionByName(
@@ -208,7 +202,7 @@ def measurement_day_totals(
         parts = obs.filter(F.col("mtype").isin(high, low) & F.col("date").isNotNull())
     is_high = F.col("mtype") == F.lit(high)
     is_low = F.col("mtype") == F.lit(low)
-    return parts.groupBy(*DAY_KEYS).agg(
+    return parts.groupBy(*DAY_KEYS, *by).agg(
         F.count_if(is_high).alias("high_rows"),
         F.count(F.when(is_high, F.col("value"))).alias("high_n"),
         F.coalesce(F.sum(F.when(is_high, F.col("value"))), F.lit(0.0)).alias("high_sum"),
@@ -229,13 +223,13 @@ def merge_day_totals(*totals: DataFrame) -> DataFrame:
     return combined.groupBy(*DAY_KEYS).agg(*[F.sum(c).alias(c) for c in TOTAL_COLUMNS])
 
 
-def pair_totals(day_totals: DataFrame) -> DataFrame:
+def pair_totals(day_totals: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Per station-day pair statistics from side totals.
 
     ``pairs = high_rows * low_rows``; ``valid_pairs = high_n * low_n`` (pairs with a
     non-NULL midpoint); ``midpoint_sum`` is the sum of their midpoints, since
     summing ``(h + l) / 20 * 1.8 + 32`` over all non-NULL pairs gives
-    ``(sum_h * n_l + sum_l * n_h) / 20 * 1.8 + 32 * n_h * n_l``.
+    ``(sum_h * n_l + sum_l * n_h) / 20 * 1.8 + 32 * n_h * n_l``.  ``keep`` names further columns to copy.
     """
     h_n, l_n = F.col("high_n"), F.col("low_n")
     pair_sum = F.col("high_sum") * l_n + F.col("low_sum") * h_n
@@ -247,6 +241,7 @@ def pair_totals(day_totals: DataFrame) -> DataFrame:
         (F.col("high_rows") * F.col("low_rows")).alias("pairs"),
         (h_n * l_n).alias("valid_pairs"),
         (pair_sum / F.lit(20.0) * F.lit(1.8) + F.lit(32.0) * h_n * l_n).alias("midpoint_sum"),
+        *keep,
     )
 
 

@@ -2,75 +2,54 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SALT = "_salt"
-BUCKETS = "_buckets"
-
+LEFT_PARTS, RIGHT_PARTS = "_left_parts", "_right_parts"
 
-def bucket_count(pairs: Column, hot_pairs: int, max_buckets: int) -> Column:
-    """Tasks for one key: enough that each sees about ``hot_pairs`` output rows, at most ``max_buckets``."""
-    return F.least(F.ceil(pairs / F.lit(float(hot_pairs))), F.lit(max_buckets)).cast("int")
 
+def hot_keys(counts: DataFrame, keys: Sequence[str], left_rows: str, right_rows: str, hot_pairs: int) -> DataFrame:
+    """Keys whose join output exceeds ``hot_pairs`` rows, and into how many parts to cut each side.
 
-def hot_keys(left: DataFrame, right: DataFrame, keys: list[str], hot_pairs: int, max_buckets: int = 64) -> DataFrame:
-    """Keys whose join output (left rows x right rows) exceeds ``hot_pairs``, with their bucket count.
-
-    Both sides are reduced by a partial aggregation first, so this costs two small
-    shuffles of one row per key.  The result holds at most
-    ``(left rows x right rows) / hot_pairs`` keys.
+    ``counts`` has one row per key with the rows of both sides. Parts hold about the square root of
+    ``hot_pairs`` rows, so a part of the left side and one of the right give about ``hot_pairs`` pairs.
     """
-    lc = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_l"))
-    rc = right.groupBy(*keys).agg(F.count(F.lit(1)).alias("_r"))
-    pairs = F.col("_l") * F.col("_r")
-    return (
-        lc.join(rc, keys)
-        .filter(pairs > F.lit(hot_pairs))
-        .select(*keys, bucket_count(pairs, hot_pairs, max_buckets).alias(BUCKETS))
+    part_rows = F.lit(max(1.0, hot_pairs**0.5))
+    left, right = F.col(left_rows), F.col(right_rows)
+    return counts.where(left * right > F.lit(hot_pairs)).select(
+        *keys, F.ceil(left / part_rows).cast("int").alias(LEFT_PARTS), F.ceil(right / part_rows).cast("int").alias(RIGHT_PARTS)
     )
 
 
 def salted_equi_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: list[str],
-    hot_pairs: int = 2_000_000,
-    buckets: int = 64,
-    right_keys: list[str] | None = None,
-    hot: DataFrame | None = None,
+    left: DataFrame, right: DataFrame, keys: Sequence[str], hot: DataFrame, spread: Sequence[str] = ()
 ) -> DataFrame:
-    """Inner equi-join on ``keys`` that splits hot keys over several tasks.
+    """Inner equi-join on ``keys`` that splits the keys in ``hot`` over many tasks.
 
-    A key with more than ``hot_pairs`` output rows gets ``ceil(pairs / hot_pairs)``
-    salt buckets, at most ``buckets``.  Each of its left rows takes a salt from a
-    hash of its own values (deterministic, so a task recomputed after an executor
-    loss salts the same way) and its right rows are copied once per bucket.
-    Other keys join with salt 0 and are not copied.  The output is the same
-    multiset of rows as a plain inner join.
+    ``hot`` comes from :func:`hot_keys` and should be a stored table, so that Spark knows its size; if it
+    is empty, this is a plain join. Otherwise both sides of a hot key are cut into parts by a hash of
+    their rows, and every part of one side meets every part of the other in a task of its own. A task
+    that is run again after an executor is lost finds the same parts.
 
-    With ``right_keys`` the right side's key columns have their own names: the
-    join is then the explicit condition ``left.keys[i] == right.right_keys[i]``
-    and both sides' key columns are kept.  ``hot`` may give the hot keys (named
-    as ``keys``, with their ``_buckets``) when the caller already knows them,
-    which saves counting both sides.
+    ``spread`` names columns that both sides have only to tell equal rows apart. They count for the
+    parts and are not returned.
     """
-    if right_keys is not None:
-        renamed = right
-        for lk, rk in zip(keys, right_keys):
-            renamed = renamed.withColumn(lk, F.col(rk))
-        return salted_equi_join(left, renamed, keys, hot_pairs, buckets, hot=hot).select(*left.columns, *right.columns)
-    if buckets <= 1:
-        return left.join(right, keys, "inner")
-    if hot is None:
-        hot = hot_keys(left, right, keys, hot_pairs, buckets)
-    hot = hot.select(*keys, BUCKETS)
-    left_cols = [F.col(c) for c in left.columns]
-    n = F.coalesce(F.col(BUCKETS), F.lit(1))
-    left_s = left.join(hot, keys, "left").withColumn(
-        SALT, F.pmod(F.xxhash64(*left_cols), n.cast("long")).cast("int")
-    ).drop(BUCKETS)
-    right_s = right.join(hot, keys, "left").withColumn(
-        SALT, F.explode(F.sequence(F.lit(0), n - F.lit(1)))
-    ).drop(BUCKETS)
-    return left_s.join(right_s, keys + [SALT], "inner").drop(SALT)
+    keys = list(keys)
+    if hot.isEmpty():
+        return left.drop(*spread).join(right.drop(*spread), keys)
+
+    def cut(side: DataFrame, own: str, other: str) -> DataFrame:
+        part = F.pmod(F.xxhash64(*[F.col(c) for c in side.columns]), _parts(own)).cast("int")
+        copies = F.explode(F.sequence(F.lit(0), _parts(other) - 1))
+        columns = side.drop(*spread).columns
+        return side.join(hot, keys, "left").select(*columns, part.alias(own), copies.alias(other))
+
+    salts = [LEFT_PARTS, RIGHT_PARTS]
+    joined = cut(left, LEFT_PARTS, RIGHT_PARTS).join(cut(right, RIGHT_PARTS, LEFT_PARTS), keys + salts)
+    return joined.drop(*salts)
+
+
+def _parts(name: str) -> Column:
+    return F.coalesce(F.col(name), F.lit(1))

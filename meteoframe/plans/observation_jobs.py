@@ -34,6 +34,12 @@ def observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return obs_src.observations_from_records(_records(spark, data_dir))
 
 
+def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All high-low pairs; batch and delivery time help to split the rows of a busy station-day."""
+    records = _records(spark, data_dir)
+    return ops.pair_measurements(obs_src.observations_from_records(records, keep=["batch_id", "ingest_ts"]))
+
+
 def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations under the declared schema ``sid, date, mtype, value``."""
     return observations(spark, data_dir)
@@ -86,17 +92,18 @@ def cap_measurements(spark: SparkSession, data_dir: str, n: int = CAP) -> DataFr
 
 def pair_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dated high paired with every low of the same station and date."""
-    return ops.pair_measurements(observations(spark, data_dir))
+    return _pairs(spark, data_dir)
 
 
 def pair_on_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairing as an explicit two-key condition, keeping both sides' keys."""
-    return ops.pair_on_condition(observations(spark, data_dir))
+    records = _records(spark, data_dir)
+    return ops.pair_on_condition(obs_src.observations_from_records(records, keep=["batch_id", "ingest_ts"]))
 
 
 def daily_mean_fahrenheit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Fahrenheit midpoint of every high-low pair."""
-    return ops.daily_mean_fahrenheit(ops.pair_measurements(observations(spark, data_dir)))
+    return ops.daily_mean_fahrenheit(_pairs(spark, data_dir))
 
 
 def day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +128,7 @@ def station_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every daily midpoint with its station's coordinates and name."""
-    daily = ops.daily_mean_fahrenheit(ops.pair_measurements(observations(spark, data_dir)))
+    daily = ops.daily_mean_fahrenheit(_pairs(spark, data_dir))
     return ops.attach_stations(daily, read_station_lines(spark, data_dir))
 
 

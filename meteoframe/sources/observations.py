@@ -10,6 +10,8 @@ an unreadable date or value becomes NULL and the row stays, and
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,26 +41,30 @@ def _date(text, date_format: str):
     return F.try_to_date(text, date_format)
 
 
-def observations_from_records(records: DataFrame, date_format: str = "yyyyMMdd") -> DataFrame:
+def observations_from_records(
+    records: DataFrame, date_format: str = "yyyyMMdd", keep: Sequence[str] = ()
+) -> DataFrame:
     """Apply the declared schema to text records (columns ``sid, obs_date, element, value``).
 
     ``date`` is ``obs_date`` read as ``yyyyMMdd`` when it is eight digits forming a
     real calendar date, else NULL (another ``date_format`` is read with Spark's
     datetime patterns, unreadable text again giving NULL).  ``value`` is the blank-stripped text read as a
     decimal number, else NULL; sentinels such as -9999 stay numbers.  ``sid`` and
-    ``mtype`` are copied unchanged (case and padding kept).
+    ``mtype`` are copied unchanged (case and padding kept).  ``keep`` names further
+    columns to copy, such as the delivery batch.
     """
     return records.select(
         F.col("sid").cast("string").alias("sid"),
         _date(F.col("obs_date"), date_format).alias("date"),
         F.col("element").cast("string").alias("mtype"),
         parse_decimal(F.col("value")).alias("value"),
+        *keep,
     )
 
 
-def read_observations(spark: SparkSession, path: str) -> DataFrame:
-    """Typed observations from a Parquet table of delivered text records."""
-    return observations_from_records(spark.read.parquet(path))
+def read_observations(spark: SparkSession, path: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed observations from a Parquet table of delivered text records, with the columns in ``keep``."""
+    return observations_from_records(spark.read.parquet(path), keep=keep)
 
 
 def read_observation_csv(

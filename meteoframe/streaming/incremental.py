@@ -5,7 +5,8 @@ into a :class:`~meteoframe.streaming.store.DayTotalsStore` in ascending
 ``batch_id`` order; a batch that was already applied is skipped, so re-running
 a delivery, or resuming after a stop, never counts a row twice.  A high in one
 batch pairs with a low of the same station and date in any other batch,
-because the store keeps the side totals of every station-day.
+because the store keeps the side totals of every station-day.  The table can be
+read as it was after any batch with ``DayTotalsStore.stations_after``.
 """
 
 from __future__ import annotations
@@ -19,30 +20,20 @@ from meteoframe.sources.tables import OBSERVATIONS_TABLE, read_table
 from meteoframe.streaming.store import DayTotalsStore, work_dir
 
 
-def pending_batches(store: DayTotalsStore, records: DataFrame) -> list[int]:
-    """Batch ids present in ``records`` and not applied yet, ascending.
+def apply_in_order(store: DayTotalsStore, records: DataFrame, batches_per_commit: int = 1000) -> int:
+    """Apply the pending batches of ``records`` in ascending order; returns how many there were.
 
-    One id per delivered file, so the list is as long as the delivery backlog.
+    Up to ``batches_per_commit`` consecutive batches share one commit.  The store keeps the result after
+    each of them all the same; the number only decides how much work a stop can lose.
     """
-    applied = {r.batch_id for r in store.log() if r.batch_id is not None}
-    present = {int(r[0]) for r in records.select("batch_id").distinct().collect()}
-    return sorted(present - applied)
-
-
-def apply_in_order(store: DayTotalsStore, records: DataFrame, batches_per_commit: int = 1) -> int:
-    """Apply the pending batches of ``records`` in ascending order.
-
-    ``batches_per_commit`` consecutive batches share one commit (one version of
-    the store); the merged totals do not depend on how batches are grouped.
-    Returns the number of batches applied.
-    """
-    pending = pending_batches(store, records)
     applied = 0
-    for i in range(0, len(pending), batches_per_commit):
-        chunk = pending[i : i + batches_per_commit]
-        part = records.filter(F.col("batch_id").between(chunk[0], chunk[-1]))
-        applied += store.apply_batches(part, chunk)
-    return applied
+    while True:
+        ids = store.pending(records).select("batch_id").distinct()
+        first = ids.orderBy(F.col("batch_id").asc_nulls_first()).limit(batches_per_commit)
+        count, last = first.agg(F.count(F.lit(1)), F.max("batch_id")).first()
+        if not count:
+            return applied
+        applied += store.apply_batches(records.where(F.col("batch_id").isNull() | (F.col("batch_id") <= F.lit(last))))
 
 
 def station_means(store: DayTotalsStore) -> DataFrame:
@@ -51,7 +42,7 @@ def station_means(store: DayTotalsStore) -> DataFrame:
 
 
 def incremental_station_means(
-    spark: SparkSession, data_dir: str, store_path: str | None = None, batches_per_commit: int = 256
+    spark: SparkSession, data_dir: str, store_path: str | None = None, batches_per_commit: int = 1000
 ) -> DataFrame:
     """Apply every delivered batch of the observation table to a station-mean store.
 

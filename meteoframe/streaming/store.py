@@ -1,25 +1,23 @@
-"""A versioned table of station-day side totals, merged exactly once per input.
+"""A versioned table of station means that can be read as it was after any delivered batch.
 
 Layout under ``path``:
 
-* ``v=<n>/<attempt>/day_totals/month=<m>``: merged station-day totals of the
-  months (of the year) that version ``n`` changed;
-* ``v=<n>/<attempt>/stations``: ``sid, tave, pairs`` of version ``n``;
-* ``commits``: one row per commit (and per delivered batch it applied), naming
-  the attempt folder and the month parts (at most 12) that make up the version.
-
-The totals are split by month of the year.  A commit merges only the months its
-input touches and reuses the other months' parts of the previous version, so a
-delivery of recent days rewrites only a month or two; the station table is
-rebuilt from all parts with a map-side partial aggregation.
-
-A commit first writes everything to a new attempt folder and only then appends
-its rows to ``commits``, so readers only ever see complete versions.  A commit
-that dies half-way leaves an attempt folder that no commit names; it is written
-again under a new attempt.  Nothing is overwritten or deleted.  Each version is
-computed from the previous one and the new input, so replaying an input gives
-the same version.  The totals hold one row per station-day, which grows with
-the number of stations and days but not with the number of observations.
+* ``v=<n>/<attempt>/day_totals/month=<m>``: station-day totals of the months (of the year) that
+  version ``n`` changed;
+* ``v=<n>/<attempt>/history``: one row per station and batch that changed it, with the station's
+  totals after that batch;
+* ``v=<n>/<attempt>/stations``: every station's totals after the version's last batch;
+* ``commits``: one row per micro-batch and per delivered batch, naming the attempt folder and the
+  month parts (at most 12) that make up the version.
+
+One commit can apply many batches: running totals in batch order give the state after each of them.
+Only the months and stations in the new batches are computed again.
+
+A commit first writes everything to a new attempt folder and only then appends its rows to
+``commits``, so readers only see complete versions.  A commit that dies half-way leaves an attempt
+folder that no commit names.  Nothing is overwritten or deleted.  The commit log is only joined and
+aggregated by Spark; of it, one row at a time reaches the driver.  A store has one writer at a time: a
+commit fails if another one came first.
 """
 
 from __future__ import annotations
@@ -27,14 +25,10 @@ from __future__ import annotations
 import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meteoframe.operators.observations import (
-    measurement_day_totals,
-    merge_day_totals,
-    station_means_with_pairs,
-)
+from meteoframe.operators.observations import DAY_KEYS, TOTAL_COLUMNS, measurement_day_totals, merge_day_totals, pair_totals
 from meteoframe.sources.observations import observations_from_records
 from meteoframe.sources.tables import work_dir
 
@@ -43,133 +37,161 @@ DAY_TOTALS_SCHEMA = (
     "sid string, date date, high_rows bigint, high_n bigint, high_sum double, "
     "low_rows bigint, low_n bigint, low_sum double"
 )
-STATION_SCHEMA = "sid string, tave double, pairs bigint"
+STATION_SUMS = ("pairs", "valid_pairs", "midpoint_sum")
+STATION_SCHEMA = "sid string, pairs bigint, valid_pairs bigint, midpoint_sum double"
+HISTORY_SCHEMA = "batch_id bigint, " + STATION_SCHEMA
 
 __all__ = ["DayTotalsStore", "work_dir"]
 
 
 class DayTotalsStore:
-    """Station-day totals merged version by version under ``path``."""
+    """Station-day and station totals merged version by version under ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _commits(self) -> DataFrame | None:
+    def _commits(self) -> DataFrame:
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.path}/commits")
         except Exception as exc:  # the commits folder does not exist before the first commit
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
+                return self.spark.createDataFrame([], COMMIT_SCHEMA)
             raise
 
-    def log(self) -> list:
-        """The commit log as rows: one per commit and per delivered batch it applied.
-
-        It grows with the number of deliveries, like a listing of the delivered
-        files, so it is read in one go.
-        """
+    def latest(self, before: int | None = None) -> Row | None:
+        """``version, location, parts`` of the newest commit (before version ``before``), None if there is none."""
         commits = self._commits()
-        return [] if commits is None else commits.collect()
-
-    def _version(self, version: int | None, log: list | None = None):
-        """The commit row of ``version``, or of the latest one; None before any commit."""
-        rows = self.log() if log is None else log
-        if version is not None:
-            rows = [r for r in rows if r.version == version]
-        return max(rows, key=lambda r: r.version) if rows else None
+        if before is not None:
+            commits = commits.where(F.col("version") < before)
+        return commits.agg(F.max_by(F.struct("version", "location", "parts"), "version")).first()[0]
 
     def latest_version(self) -> int:
         """The newest committed version, 0 before the first commit."""
-        top = self._version(None)
-        return 0 if top is None else int(top.version)
-
-    def applied_batches(self) -> DataFrame | None:
-        """Delivered batch ids already merged, one row each."""
-        commits = self._commits()
-        return None if commits is None else commits.filter(F.col("batch_id").isNotNull()).select("batch_id").distinct()
-
-    def _read_parts(self, parts) -> DataFrame:
-        if not parts:
-            return self.spark.createDataFrame([], DAY_TOTALS_SCHEMA)
-        return self.spark.read.schema(DAY_TOTALS_SCHEMA).parquet(*parts)
-
-    def day_totals(self, version: int | None = None) -> DataFrame | None:
-        """The station-day totals as of ``version`` (default: the latest)."""
-        top = self._version(version)
-        return None if top is None else self._read_parts(top.parts)
-
-    def stations(self, version: int | None = None) -> DataFrame:
-        """``sid, tave, pairs`` as of ``version`` (default: the latest)."""
-        top = self._version(version)
-        if top is None:
-            return self.spark.createDataFrame([], STATION_SCHEMA)
-        return self.spark.read.schema(STATION_SCHEMA).parquet(f"{top.location}/stations")
-
-    def _write_version(self, version: int, base_parts, records: DataFrame) -> tuple[str, list[str]]:
-        """Write version ``version`` (the base parts plus ``records``) to a new attempt folder.
+        top = self.latest()
+        return 0 if top is None else top.version
+
+    def pending(self, records: DataFrame) -> DataFrame:
+        """The rows of ``records`` whose batch has not been applied; rows without a batch id are one batch."""
+        applied = self._commits().where(F.col("stream").isNull()).select(F.col("batch_id").alias("applied_id")).distinct()
+        return records.join(applied, F.col("batch_id").eqNullSafe(F.col("applied_id")), "left_anti")
+
+    def _read(self, schema: str, paths: list[str]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def stations(self) -> DataFrame:
+        """``sid, tave, pairs`` after the last applied batch."""
+        top = self.latest()
+        return _means(self._read(STATION_SCHEMA, [f"{top.location}/stations"] if top else []))
+
+    def stations_after(self, batch_id: int) -> DataFrame:
+        """``sid, tave, pairs`` as they were right after ``batch_id`` was applied."""
+        commit = self._commits().where(F.col("stream").isNull() & (F.col("batch_id") == batch_id)).first()
+        if commit is None:
+            raise ValueError(f"batch {batch_id} has not been applied")
+        base = self.latest(before=commit.version)
+        before = self._read(STATION_SCHEMA, [f"{base.location}/stations"] if base else [])
+        history = self._read(HISTORY_SCHEMA, [f"{commit.location}/history"])
+        upto = history.where(F.col("batch_id").isNull() | (F.col("batch_id") <= batch_id)).drop("batch_id")
+        return _means(_newest(before.unionByName(upto)))
+
+    def _write_version(self, base: Row | None, records: DataFrame) -> tuple[str, list[str]]:
+        """Write the version after ``base`` with ``records`` merged in to a new attempt folder.
 
         Returns the folder and the month parts that make up the new version.
         """
-        location = f"{self.path}/v={version}/{uuid.uuid4().hex}"
+        location = f"{self.path}/v={base.version + 1 if base else 1}/{uuid.uuid4().hex}"
         # The input's own totals are written first: the merge then reads a file, and
         # the months it touches are known without going over the input again.
-        new = measurement_day_totals(observations_from_records(records))
+        new = measurement_day_totals(observations_from_records(records, keep=["batch_id"]), by=["batch_id"])
         new.withColumn("month", F.month("date")).write.partitionBy("month").parquet(f"{location}/input_totals")
         # Read with the declared schema: an input without highs or lows writes no
         # data files, and its totals then read as an empty table.
-        written = self.spark.read.schema(DAY_TOTALS_SCHEMA + ", month int").parquet(f"{location}/input_totals")
+        written = self._read(DAY_TOTALS_SCHEMA + ", batch_id bigint, month int", [f"{location}/input_totals"]).drop("month")
         # The touched months are the month folders just written: a file listing, not a job.
         touched = sorted({int(m) for f in written.inputFiles() for m in re.findall(r"/month=(\d+)/", f)})
-        by_month = {int(p.rsplit("month=", 1)[1]): p for p in (base_parts or [])}
+        by_month = {int(p.rsplit("month=", 1)[1]): p for p in (base.parts if base else [])}
+        old = self._read(DAY_TOTALS_SCHEMA, [by_month[m] for m in touched if m in by_month])
         if touched:
-            old = [by_month[m] for m in touched if m in by_month]
-            fresh = written.drop("month")
-            merged = fresh if not old else merge_day_totals(self._read_parts(old), fresh)
+            merged = merge_day_totals(old, written.drop("batch_id"))
             merged.withColumn("month", F.month("date")).write.partitionBy("month").parquet(f"{location}/day_totals")
-            for m in touched:
-                by_month[m] = f"{location}/day_totals/month={m}"
-        parts = [by_month[m] for m in sorted(by_month)]
-        station_means_with_pairs(self._read_parts(parts)).write.parquet(f"{location}/stations")
-        return location, parts
-
-    def _commit(self, rows: list[tuple]) -> None:
-        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
+            by_month |= {m: f"{location}/day_totals/month={m}" for m in touched}
+        before = self._read(STATION_SCHEMA, [f"{base.location}/stations"] if base else [])
+        _history(old, written, before).write.parquet(f"{location}/history")
+        history = self._read(HISTORY_SCHEMA, [f"{location}/history"]).drop("batch_id")
+        _newest(before.unionByName(history)).write.parquet(f"{location}/stations")
+        return location, [by_month[m] for m in sorted(by_month)]
+
+    def _commit(self, base: Row | None, applied: DataFrame, location: str, parts: list[str]) -> None:
+        """Append one row per row of ``applied`` (``stream, epoch, batch_id``) in a single file."""
+        version = base.version if base else 0
+        if self.latest_version() != version:
+            raise RuntimeError(f"another writer has changed {self.path}; apply the input again")
+        names = F.array(*[F.lit(p) for p in parts]).cast("array<string>")
+        rows = applied.select(F.lit(version + 1).cast("long").alias("version"), "stream", "epoch", "batch_id", F.lit(location).alias("location"), names.alias("parts"))
+        rows.coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
 
     def apply_epoch(self, records: DataFrame, epoch: int, stream: str) -> None:
         """Merge one micro-batch of delivered records; a replayed epoch is not merged twice.
 
-        ``stream`` names the streaming query (its checkpoint location), since
-        micro-batch numbers only identify a batch within one query.  Micro-batches
-        run one at a time and in order, so the next version is built from the
-        latest committed one; a micro-batch that died before its commit builds the
-        same version again when it is replayed.
+        ``stream`` names the streaming query, since micro-batch numbers only identify a batch within
+        one query.  Micro-batches run one at a time and in order; one that died before its commit is
+        built again when it is replayed.
         """
-        log = self.log()
-        if any(r.stream == stream and r.epoch == epoch for r in log):
+        if not self._commits().where((F.col("stream") == stream) & (F.col("epoch") == epoch)).isEmpty():
             return
-        top = self._version(None, log)
-        base = 0 if top is None else int(top.version)
-        location, parts = self._write_version(base + 1, None if top is None else top.parts, records)
-        self._commit([(base + 1, stream, epoch, None, location, parts)])
+        base = self.latest()
+        location, parts = self._write_version(base, records.withColumn("batch_id", F.lit(None).cast("long")))
+        self._commit(base, self.spark.createDataFrame([(stream, epoch, None)], "stream string, epoch long, batch_id long"), location, parts)
 
-    def apply_batches(self, records: DataFrame, batch_ids: list[int] | None = None) -> int:
-        """Merge delivered records whose ``batch_id`` has not been applied yet.
+    def apply_batches(self, records: DataFrame) -> int:
+        """Merge the records of all batches that have not been applied yet, in ascending ``batch_id`` order.
 
-        ``batch_ids`` may list the batches ``records`` holds, when the caller knows
-        them, which saves a pass over the records.  Returns the number of newly
-        applied batches (0 when all were applied).
+        Returns the number of newly applied batches (0 when all were applied).
         """
-        log = self.log()
-        applied = {r.batch_id for r in log if r.batch_id is not None}
-        if batch_ids is None:
-            batch_ids = [r[0] for r in records.select("batch_id").distinct().collect()]
-        ids = sorted(int(b) for b in set(batch_ids) - applied)
-        if not ids:
-            return 0
-        fresh = records.filter(F.col("batch_id").isin(ids))
-        top = self._version(None, log)
-        base = 0 if top is None else int(top.version)
-        location, parts = self._write_version(base + 1, None if top is None else top.parts, fresh)
-        self._commit([(base + 1, None, None, b, location, parts) for b in ids])
-        return len(ids)
+        fresh = self.pending(records)
+        ids = fresh.select(F.lit(None).cast("string").alias("stream"), F.lit(None).cast("long").alias("epoch"), "batch_id").distinct()
+        listed = f"{self.path}/pending/{uuid.uuid4().hex}"
+        ids.write.parquet(listed)
+        ids = self._read("stream string, epoch long, batch_id long", [listed])
+        count = ids.count()
+        if count:
+            base = self.latest()
+            location, parts = self._write_version(base, fresh)
+            self._commit(base, ids, location, parts)
+        return count
+
+
+def _means(stations: DataFrame) -> DataFrame:
+    mean = F.when(F.col("valid_pairs") > 0, F.col("midpoint_sum") / F.col("valid_pairs"))
+    return stations.select("sid", mean.alias("tave"), "pairs")
+
+
+def _newest(stations: DataFrame) -> DataFrame:
+    """Each station's latest totals: every change adds pairs, so the most pairs are the newest."""
+    latest = F.max_by(F.struct(*STATION_SUMS), "pairs").alias("latest")
+    return stations.groupBy("sid").agg(latest).select("sid", "latest.*")
+
+
+def _history(old: DataFrame, new: DataFrame, stations: DataFrame) -> DataFrame:
+    """Station totals after each batch that changed them.
+
+    ``old`` has the station-day totals so far, ``new`` those of each batch alone, ``stations`` the station
+    totals so far.  A late low pairs with earlier highs, so totals are first added up per station-day
+    in batch order; what each batch changed there then adds up per station.
+    """
+    order = [F.col("fresh"), F.col("batch_id").asc_nulls_first()]
+    none = F.lit(None).cast("long").alias("batch_id")
+    days = old.select("*", none, F.lit(False).alias("fresh")).unionByName(new.withColumn("fresh", F.lit(True)))
+    by_day = Window.partitionBy(*DAY_KEYS).orderBy(*order)
+    upto = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = days.select(*DAY_KEYS, "batch_id", "fresh", *[F.sum(c).over(upto).alias(c) for c in TOTAL_COLUMNS])
+    states = pair_totals(running, keep=["batch_id", "fresh"])
+    changes = states.select(
+        "sid", "batch_id", "fresh", *[(F.col(c) - F.coalesce(F.lag(c).over(by_day), F.lit(0))).alias(c) for c in STATION_SUMS]
+    ).where(F.col("fresh") & (F.col("pairs") > 0))
+    changed = changes.groupBy("sid", "batch_id", "fresh").agg(*[F.sum(c).alias(c) for c in STATION_SUMS])
+    by_station = Window.partitionBy("sid").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    steps = stations.select("*", none, F.lit(False).alias("fresh")).unionByName(changed)
+    totals = steps.select("batch_id", "sid", "fresh", *[F.sum(c).over(by_station).alias(c) for c in STATION_SUMS])
+    return totals.where("fresh").drop("fresh")

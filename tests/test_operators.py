@@ -4,6 +4,8 @@ import os
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from meteoframe.operators import charts, daily
 from meteoframe.operators import observations as ops
 from meteoframe.sources import read_days, read_observation_csv, read_station_lines
@@ -117,8 +119,8 @@ def test_station_temperature_map(spark, scratch):
 
 def test_salted_pairing_equals_plain_join(spark, scratch):
     obs, _ = flagship_inputs(spark, scratch)
-    plain = ops.pair_measurements(obs, salt_buckets=1)
-    salted = ops.pair_measurements(obs, hot_pairs=1, salt_buckets=4)
+    plain = ops.pair_measurements(obs)
+    salted = ops.pair_measurements(obs, hot_pairs=1)
     assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
 
 
@@ -135,19 +137,48 @@ def test_results_do_not_depend_on_partitioning(days):
 
 
 def test_salted_join_with_uneven_hot_keys(spark):
-    from meteoframe.operators.skew import salted_equi_join
+    from meteoframe.operators.skew import hot_keys, salted_equi_join
 
-    # A key with 40 x 30 rows, one with 5 x 4, and keys without a partner.
-    left = [("a", i) for i in range(40)] + [("b", i) for i in range(5)] + [("c", 1)]
-    right = [("a", -i) for i in range(30)] + [("b", -i) for i in range(4)] + [("d", 1)]
+    # A key with 40 x 30 rows, one with 5 x 4, one with 1 x 50, and keys without a partner.
+    left = [("a", i) for i in range(40)] + [("b", i) for i in range(5)] + [("c", 1), ("e", 1)]
+    right = [("a", -i) for i in range(30)] + [("b", -i) for i in range(4)] + [("d", 1)] + [("e", i) for i in range(50)]
+    counts = spark.createDataFrame([("a", 40, 30), ("b", 5, 4), ("c", 1, 0), ("e", 1, 50)], "k string, l int, r int")
     l_df = spark.createDataFrame(left, "k string, x int")
     r_df = spark.createDataFrame(right, "k string, y int")
     plain = sorted(map(tuple, l_df.join(r_df, "k").collect()))
-    for hot_pairs, buckets in [(10, 64), (100, 3), (1, 1000)]:
-        salted = salted_equi_join(l_df, r_df, ["k"], hot_pairs=hot_pairs, buckets=buckets)
+    for hot_pairs in (1, 10, 100, 10_000):
+        salted = salted_equi_join(l_df, r_df, ["k"], hot_keys(counts, ["k"], "l", "r", hot_pairs))
+        assert salted.columns == ["k", "x", "y"]
         assert sorted(map(tuple, salted.collect())) == plain
 
 
+def test_a_busy_day_of_equal_values_is_split(spark):
+    """Rows that differ only in their delivery time still go to many tasks."""
+    from meteoframe.operators.observations import pair_measurements
+
+    rows = spark.range(600).selectExpr(
+        "'S1' AS sid", "DATE'2020-07-01' AS date", "IF(id % 2 = 0, 'TMAX', 'TMIN') AS mtype", "100D AS value", "id AS delivered"
+    )
+    pairs = pair_measurements(rows, hot_pairs=400)
+    assert pairs.columns == ["sid", "date", "tmax", "tmin"]
+    per_task = pairs.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in per_task) == 300 * 300
+    assert len(per_task) > 4
+
+
+def test_pairing_shuffles_each_side_once_when_no_day_is_busy(spark):
+    from meteoframe.plans import observation_jobs
+    from tests.support import data_dir
+
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = observation_jobs.pair_measurements(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_statistics_agree_with_each_other(spark):
     """The hottest day and rainy-day figures found in different ways agree."""
     from meteoframe.plans import daily_jobs

@@ -54,9 +54,9 @@ def test_salted_pairing_on_real_tables(spark, folder):
     path = data_dir(folder)
     obs = observation_jobs.observations(spark, path)
     names, expected = duck_rows(path, result_sql("pair_measurements"))
-    assert_same_rows(ops.pair_measurements(obs, hot_pairs=5, salt_buckets=7).collect(), expected)
+    assert_same_rows(ops.pair_measurements(obs, hot_pairs=5).collect(), expected)
     names, expected = duck_rows(path, result_sql("pair_on_condition"))
-    assert_same_rows(ops.pair_on_condition(obs, hot_pairs=5, salt_buckets=7).collect(), expected)
+    assert_same_rows(ops.pair_on_condition(obs, hot_pairs=5).collect(), expected)
 
 
 def test_every_job_runs_on_empty_tables(spark, scratch):

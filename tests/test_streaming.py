@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from meteoframe.operators import observations as ops
 from meteoframe.plans import daily_jobs, observation_jobs
+from meteoframe.sources.observations import observations_from_records
 from meteoframe.streaming import daily_stream, incremental, observation_stream
 from meteoframe.streaming.store import DayTotalsStore
 from tests.support import assert_same_rows, data_dir
@@ -61,7 +62,7 @@ def test_daily_report_stream(spark, scratch):
 def test_incremental_batches_apply_once(spark, scratch):
     records = spark.read.parquet(os.path.join(data_dir(SMALL), "weather_obs.parquet"))
     store = DayTotalsStore(spark, f"{scratch}/store")
-    ids = incremental.pending_batches(store, records)
+    ids = sorted(r[0] for r in records.select("batch_id").distinct().collect())
     first = records.filter(F.col("batch_id") <= ids[len(ids) // 2])
     assert incremental.apply_in_order(store, first, batches_per_commit=400) > 0
     before = incremental.station_means(store).collect()
@@ -74,6 +75,28 @@ def test_incremental_batches_apply_once(spark, scratch):
     assert_same_rows(incremental.station_means(store).collect(), expected.collect())
 
 
+def test_table_can_be_read_after_any_batch(spark, scratch):
+    """Late lows, a batch without pairs and a second commit: each state equals the batch job so far."""
+    records = spark.read.parquet(os.path.join(data_dir(SMALL), "weather_obs.parquet"))
+    ids = sorted(r[0] for r in records.select("batch_id").distinct().collect())
+    store = DayTotalsStore(spark, f"{scratch}/store")
+    assert incremental.apply_in_order(store, records, batches_per_commit=len(ids) // 2 + 1) == len(ids)
+    assert store.latest_version() == 2
+    for batch in (ids[0], ids[len(ids) // 3], ids[-len(ids) // 4], ids[-1]):
+        upto = observations_from_records(records.where(F.col("batch_id") <= batch))
+        expected = ops.station_means_with_pairs(ops.measurement_day_totals(upto))
+        assert_same_rows(store.stations_after(batch).collect(), expected.collect())
+
+
+def test_a_late_low_changes_the_batch_that_brings_it(spark, scratch):
+    rows = [("A", "20200101", "TMAX", "100", 1), ("A", "20200101", "TMIN", "0", 3), ("A", "20200101", "TMAX", "200", 4), ("B", "20200101", "TMIN", "0", 2)]
+    store = DayTotalsStore(spark, f"{scratch}/store")
+    assert store.apply_batches(spark.createDataFrame(rows, "sid string, obs_date string, element string, value string, batch_id long")) == 4
+    assert store.stations_after(2).collect() == []
+    assert [tuple(r) for r in store.stations_after(3).collect()] == [("A", 41.0, 1)]
+    assert [tuple(r) for r in store.stations_after(4).collect()] == [("A", 45.5, 2)]
+
+
 def test_replayed_epoch_is_skipped(spark, scratch):
     records = spark.read.parquet(os.path.join(data_dir(SMALL), "weather_obs.parquet"))
     store = DayTotalsStore(spark, f"{scratch}/store")
@@ -88,7 +111,7 @@ def test_half_written_commit_is_ignored(spark, scratch):
     """A version written without its commit (as if the job died) leaves no trace in the results."""
     records = spark.read.parquet(os.path.join(data_dir(SMALL), "weather_obs.parquet"))
     store = DayTotalsStore(spark, f"{scratch}/store")
-    orphan, _ = store._write_version(1, None, records)
+    orphan, _ = store._write_version(None, records)
     assert os.path.isdir(orphan.replace("file:", ""))
     assert store.latest_version() == 0
     assert store.apply_batches(records) > 0
@@ -103,9 +126,9 @@ def test_commit_rewrites_only_the_months_it_touches(spark, scratch):
     winter = F.substring("obs_date", 5, 2).isin("01", "02")
     # Micro-batches, unlike delivered batches, may split a delivery by date.
     store.apply_epoch(records.filter(~winter | F.col("obs_date").isNull()), 0, "s")
-    first = set(store.log()[0].parts)
+    first = set(store.latest().parts)
     store.apply_epoch(records.filter(winter), 1, "s")
-    latest = store._version(None)
+    latest = store.latest()
     rewritten = set(latest.parts) - first
     assert rewritten and all(p.endswith("month=1") or p.endswith("month=2") for p in rewritten)
     assert len(set(latest.parts) & first) >= 9
