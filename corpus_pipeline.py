@@ -27,17 +27,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies.
+    """Keep exactly one document of each group of near copies: the one with the smallest id.
 
-    A repeated id is kept once. A group without any id is kept once too.
+    Documents without an id come last, and the text's hash decides between equal ids. Sharing an id,
+    or having none, doesn't make two documents copies.
     """
-    groups = simhash.link_near_duplicates(docs)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id").agg(F.count("*").alias("copies"))
-    kept = kept.withColumnRenamed("doc_id", "kept_id")
-    same = F.col("doc_id").eqNullSafe(F.col("kept_id"))
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    groups = simhash.link_near_duplicates(docs.select(key.alias("doc_id"), "text"))
+    kept = groups.where(F.col("doc_id") == F.col("component_id")).groupBy("doc_id").agg(F.count("*").alias("copies"))
+    kept = kept.select(F.col("doc_id.doc_id").alias("kept_id"), F.col("doc_id.text_hash").alias("kept_hash"), "copies")
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.xxhash64("text") == F.col("kept_hash"))
     single = docs.join(kept.where("copies = 1"), same, "left_semi")
     repeated = docs.join(kept.where("copies > 1"), same, "left_semi")
-    return single.unionByName(repeated.dropDuplicates(["doc_id"]))
+    return single.unionByName(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

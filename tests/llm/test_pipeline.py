@@ -27,3 +27,15 @@ def test_stages_take_odd_and_empty_tables(spark, documents):
         assert stage(spark, docs.where("false"), folder).count() == 0
     assert drop_near_copies(spark, docs, folder).where("doc_id = 77").count() == 1
     assert run(spark, folder).count() > 0
+
+
+def test_one_document_of_each_group_of_near_copies_stays(documents):
+    # Made up for the test: different texts and copies under missing and repeated ids.
+    rows = [
+        (None, "green apples fall from old trees"), (None, "seven ships left the harbour today"), (None, "seven ships left the harbour today"),
+        (None, "a copy of the fifth document"), (5, "a copy of the fifth document"), (7, "rain is expected in the north"),
+        (7, "the library opens at nine"), (7, "the library opens at nine"), (8, "the library opens at nine"),
+    ]
+    kept = drop_near_copies(None, documents([t for _, t in rows], [i for i, _ in rows]), "")
+    found = sorted(((r.doc_id, r.text) for r in kept.collect()), key=str)
+    assert found == sorted([rows[i] for i in (0, 1, 4, 5, 6)], key=str)
