@@ -21,6 +21,8 @@ UNKNOWN = "und"
 # Nats per character above a language's mean that are never a reason to reject; texts that mix two
 # languages reach about half of it.
 LEAST_EXCESS = 1.5
+# Texts that a language needs for a limit of its own.
+CALIBRATION_TEXTS = 10
 
 _SPACE, _OTHER = 0, 1
 
@@ -52,7 +54,7 @@ class LanguageModels:
     logs: list[np.ndarray]
     contexts: list[np.ndarray]
     backoff: list[np.ndarray]
-    mean: np.ndarray
+    usual: np.ndarray
     limit: np.ndarray
 
     def entropies(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -130,26 +132,55 @@ def _alphabet(texts: list[str]) -> np.ndarray:
 
 
 def fit_models(texts: list[str], languages: list[str]) -> LanguageModels | None:
-    """Fit one model per language on nine tenths of the texts and calibrate rejection on the rest.
+    """Fit one model per language and calibrate rejection on texts that a model hasn't seen.
 
-    Returns None if there is no text to learn from.
+    A language with many texts keeps every tenth back for that. One with few learns from all of them;
+    for the calibration, two more models of it learn from one half each and score the other.
+    Returns None if there is no text with letters to learn from.
     """
-    names = sorted(set(languages))
+    usable = [(t, l) for t, l in zip(texts, languages) if _has_letters(t)]
+    names = sorted({l for _, l in usable})
     if not names:
         return None
     numbers = _alphabet(texts)
+    learned, unseen = {}, {}
+    halves = []
+    for name in names:
+        own = [t for t, l in usable if l == name]
+        unseen[name] = own[9::10]
+        learned[name] = [t for i, t in enumerate(own) if i % 10 != 9]
+        if len(unseen[name]) < CALIBRATION_TEXTS:
+            learned[name] = own
+            parts = own if len(own) > 1 else [own[0][: len(own[0]) // 2], own[0][len(own[0]) // 2 :]]
+            halves += [(name, parts[::2], parts[1::2]), (name, parts[1::2], parts[::2])]
+            unseen[name] = []
+    models = _fit(learned, numbers)
+    scored = {name: [_own_entropies(models, name, unseen[name])] for name in names}
+    for name, half, other in halves:
+        if any(map(_has_letters, half)):
+            scored[name].append(_own_entropies(_fit({name: half}, numbers), name, other))
+    _calibrate(models, {name: np.concatenate(parts, axis=1) for name, parts in scored.items()})
+    return models
+
+
+def _has_letters(text: str) -> bool:
+    return any(map(str.isalpha, text))
+
+
+def _own_entropies(models: LanguageModels, name: str, texts: list[str]) -> np.ndarray:
+    """Sizes and cross-entropies, in their own language, of the texts that have letters."""
+    sizes, entropies = models.entropies(texts)
+    return np.stack((sizes, entropies[:, models.names.index(name)]))[:, sizes > 0]
+
+
+def _fit(texts: dict[str, list[str]], numbers: np.ndarray) -> LanguageModels:
+    """Models of all given languages, without limits yet."""
+    names = list(texts)
     size = int(numbers.max()) + 1
-    # Every tenth text of a language is kept for the calibration, if there are enough.
-    order: dict[str, int] = {}
-    kept_back = []
-    for language in languages:
-        order[language] = order.get(language, -1) + 1
-        kept_back.append(order[language] % 10 == 9)
     own: list[list] = [[] for _ in range(ORDER)]
     left: list[list] = [[] for _ in range(ORDER)]
     for name in names:
-        chosen = [t for t, l, k in zip(texts, languages, kept_back) if l == name and not k]
-        grams, counts = np.unique(_runs(*_symbols(chosen, numbers)), return_counts=True)
+        grams, counts = np.unique(_runs(*_symbols(texts[name], numbers)), return_counts=True)
         for n in range(ORDER - 1, -1, -1):
             context, at = np.unique(grams >> np.uint64(0) if n == 0 else _heads(grams), return_inverse=True)
             if n == 0:
@@ -180,35 +211,38 @@ def fit_models(texts: list[str], languages: list[str]) -> LanguageModels | None:
         backoff.append(np.log(rest / size if n == 0 else rest).astype(np.float32))
         lower = probability
     width = len(names)
-    models = LanguageModels(names, numbers, keys, logs, contexts, backoff, np.zeros(width), np.full(width, np.inf))
-    _calibrate(models, [t for t, k in zip(texts, kept_back) if k], [l for l, k in zip(languages, kept_back) if k])
-    return models
+    return LanguageModels(names, numbers, keys, logs, contexts, backoff, np.zeros(width), np.full(width, np.inf))
 
 
 def _heads(grams: np.ndarray) -> np.ndarray:
     return grams >> np.uint64(16)
 
 
-def _calibrate(models: LanguageModels, texts: list[str], languages: list[str]) -> None:
+def _calibrate(models: LanguageModels, scored: dict[str, np.ndarray]) -> None:
     """Set how far above its language's usual cross-entropy a text may lie.
 
-    The limit is twice the largest excess among the texts kept back, and at least ``LEAST_EXCESS``. Short
+    ``scored`` has the sizes and cross-entropies of unseen texts. The limit is twice the excess that nine
+    tenths of a language's texts stay below, and at least ``LEAST_EXCESS``; the usual value is a median. So
+    a few mislabelled texts move neither. Languages with too few texts share a limit over the texts of all. Short
     texts vary more, so ``_excess`` allows for their length first.
     """
-    if not texts:
+    known = {name: np.median(entropy) for name, (_, entropy) in scored.items() if len(entropy)}
+    if not known:
         return
-    sizes, entropies = models.entropies(texts)
-    spoken = np.array(languages)
+    excess = {name: _excess(scored[name][1], usual, scored[name][0]) for name, usual in known.items()}
+    shared = _limit(np.concatenate(list(excess.values())))
     for column, name in enumerate(models.names):
-        chosen = (spoken == name) & (sizes > 0)
-        if chosen.sum() >= 10:
-            own, size = entropies[chosen, column], sizes[chosen]
-            models.mean[column] = np.average(own, weights=size)
-            models.limit[column] = max(LEAST_EXCESS, 2 * _excess(own, models.mean[column], size).max())
+        models.usual[column] = known.get(name, max(known.values()))
+        own = excess.get(name, ())
+        models.limit[column] = _limit(own) if len(own) >= CALIBRATION_TEXTS else shared
+
+
+def _limit(excess: np.ndarray) -> float:
+    return max(LEAST_EXCESS, 2 * float(np.quantile(excess, 0.9, method="lower")))
 
 
-def _excess(entropy: np.ndarray, mean: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    return entropy - mean - 4 / np.sqrt(np.maximum(sizes, 1))
+def _excess(entropy: np.ndarray, usual: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    return entropy - usual - 4 / np.sqrt(np.maximum(sizes, 1))
 
 
 def learn_languages(documents: DataFrame, training_texts: int = TRAINING_TEXTS) -> LanguageModels | None:
@@ -249,7 +283,7 @@ def predict(models: LanguageModels | None, texts: list[str]) -> tuple[list[str],
     lowest = entropies[np.arange(len(texts)), best]
     weight = np.minimum(sizes, 100)[:, None]
     scores = 1 / np.exp(-weight * (entropies - lowest[:, None])).sum(axis=1)
-    rejected = _excess(lowest, models.mean[best], sizes) > models.limit[best]
+    rejected = _excess(lowest, models.usual[best], sizes) > models.limit[best]
     empty = sizes == 0
     names = [UNKNOWN if e else models.names[b] for e, b in zip(empty, best)]
     return names, np.where(empty, 0.0, scores), rejected | empty

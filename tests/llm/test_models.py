@@ -25,6 +25,34 @@ def test_languages_of_held_out_documents(table, documents):
     assert odd[len(ODD_TEXTS)].rejected and all(odd[i].rejected for i in blank)
 
 
+# Made up for the test: letters in an order that no language has.
+JUNK = "xq zvkj wqxz qqj " * 20
+
+
+@pytest.mark.parametrize("size", [2, 12, 60])
+def test_languages_with_few_texts_reject_junk(table, size):
+    rows = table("documents").where("length(text) > 300").orderBy("doc_id").select("text", "lang").collect()
+    texts = {g: [r.text for r in rows if r.lang == g] for g in ("de", "en", "es", "fr")}
+    chosen = [(t, g) for g, own in texts.items() for t in own[:size]]
+    models = language.fit_models([t for t, _ in chosen], [g for _, g in chosen])
+    assert language.predict(models, [JUNK])[2].all()
+    others = [t for own in texts.values() for t in own[size : size + 20]]
+    assert language.predict(models, others)[2].mean() < 0.03
+
+
+def test_one_mislabelled_text_leaves_rejection_on(table):
+    rows = table("documents").where("lang = 'en' and length(text) > 300").orderBy("doc_id").limit(200).collect()
+    texts = [r.text for r in rows]
+    texts[99] = JUNK[::-1]
+    assert language.predict(language.fit_models(texts, ["en"] * len(texts)), [JUNK])[2].all()
+
+
+def test_languages_with_hardly_any_letters():
+    assert language.fit_models(["", "12"], ["en", "de"]) is None
+    models = language.fit_models(["a", "", "some words", "1 2", "b"], ["en", "en", "fr", "fr", "de"])
+    assert len(language.predict(models, ["some", "", "a"])[0]) == 3
+
+
 def test_language_without_training_texts(documents):
     docs = documents(["some text", None], langs=[None, None])
     models = language.learn_languages(docs)
