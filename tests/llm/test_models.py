@@ -67,12 +67,23 @@ def test_toxicity_of_held_out_documents(table, documents):
     right, known, false_alarms = found.agg(F.count_if(F.col("toxic") == F.col("predicted")), F.count("*"), F.count_if(F.expr("toxic = 0 and predicted = 1"))).first()
     assert right / known > 0.97 and false_alarms <= 3
     # Made up for the test: an insult that the labelled texts hold, hidden in several ways.
-    hidden = ["the idiot of", "the i.d.i.o.t of", "the i d i o t of", "the IDIOOOT of", "the idiiot of", "the of and", "", None]
+    hidden = ["the idiot of", "the i.d.i.o.t of", "the i d i o t of", "the IDIOOOT of", "the idiiot of", "the of and", "", None, "the id iot of"]
     scores = {r.doc_id: r for r in toxicity.score_toxicity(documents(hidden), model).collect()}
-    assert [scores[i].predicted for i in range(8)] == [1, 1, 1, 1, 1, 0, 0, 0]
+    assert [scores[i].predicted for i in range(9)] == [1, 1, 1, 1, 1, 0, 0, 0, 1]
     assert all(0 <= r.score <= 1 for r in toxicity.score_toxicity(documents(ODD_TEXTS), model).collect())
 
 
+def test_toxic_phrase_of_harmless_words(table):
+    rows = table("documents").where("length(text) between 300 and 1500").orderBy("doc_id").select("text").limit(400).collect()
+    # Made up for the test: three words that count as toxic only one after the other.
+    together = [f"{r.text} river window garden" for r in rows]
+    apart = [f"river {r.text} garden {r.text[:50]} window" for r in rows]
+    toxic = [i % 4 == 0 or i % 7 == 0 for i in range(300)]
+    model = toxicity.fit_toxicity([a if y else b for a, b, y in zip(together, apart, toxic)], toxic)
+    assert (model.probabilities(together[300:]) >= 0.5).mean() > 0.95
+    assert (model.probabilities(apart[300:]) >= 0.5).mean() < 0.05
+
+
 @pytest.mark.parametrize("label", [0, 1, None])
 def test_toxicity_with_one_label_only(spark, documents, label):
     docs = documents(["some words", "other words", None])
