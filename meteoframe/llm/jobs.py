@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoframe.llm import bpe, chat, decontaminate, language, main_text, search, shards, simhash, token_counts, toxicity
+from meteoframe.llm import (
+    bpe, chat, decontaminate, language, main_text, manifest, quality, repair, search, shards, simhash, token_counts, toxicity,
+)
 from meteoframe.llm.sampling import held_out
 from meteoframe.sources.tables import work_dir
 
@@ -105,3 +107,42 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = search.quantise(_table(spark, data_dir, "embeddings"))
     found = search.top_products(vectors, query_step=50, k=5)
     return found
+
+
+def received_against_manifest(documents: DataFrame) -> DataFrame:
+    """Build a manifest of all documents and check the copy of each text that was received, ``received_text``, by its proof."""
+    work_dir(documents.sparkSession)
+    columns = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaves = documents.select(
+        "doc_id", "source",
+        manifest.row_digest(*columns, F.col("text")).alias("leaf"),
+        manifest.row_digest(*columns, F.col("received_text")).alias("received_leaf"),
+    )
+    listed = manifest.build_manifest(leaves, "source", ["doc_id"])
+    siblings = F.flatten(F.transform("proof", lambda s: F.array(s["left"], s["right"])))
+    folded = listed.withColumn("folded_root", manifest.fold_proof(F.col("received_leaf"), F.col("proof")))
+    return folded.select(
+        "doc_id", "leaf", "subroot", "root",
+        F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of every conversation in ``conversations``, also of those without any turn left."""
+    repairs = repair.summarise_repairs(repair.repair_conversations(turns))
+    known = conversations.select("conv_id").distinct().withColumnRenamed("conv_id", "known_id")
+    joined = known.join(repairs, F.col("known_id").eqNullSafe(F.col("conv_id")), "left")
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
+    return joined.select(
+        F.col("known_id").alias("conv_id"), *counts,
+        F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"),
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics of every document, and whether it is worth keeping, learned from the labelled ones that aren't held out."""
+    documents = _table(spark, data_dir, "documents")
+    return quality.judge_quality(documents, quality.learn_quality(documents, _table(spark, data_dir, "labels")))
