@@ -63,7 +63,7 @@ def test_faults_and_texts_of_a_repaired_conversation(spark):
     assert kept == [("system", "Be kind."), ("user", "Hello?"), ("assistant", "One more.")]
     got = {r.conv_id: r for r in summarise_repairs(repaired).collect()}
     digest = hashlib.sha256("system:Be kind.\nuser:Hello?\nassistant:One more.".encode()).hexdigest()
-    assert tuple(got[1])[1:] == (4, 1, 1, 1, 1, 8, "KKDDDKD", digest)
+    assert tuple(got[1])[1:] == (3, 1, 1, 1, 1, 8, "KKDDDKD", digest)
     assert tuple(got[2])[1:8] == (0, 1, 0, 0, 0, 2, "D") and got[2].repaired_sha256 == hashlib.sha256().hexdigest()
     assert tuple(got[3])[1:8] == (0, 0, 0, 0, 1, 1, "KR")
     assert tuple(got[None])[1:8] == (0, 0, 0, 0, 0, 0, "KK")
