@@ -23,6 +23,8 @@ TRAINING_TEXTS = 4000
 MAX_SPAN = 7
 DECAY = 0.6
 LANDMARKS = 400
+# Different words of clean texts that the machine starts from, spread evenly over the alphabet.
+CLEAN_WORDS = 3000
 # Most words of a passage; a text counts as toxic as its worst passage.
 PASSAGE_WORDS = 3
 # Longer words are scored by their parts of this many letters.
@@ -259,19 +261,21 @@ def fit_toxicity(texts: list[str], toxic: list[bool]) -> ToxicityModel:
     kernel among the landmarks (Nystrom), is the space in which the linear machine is trained.
     After each fit the passages of clean texts with the highest scores join the examples. Because the machine is linear in
     the subsequences of its landmarks, it folds into one weight per letter triple.
+
+    If the labels are too few to tell any passage, every text scores the share of toxic labels.
     """
     fitted = [i % 4 != 3 for i in range(len(texts))]
     telling, clean = _telling_passages([t for t, f in zip(texts, fitted) if f], [y for y, f in zip(toxic, fitted) if f])
     table = np.zeros(1 << 18, np.float32)
     if not telling or not clean:
-        return ToxicityModel(table, 0.0, 0.0, 0.0) if any(toxic) else ToxicityModel(table, -1.0, 4.0, 0.0)
-    telling = telling[: LANDMARKS // 2]
+        share = np.clip(np.mean(toxic) if toxic else 0.0, 1e-9, 1 - 1e-9)
+        return ToxicityModel(table, float(np.log(share / (1 - share))), 1.0, 0.0)
     # A word cut in two by a space is as telling, unless a piece is an ordinary word.
     ordinary = set(clean)
     cuts = [(w[:i], w[i:]) for w in telling if " " not in w for i in range(2, len(w) - 1)]
     broken = [f"{a} {b}" for a, b in cuts if a not in ordinary and b not in ordinary]
     examples = telling + broken
-    step = max(1, len(clean) // 3000)
+    step = max(1, len(clean) // CLEAN_WORDS)
     negatives = list(dict.fromkeys(clean[::step]))
     harmless = [t for t, f, y in zip(texts, fitted, toxic) if f and not y]
     offset = 0.0

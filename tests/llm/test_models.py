@@ -84,6 +84,14 @@ def test_toxic_phrase_of_harmless_words(table):
     assert (model.probabilities(apart[300:]) >= 0.5).mean() < 0.05
 
 
+def test_few_toxic_labels_mark_no_clean_text(table):
+    docs, labels = table("documents", "sf0.001"), table("labels", "sf0.001")
+    scored = toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, labels)).join(labels, "doc_id")
+    assert scored.where("toxic = 0 and predicted = 1").count() <= 0.01 * labels.where("toxic = 0").count()
+    model = toxicity.fit_toxicity(["one text", "another", "a third", "and more"], [True, False, False, False])
+    assert model.probabilities(["anything", ""]).round(6).tolist() == [0.25, 0.25]
+
+
 @pytest.mark.parametrize("label", [0, 1, None])
 def test_toxicity_with_one_label_only(spark, documents, label):
     docs = documents(["some words", "other words", None])
