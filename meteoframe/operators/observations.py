@@ -37,60 +37,68 @@ def name_measurement(obs: DataFrame, mtype: str = HIGH, name: str | None = None)
     return filter_measurement(obs, mtype).select("sid", "date", F.col("value").alias(name or mtype.lower()))
 
 
-def _precedes(c: Column, cutoff) -> Column:
-    """``c`` sorts before ``cutoff`` in ascending order with NULLs first."""
-    if cutoff is None:
+def _precedes(cols: Sequence[str], cutoff: Sequence) -> Column:
+    """The row sorts before ``cutoff`` in ascending order of ``cols`` with NULLs first."""
+    if not cols:
         return F.lit(False)
-    return c.isNull() | (c < F.lit(cutoff))
-
-
-def first_rows(df: DataFrame, n: int, order_by: Sequence[str]) -> DataFrame:
-    """The first ``n`` rows of ``df`` in ascending ``order_by`` order (NULLs first).
-
-    Rows that tie on every ordering column are taken as interchangeable.  Instead
-    of a top-n (where every task sends its own n rows to a single task), the
-    cutoff is found one ordering column at a time: count the rows per value of
-    the first column, find the value where the n-th row falls, then count per
-    value of the next column within that value only, and so on.  Each count
-    table has one row per distinct value of one column within the previous
-    cutoff (for example one row per station), and is ordered in one small
-    task.  Rows before the cutoff are then kept by a filter, and the rows at the
-    cutoff fill the remainder.
+    first, value = F.col(cols[0]), F.lit(cutoff[0])
+    before = F.lit(False) if cutoff[0] is None else first.isNull() | (first < value)
+    return before | (first.eqNullSafe(value) & _precedes(cols[1:], cutoff[1:]))
+
+
+def _cutoffs(rows: DataFrame, group: str | None, cols: Sequence[str], wanted: Column) -> list:
+    """Per group the value of ``cols`` where row number ``wanted`` falls, with the rows before it (``_before``)."""
+    keys = [group] if group else []
+    counts = rows.groupBy(*keys, *cols).agg(F.count(F.lit(1)).alias("_rows"))
+    order = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in cols])
+    ranked = counts.withColumn("_upto", F.sum("_rows").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    before = F.col("_upto") - F.col("_rows")
+    return ranked.withColumn("_before", before).filter((before < wanted) & (F.col("_upto") >= wanted)).collect()
+
+
+def first_rows(df: DataFrame, n: int, order_by: Sequence[str], group: str | None = None) -> DataFrame:
+    """The first ``n`` rows of ``df`` in ascending ``order_by`` order (NULLs first), or of each ``group``.
+
+    Rows that tie on every ordering column are taken as interchangeable.  ``group`` must
+    have few values.  Instead of a top-n (where every task sends its own n rows to a single
+    task), two count tables find where the n-th row falls: one row per value of the first
+    ordering column (for example per station), then one per value of the others within that
+    station only.  Rows before the cutoff are then kept by a filter, and the rows at the
+    cutoff fill the remainder.  So ``df`` is read three times, however many groups it has.
     """
-    cols = list(order_by)
-    remaining = n
-    prefix = F.lit(True)
-    before: list[Column] = []
-    cutoff: list = []
-    for c in cols:
-        counts = df.filter(prefix).groupBy(c).agg(F.count(F.lit(1)).alias("_rows"))
-        order = Window.orderBy(F.col(c).asc_nulls_first())
-        ranked = counts.select(
-            c, "_rows", (F.sum("_rows").over(order.rowsBetween(Window.unboundedPreceding, -1))).alias("_before")
-        ).withColumn("_before", F.coalesce("_before", F.lit(0)))
-        hit = ranked.filter(F.col("_before") + F.col("_rows") >= F.lit(remaining)).orderBy(
-            F.col(c).asc_nulls_first()
-        ).first()
-        if hit is None:  # fewer rows than n under this prefix: every one is kept
-            before.append(prefix)
-            remaining = 0
-            break
-        before.append(prefix & _precedes(F.col(c), hit[c]))
-        remaining -= int(hit["_before"])
-        cutoff.append(hit[c])
-        prefix = prefix & F.col(c).eqNullSafe(F.lit(hit[c]))
-    keep = before[0]
-    for cond in before[1:]:
-        keep = keep | cond
-    kept = df.filter(keep)
-    if remaining <= 0:
-        return kept
-    if set(df.columns) == set(cols):
-        # Rows equal on every column are identical: repeat the cutoff row.
-        row = F.struct(*[F.lit(v).cast(df.schema[c].dataType).alias(c) for c, v in zip(cols, cutoff)])
-        copies = df.sparkSession.range(1).select(F.explode(F.array_repeat(row, remaining)).alias("_r"))
-        return kept.unionByName(copies.select(*[F.col("_r")[c].alias(c) for c in df.columns]))
-    return kept.unionByName(df.filter(prefix).limit(remaining))
+    if n <= 0:
+        return df.filter(F.lit(False))
+    lead, *rest = order_by
+    in_group = (lambda g: F.col(group).eqNullSafe(F.lit(g))) if group else (lambda g: F.lit(True))
+    name = (lambda row: row[group]) if group else (lambda row: None)
+    hits = {name(r): r for r in _cutoffs(df, group, [lead], F.lit(n))}
+    if not hits:  # every group has fewer rows than n
+        return df
+    at_lead, wanted = F.lit(False), F.lit(None).cast("bigint")
+    for g, hit in hits.items():
+        at_lead = at_lead | (in_group(g) & F.col(lead).eqNullSafe(F.lit(hit[lead])))
+        wanted = F.when(in_group(g), F.lit(n - hit["_before"])).otherwise(wanted)
+    inner = {name(r): r for r in _cutoffs(df.filter(at_lead), group, rest, wanted)} if rest else hits
+    keep, known, missing = F.lit(False), F.lit(False), []
+    for g, hit in hits.items():
+        cutoff = [hit[lead], *[inner[g][c] for c in rest]]
+        keep, known = keep | (in_group(g) & _precedes(order_by, cutoff)), known | in_group(g)
+        left = n - hit["_before"] - (inner[g]["_before"] if rest else 0)
+        missing.append((g, cutoff, left))
+    kept = df.filter(keep | ~known)
+    for g, cutoff, left in missing:
+        if set(df.columns) == {*order_by, *([group] if group else [])}:
+            # Rows equal on every column are identical: repeat the cutoff row.
+            values = dict(zip(order_by, cutoff)) | ({group: g} if group else {})
+            row = F.struct(*[F.lit(values[c]).cast(df.schema[c].dataType).alias(c) for c in df.columns])
+            copies = df.sparkSession.range(left).select(row.alias("_r")).select("_r.*")
+        else:
+            same = in_group(g)
+            for c, value in zip(order_by, cutoff):
+                same = same & F.col(c).eqNullSafe(F.lit(value))
+            copies = df.filter(same).limit(left)
+        kept = kept.unionByName(copies)
+    return kept
 
 
 def cap_measurements(named: DataFrame, n: int = 100_000, order_by: Sequence[str] | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ the catalogue.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meteoframe.operators import charts
 from meteoframe.operators import observations as ops
@@ -138,12 +139,10 @@ def station_temperature_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_temperature_map_capped(spark: SparkSession, data_dir: str, n: int = CAP) -> DataFrame:
-    """The station map with each side capped at its first ``n`` rows before pairing."""
-    obs = observations(spark, data_dir)
-    highs = ops.cap_measurements(ops.name_measurement(obs, ops.HIGH, "tmax"), n)
-    lows = ops.cap_measurements(ops.name_measurement(obs, ops.LOW, "tmin"), n)
-    totals = ops.measurement_day_totals(obs, highs=highs, lows=lows)
-    return ops.station_temperature_map(totals, read_station_lines(spark, data_dir))
+    """The station map with the highs and the lows each capped at their first ``n`` rows before pairing."""
+    sides = observations(spark, data_dir).filter(F.col("mtype").isin(ops.HIGH, ops.LOW))
+    capped = ops.first_rows(sides, n, ("sid", "date", "value"), group="mtype")
+    return ops.station_temperature_map(ops.measurement_day_totals(capped), read_station_lines(spark, data_dir))
 
 
 def station_temperature_bands_map(spark: SparkSession, data_dir: str, max_bins: int = 5) -> DataFrame:

@@ -47,3 +47,9 @@ def test_flagship_shuffles_only_station_days_and_stations(spark):
     final = plan_text(df)
     assert final.count("Exchange hashpartitioning(sid#") + final.count("Exchange hashpartitioning(sid,") <= 2
     assert "SortMergeJoin" not in final
+
+
+def test_capped_map_reads_the_observations_once_more_after_two_counts(spark):
+    """Two count jobs find the cutoffs of both sides; the map itself then scans observations and catalogue once."""
+    text = plan_text(observation_jobs.station_temperature_map_capped(spark, data_dir("sf0.001"), n=500))
+    assert text.count("FileScan parquet") == 2
