@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from meteoframe.functions.parsing import parse_decimal, parse_yyyymmdd
 
 RESENT_ENDING = "_resent.txt"
+# Stands for a missing value in either direction.
+MISSING_VALUES = (9999.0, -9999.0)
+# The world's records in tenths of a degree Celsius.
+RECORD_HIGH, RECORD_LOW = 567, -892
 
 
 def latest_observation_values(records: DataFrame) -> DataFrame:
@@ -83,3 +87,31 @@ def station_inventory(obs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("days"),
         F.coalesce(F.max("gap"), F.lit(0)).cast("bigint").alias("longest_gap"),
     )
+
+
+def daily_values(latest: DataFrame, mtype: str, name: str) -> DataFrame:
+    """``sid, date, <name>`` of one element from the latest observation values, without those that mean missing."""
+    wanted = (F.col("mtype") == mtype) & ~F.col("value").isin(*MISSING_VALUES)
+    return latest.filter(wanted).select("sid", "date", F.col("value").alias(name))
+
+
+def suspect_temperatures(latest: DataFrame, spike: float = 150.0) -> DataFrame:
+    """Daily highs and lows that can hardly be right, with the checks they fail.
+
+    ``latest`` has one row per station, date and element. A value is ``impossible`` beyond the world's records,
+    ``crossed`` when the day's high is below its low, and a ``spike`` when it lies more than ``spike`` tenths of a degree above or
+    below both its neighbours in time. Impossible values are set apart first, so they don't spoil the other checks.
+
+    All windows share a station's rows, so these are shuffled once.
+    """
+    value = F.col("value")
+    rows = latest.filter(F.col("mtype").isin("TMAX", "TMIN")).select("sid", "date", "mtype", "value").repartition("sid")
+    rows = rows.withColumn("impossible", (value > RECORD_HIGH) | (value < RECORD_LOW))
+    series = Window.partitionBy("sid", "mtype", "impossible").orderBy("date")
+    day = Window.partitionBy("sid", "date", "impossible")
+    high, low = (F.max(F.when(F.col("mtype") == m, value)).over(day) for m in ("TMAX", "TMIN"))
+    before, after = value - F.lag("value").over(series), value - F.lead("value").over(series)
+    jumps = ((before > spike) & (after > spike)) | ((before < -spike) & (after < -spike))
+    possible = ~F.col("impossible")
+    checked = rows.withColumns({"crossed": possible & F.coalesce(high < low, F.lit(False)), "spike": possible & F.coalesce(jumps, F.lit(False))})
+    return checked.filter("impossible OR crossed OR spike").select("sid", "date", "mtype", "value", "impossible", "crossed", "spike")

@@ -59,3 +59,8 @@ def station_temperature_map_from_files(spark: SparkSession, data_dir: str) -> Da
     loaded = observation_files.load_observation_files(read_table(spark, data_dir, OBSERVATION_FILES_TABLE))
     totals = ops.measurement_day_totals(loaded.filter("current"))
     return ops.station_temperature_map(totals, read_station_lines(spark, data_dir))
+
+
+def suspect_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily highs and lows that can hardly be right, with the checks they fail."""
+    return audits.suspect_temperatures(latest_observation_values(spark, data_dir))
