@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteoframe.functions.parsing import parse_decimal, parse_yyyymmdd
+from meteoframe.operators.asof import latest_before
 
 RESENT_ENDING = "_resent.txt"
 # Stands for a missing value in either direction.
@@ -115,3 +116,17 @@ def suspect_temperatures(latest: DataFrame, spike: float = 150.0) -> DataFrame:
     possible = ~F.col("impossible")
     checked = rows.withColumns({"crossed": possible & F.coalesce(high < low, F.lit(False)), "spike": possible & F.coalesce(jumps, F.lit(False))})
     return checked.filter("impossible OR crossed OR spike").select("sid", "date", "mtype", "value", "impossible", "crossed", "spike")
+
+
+def highs_known_at_observation(records: DataFrame) -> DataFrame:
+    """For every temperature at observation time, the station's high that had been delivered last before it came in.
+
+    ``sid, date, tobs, ingest_ts`` of each readable ``TOBS`` report, with ``known_date`` and ``known_tmax`` of that high, NULL if there
+    was none yet. Of highs delivered at the same moment the latest date counts, then the largest value.
+    """
+    typed = records.select(
+        "sid", parse_yyyymmdd("obs_date").alias("date"), F.col("element").alias("mtype"), parse_decimal("value").alias("value"), "ingest_ts"
+    ).filter(F.col("date").isNotNull() & F.col("value").isNotNull() & ~F.col("value").isin(*MISSING_VALUES))
+    reports = typed.filter("mtype = 'TOBS'").select("sid", "date", F.col("value").alias("tobs"), "ingest_ts")
+    highs = typed.filter("mtype = 'TMAX'").select("sid", "ingest_ts", F.col("date").alias("known_date"), F.col("value").alias("known_tmax"))
+    return latest_before(reports, highs, "sid", "ingest_ts", ["known_date", "known_tmax"])

@@ -64,3 +64,8 @@ def station_temperature_map_from_files(spark: SparkSession, data_dir: str) -> Da
 def suspect_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily highs and lows that can hardly be right, with the checks they fail."""
     return audits.suspect_temperatures(latest_observation_values(spark, data_dir))
+
+
+def highs_known_at_observation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each temperature at observation time beside the station's high that was known when it came in."""
+    return audits.highs_known_at_observation(read_table(spark, data_dir, OBSERVATIONS_TABLE))

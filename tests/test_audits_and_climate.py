@@ -3,6 +3,7 @@
 import datetime
 
 from meteoframe.operators import audits, climate
+from meteoframe.operators.asof import latest_before
 from meteoframe.plans import climate_jobs, daily_jobs, observation_jobs
 from meteoframe.sources import observation_files
 from tests.support import data_dir
@@ -83,3 +84,20 @@ def test_rows_set_aside_are_written_next_to_the_loaded_ones(spark):
         written = set_aside.inputFiles()[0].rsplit(f"/{aside}/", 1)[0]
         assert spark.read.parquet(f"{written}/{loaded}").count() > 0
         assert spark.read.parquet(f"{written}/{aside}").count() == set_aside.count()
+
+
+def test_latest_earlier_rows_across_periods(spark):
+    def table(rows, columns):
+        frame = spark.createDataFrame(rows, columns.replace("at timestamp", "at string"))
+        return frame.withColumn("at", frame["at"].cast("timestamp"))
+
+    rows = table(
+        [("A", "2020-01-01 05:00:00", 1), ("A", "2020-01-01 05:00:00", 1), ("A", "2020-01-03 00:00:00", 2), ("A", "2020-01-03 07:00:00", 3), ("B", "2020-01-09 00:00:00", 4), (None, "2020-01-09 00:00:00", 5), ("A", None, 6)],
+        "key string, at timestamp, id int",
+    )
+    others = table(
+        [("A", "2020-01-01 05:00:00", 10), ("A", "2020-01-01 04:00:00", 20), ("A", "2020-01-03 07:00:00", 30), ("A", "2020-01-03 06:59:59", 40), ("A", "2020-01-03 06:59:59", 41), ("C", "2020-01-01 00:00:00", 50)],
+        "key string, at timestamp, value int",
+    )
+    got = sorted((r.id, r.value) for r in latest_before(rows, others, "key", "at", ["value"]).collect())
+    assert got == [(1, 20), (1, 20), (2, 10), (3, 41), (4, None), (5, None), (6, None)]

@@ -7,11 +7,11 @@ from meteoframe.plans.result_sql import available, result_sql
 from tests.support import TABLES, assert_same_rows, data_dir, duck_rows
 
 # SQL files that only serve as building blocks of other statements.
-HELPERS = {"station_line_status", "daily_line_fields", "field_match_days", "capped_sides", "map_extent", "located_latest", "site_days"}
+HELPERS = {"station_line_status", "daily_line_fields", "field_match_days", "capped_sides", "map_extent", "located_latest", "site_days", "timed_temperatures"}
 # Jobs whose row order is part of the result.
 ORDERED = {"monthly_means_sorted"}
 # Jobs checked elsewhere because they are not plain batch jobs.
-ELSEWHERE = {"incremental_station_means"}
+ELSEWHERE = {"incremental_station_means", "rain_spells"}
 
 JOBS = sorted(set(available()) - HELPERS - ELSEWHERE)
 

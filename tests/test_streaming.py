@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from meteoframe.operators import observations as ops
 from meteoframe.plans import daily_jobs, observation_jobs
 from meteoframe.sources.observations import observations_from_records
-from meteoframe.streaming import daily_stream, incremental, observation_stream
+from meteoframe.plans.result_sql import result_sql
+from meteoframe.streaming import daily_stream, incremental, observation_stream, rain_stream
 from meteoframe.streaming.store import DayTotalsStore
-from tests.support import assert_same_rows, data_dir
+from tests.support import assert_same_rows, data_dir, duck_rows
 
 SMALL = "sf0.001"
 
@@ -162,3 +163,25 @@ def test_running_stream_keeps_the_map_current(spark, scratch):
     catalogue = observation_jobs.read_station_lines(spark, data_dir(SMALL))
     got = observation_stream.station_map(spark, store, catalogue)
     assert_same_rows(got.collect(), observation_jobs.station_temperature_map(spark, data_dir(SMALL)).collect())
+
+
+def test_rain_spells_are_joined_by_late_rows(spark, scratch):
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    stage_deliveries(spark, landing, first_half=False)
+    rain_stream.start_rain_stream(spark, landing, out, ckpt, max_files_per_trigger=2).awaitTermination()
+    early = {(r.sid, r.start_date) for r in rain_stream.current_rain_spells(spark, out).collect()}
+    stage_deliveries(spark, landing, first_half=True)
+    rain_stream.start_rain_stream(spark, landing, out, ckpt, max_files_per_trigger=2).awaitTermination()
+    final = rain_stream.current_rain_spells(spark, out)
+    names, expected = duck_rows(data_dir(SMALL), result_sql("rain_spells"))
+    assert final.columns == names
+    assert_same_rows(final.collect(), expected)
+    assert early - {(r.sid, r.start_date) for r in final.collect()}
+
+
+def test_rain_spells_by_hand(spark):
+    # Made up for the test: a gap on the 4th, a repeated date, and two stations.
+    rows = [("A", 1, 10.0), ("A", 3, 30.0), ("A", 2, 20.0), ("A", 2, 50.0), ("A", 5, 11.0), ("B", 2, 12.0)]
+    reports = spark.createDataFrame([(s, f"2019-01-0{d}", v) for s, d, v in rows], "sid string, date string, value double")
+    got = sorted((r.sid, str(r.start_date), str(r.end_date), r.days, r.wettest) for r in rain_stream.rain_spells(reports.withColumn("date", F.to_date("date"))).collect())
+    assert got == [("A", "2019-01-01", "2019-01-03", 3, 50.0), ("A", "2019-01-05", "2019-01-05", 1, 11.0), ("B", "2019-01-02", "2019-01-02", 1, 12.0)]
