@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -14,7 +15,9 @@ from pyspark.sql import DataFrame
 from meteoframe.llm.batches import map_texts
 from meteoframe.llm.vocabulary import SPLIT_PATTERN, default_tokenizer, load_vocabulary
 
-# Characters that are encoded at once where a text has no place to split it.
+# Characters that are encoded at once; longer texts are cut into such parts, whose encodings are then joined.
+PART_CHARS = 2048
+# The same inside a run without any place to split it, where encoding takes longer.
 LEAF_CHARS = 256
 # Tokens on each side of a join that are encoded again at first.
 JOIN_TOKENS = 4
@@ -23,10 +26,10 @@ JOIN_TOKENS = 4
 class Codec:
     """Encodes and decodes with the tokens of one tokenizer file."""
 
-    def __init__(self, path: str, leaf_chars: int = LEAF_CHARS, threads: int = 2):
+    def __init__(self, path: str, leaf_chars: int = LEAF_CHARS, threads: int = 2, part_chars: int = PART_CHARS):
         vocabulary = load_vocabulary(path)
         self.tokens = vocabulary.tokens
-        self.leaf_chars, self.threads = leaf_chars, threads
+        self.leaf_chars, self.threads, self.part_chars = leaf_chars, threads, part_chars
         # The encoder numbers tokens by their merge order; this gives the file's ids back.
         after = len(vocabulary.ranks)
         special = {s: after + i for i, s in enumerate(vocabulary.special)}
@@ -42,38 +45,73 @@ class Codec:
         self.special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
         self.pieces = regex.compile(SPLIT_PATTERN)
         self.blank = re.compile(r"\s{%d}" % leaf_chars)
+        # Tokens that may stand on either side of a place where every text is split: a letter or digit, then a blank before another.
+        plain = re.compile(rb"[0-9A-Za-z]")
+        self.ends_plain = [bool(plain.match(t[-1:])) for t in self.by_rank]
+        self.starts_word = [t[:1] == b" " and bool(plain.match(t[1:2])) for t in self.by_rank]
 
     def encode(self, text: str) -> np.ndarray:
         """The ids that the tokenizer file defines for a text, special strings included."""
-        if max(map(len, text.split()), default=0) < self.leaf_chars and not self.blank.search(text):
-            ranks = self.encoder.encode_to_numpy(text, allowed_special="all")
+        if max(map(len, text.split()), default=0) >= self.leaf_chars or self.blank.search(text):
+            ranks = np.array(self._encode_parts(text, self._encode_unsplit), np.int64)
+        elif len(text) > self.part_chars:
+            ranks = np.array(self._encode_parts(text, self.encode_long), np.int64)
         else:
-            ranks = np.array(self._encode_unsplit(text), np.int64)
+            ranks = self.encoder.encode_to_numpy(text, allowed_special="all")
         return self.file_ids[ranks]
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.tokens.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
+    def _encode_parts(self, text: str, encode: Callable[[str], list[int]]) -> list[int]:
+        """Encode what stands between special strings with ``encode``."""
+        ranks: list[int] = []
+        for i, part in enumerate(self.special.split(text) if self.special else [text]):
+            ranks += self.encoder.encode(part, allowed_special="all") if i % 2 else encode(part)
+        return ranks
+
     def _encode_unsplit(self, text: str) -> list[int]:
         """Encode a text that has long runs without a place to split."""
         ranks: list[int] = []
-        for i, part in enumerate(self.special.split(text) if self.special else [text]):
-            if i % 2:
-                ranks += self.encoder.encode(part, allowed_special="all")
-                continue
-            for piece in self.pieces.findall(part):
-                ranks += self.encoder.encode_ordinary(piece) if len(piece) <= self.leaf_chars else self.encode_run(piece)
+        for piece in self.pieces.findall(text):
+            ranks += self.encoder.encode_ordinary(piece) if len(piece) <= self.leaf_chars else self.encode_run(piece)
         return ranks
 
+    def encode_long(self, text: str) -> list[int]:
+        """Encode the parts of a long text side by side, then join neighbours until one is left."""
+        return self._tree(text, self.part_chars, self._join_texts)
+
     def encode_run(self, run: str) -> list[int]:
-        """Encode the parts of an unsplit run side by side, then join neighbours until one is left."""
-        size = self.leaf_chars
-        leaves = [run[i : i + size] for i in range(0, len(run), size)]
-        level = self.encoder.encode_ordinary_batch(leaves, num_threads=self.threads)
+        """The same for a run without a place to split."""
+        return self._tree(run, self.leaf_chars, self._join)
+
+    def _tree(self, text: str, size: int, join: Callable[[list[int], list[int]], list[int]]) -> list[int]:
+        leaves = [text[i : i + size] for i in range(0, len(text), size)]
+        if len(leaves) > 8:
+            level = self.encoder.encode_ordinary_batch(leaves, num_threads=self.threads)
+        else:
+            level = [self.encoder.encode_ordinary(leaf) for leaf in leaves]
         while len(level) > 1:
-            joined = [self._join(a, b) for a, b in zip(level[::2], level[1::2])]
+            joined = [join(a, b) for a, b in zip(level[::2], level[1::2])]
             level = joined + level[len(joined) * 2 :]
-        return level[0]
+        return level[0] if level else []
+
+    def _join_texts(self, left: list[int], right: list[int]) -> list[int]:
+        """Join two encodings by encoding a window around the join again, words cut in two included.
+
+        The window grows on either side until it ends where a word starts after a blank. There both sides and the whole
+        text are split alike, whatever stands around, so the tokens outside the window stay as they are. A side
+        without such a place is encoded again as a whole.
+        """
+        start = len(left) - 1
+        while start > 0 and not (self.starts_word[left[start]] and self.ends_plain[left[start - 1]]):
+            start -= 1
+        end = 1
+        while end < len(right) and not (self.starts_word[right[end]] and self.ends_plain[right[end - 1]]):
+            end += 1
+        start = max(start, 0)
+        window = b"".join(self.by_rank[t] for t in left[start:] + right[:end]).decode()
+        return left[:start] + self.encoder.encode_ordinary(window) + right[end:]
 
     def _join(self, left: list[int], right: list[int]) -> list[int]:
         """Join two encodings by encoding a window around the join again.
@@ -109,7 +147,7 @@ def encode_and_decode(documents: DataFrame, tokenizer: str | None = None) -> Dat
     """Encode every whole text and decode the ids again.
 
     Returns ``doc_id``, ``token_ids`` (array of int) and ``decoded``. A null text counts as empty: no
-    ids and an empty string. ``tokenizer`` is the path of a byte-level tokenizer file that the
+    ids and an empty string, and repeated rows are encoded one by one. ``tokenizer`` is the path of a byte-level tokenizer file that the
     executors can read, by default the one in the folder TOKENIZER_DIR.
     """
     kind = documents.schema["doc_id"].dataType.simpleString()

@@ -18,8 +18,10 @@ from meteoframe.llm.html_blocks import Block, page_blocks
 # Pages whose texts the labeller is trained on.
 TRAINING_PAGES = 300
 PATH_SIZE, WORD_SIZE, HIDDEN_SIZE = 192, 32, 16
-# First words of a block that its word vector holds; its text is always kept whole.
-WORDS_READ = 8
+# Characters of a text block that practice pages use at most; pages to be labelled are always read whole.
+PRACTICE_CHARS = 1500
+# Blocks, padding included, that are labelled side by side; a page with more of them runs alone.
+SIDE_BY_SIDE = 20_000
 INPUT_SIZE = PATH_SIZE + WORD_SIZE + 4
 
 # Containers as web pages use them: what holds an article, and what stands around or inside one.
@@ -40,7 +42,7 @@ def _vectors(blocks: list[Block]) -> np.ndarray:
             path = paths[block.path] = np.zeros(PATH_SIZE, np.float32)
             path[[crc32(n.encode("utf-8", "replace")) % PATH_SIZE for n in [*block.path, *pairs]]] = 1
         out[row, :PATH_SIZE] = path
-        words = block.text.split(" ", WORDS_READ)[:WORDS_READ]
+        words = block.text.split(" ")
         places += [PATH_SIZE + crc32(w.encode("utf-8", "replace")) % WORD_SIZE for w in words]
         rows += [row] * len(words)
         shares += [1 / len(words)] * len(words)
@@ -59,24 +61,26 @@ class BlockLabeller:
     weights: dict[str, np.ndarray]
 
     def label(self, pages: list[np.ndarray]) -> list[np.ndarray]:
-        """The chance of each block; pages of similar length run together."""
+        """The chance of each block; pages of similar length run together, as long as they are short."""
         out: list[np.ndarray] = [np.zeros(0)] * len(pages)
-        order = sorted((i for i, p in enumerate(pages) if len(p)), key=lambda i: len(pages[i]))
-        for start in range(0, len(order), 64):
-            chosen = order[start : start + 64]
-            chances, _ = self._forward([pages[i] for i in chosen])
+        order = sorted((i for i, p in enumerate(pages) if len(p)), key=lambda i: -len(pages[i]))
+        start = 0
+        while start < len(order):
+            chosen = order[start : start + min(64, max(1, SIDE_BY_SIDE // len(pages[order[start]])))]
+            start += len(chosen)
+            chances, _ = self._forward([pages[i] for i in chosen], learning=False)
             for column, i in enumerate(chosen):
                 out[i] = chances[: len(pages[i]), column]
         return out
 
-    def _forward(self, pages: list[np.ndarray]) -> tuple[np.ndarray, tuple]:
+    def _forward(self, pages: list[np.ndarray], learning: bool = True) -> tuple[np.ndarray, tuple]:
         sizes = np.array([len(p) for p in pages])
         inputs = np.zeros((sizes.max(), len(pages), INPUT_SIZE), np.float32)
         for column, page in enumerate(pages):
             inputs[: len(page), column] = page
         back = _reversed_places(sizes)
-        ahead, ahead_steps = _run_lstm(inputs, self.weights["ahead"], self.weights["ahead_state"])
-        behind, behind_steps = _run_lstm(_pick(inputs, back), self.weights["behind"], self.weights["behind_state"])
+        ahead, ahead_steps = _run_lstm(inputs, self.weights["ahead"], self.weights["ahead_state"], learning)
+        behind, behind_steps = _run_lstm(_pick(inputs, back), self.weights["behind"], self.weights["behind_state"], learning)
         states = np.concatenate((ahead, _pick(behind, back)), axis=2)
         chances = _sigmoid(states @ self.weights["out"][:-1] + self.weights["out"][-1])
         return chances, (sizes, inputs, back, states, ahead_steps, behind_steps)
@@ -109,8 +113,8 @@ def _pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
     return values[places, np.arange(places.shape[1])]
 
 
-def _run_lstm(inputs: np.ndarray, weights: np.ndarray, state_weights: np.ndarray) -> tuple[np.ndarray, list]:
-    """All outputs, and what each step needs for its gradient."""
+def _run_lstm(inputs: np.ndarray, weights: np.ndarray, state_weights: np.ndarray, learning: bool) -> tuple[np.ndarray, list]:
+    """All outputs, and when learning what each step needs for its gradient."""
     size = HIDDEN_SIZE
     fed = inputs @ weights[:-1] + weights[-1]
     output = cell = np.zeros((inputs.shape[1], size), np.float32)
@@ -123,7 +127,8 @@ def _run_lstm(inputs: np.ndarray, weights: np.ndarray, state_weights: np.ndarray
         cell = keep * cell + put * new
         shown = np.tanh(cell)
         output = outputs[step] = show * shown
-        steps.append((put, keep, show, new, before, shown, last))
+        if learning:
+            steps.append((put, keep, show, new, before, shown, last))
     return outputs, steps
 
 
@@ -178,6 +183,8 @@ def practice_page(texts: list[str], draw: random.Random) -> tuple[list[Block], n
     if draw.random() < 0.25:
         body.append(side(INSIDE))
     middle = element(draw.choice(MAIN), "".join(body))
+    if draw.random() < 0.12:  # older pages stand in a table, with the menu in the first column
+        middle = f"<table><tr><td>{side(AROUND)}</td><td>{''.join(body)}</td></tr></table>"
     for _ in range(draw.choice((0, 0, 1, 2))):
         middle = f"<div>{middle}</div>"
     before = "".join(side(AROUND) for _ in range(draw.randint(0, 4)))
@@ -188,7 +195,7 @@ def practice_page(texts: list[str], draw: random.Random) -> tuple[list[Block], n
 
 def fit_labeller(pages: list[str], rounds: int = 500, batch: int = 18, seed: int = 7) -> BlockLabeller:
     """Train on pages built from the given pages' text blocks, with Adam; the same pages give the same weights."""
-    texts = sorted({b.text[:1500] for html in pages for b in page_blocks(html)}) or ["text"]
+    texts = sorted({b.text[:PRACTICE_CHARS] for html in pages for b in page_blocks(html)}) or ["text"]
     draw, noise = random.Random(seed), np.random.default_rng(seed)
     size = HIDDEN_SIZE
     shapes = {"ahead": (INPUT_SIZE + 1, 4 * size), "ahead_state": (size, 4 * size), "behind": (INPUT_SIZE + 1, 4 * size), "behind_state": (size, 4 * size), "out": (2 * size + 1,)}
@@ -224,7 +231,7 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of every page's whole HTML.
 
     Menus, headers, footers, sidebars, notices, adverts, forms and comments are left out. A null or
-    empty page, or one without main text, gives an empty string.
+    empty page, or one without main text, gives an empty string. Repeated rows are read one by one.
     """
     kind = pages.schema["page_id"].dataType.simpleString()
     sent = pages.sparkSession.sparkContext.broadcast(labeller)

@@ -1,8 +1,10 @@
 """Held-out accuracy of the trained models, and their answers to odd rows."""
 
 import re
+import tracemalloc
 from html import unescape
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -135,6 +137,38 @@ def test_main_text_of_odd_pages(spark, labeller):
     assert main_text.extract_main_text(frame.where("false"), labeller).count() == 0
 
 
+def test_articles_in_tables_and_very_long_pages(labeller):
+    story = [f"Paragraph {i} of an article that stands in a table." for i in range(8)]
+    # Made up for the test: an old page whose layout is a table, and one with very many paragraphs.
+    old = "<table><tr><td><ul><li><a href='/'>Home</a></li><li><a href='/b'>News</a></li></ul></td><td>" + "".join(f"<p>{s}</p>" for s in story) + "</td></tr></table>"
+    assert main_text.main_texts(labeller, [old]) == ["\n".join(story)]
+    long = "<article>" + "".join(f"<p>Line {i} here.</p>" for i in range(20_000)) + "</article>"
+    tracemalloc.start()
+    texts = main_text.main_texts(labeller, [old] * 63 + [long])
+    assert tracemalloc.get_traced_memory()[1] < 500e6 and texts[-1].count("\n") == 19_999
+    tracemalloc.stop()
+
+
+def test_labels_equal_a_plain_network(labeller):
+    """Every page labelled alone, block by block, with the textbook formulas."""
+    pages = [page_blocks("<nav>Menu</nav><article>" + "<p>Some words stand here.</p>" * n + "</article><footer>End</footer>") for n in (1, 3, 9)]
+    vectors, w, size = [main_text._vectors(b) for b in pages], labeller.weights, main_text.HIDDEN_SIZE
+    sigmoid = lambda x: 1 / (1 + np.exp(-x))
+
+    def run(page, name):
+        output = cell = np.zeros(size)
+        for block in page:
+            gates = block @ w[name][:-1] + w[name][-1] + output @ w[f"{name}_state"]
+            put, keep, show, new = np.split(gates, 4)
+            cell = sigmoid(keep) * cell + sigmoid(put) * np.tanh(new)
+            output = sigmoid(show) * np.tanh(cell)
+            yield output
+
+    for page, found in zip(vectors, labeller.label(vectors)):
+        both = np.concatenate((list(run(page, "ahead")), list(run(page[::-1], "behind"))[::-1]), axis=1)
+        assert np.allclose(found, sigmoid(both @ w["out"][:-1] + w["out"][-1]), atol=1e-4)
+
+
 def test_blocks_follow_the_markup():
     blocks = page_blocks('<ul class="top-menu"><li>a <b>b</b>c&nbsp;<li><a href=x>link</a></ul>d<br>e<style>p{}</style><P>f &lt;g')
     assert [b.text for b in blocks] == ["a bc", "link", "d e", "f <g"]

@@ -37,6 +37,24 @@ def test_joined_runs_equal_the_whole_encoding(library, leaf_chars):
         assert codec.encode(text).tolist() == ids(library, text)
 
 
+@pytest.mark.parametrize("part_chars", [5, 40, 300])
+def test_joined_parts_equal_the_whole_encoding(library, table, part_chars):
+    codec = Codec(default_tokenizer(), part_chars=part_chars)
+    texts = [r.text or "" for r in table("documents").select("text").collect()]
+    for text in [*random_texts(), *texts[:: 8 if part_chars < 300 else 1]]:
+        assert codec.encode(text).tolist() == ids(library, text)
+
+
+def test_ordinary_long_documents_are_joined_from_parts(library, table, monkeypatch):
+    joins = []
+    codec = Codec(default_tokenizer())
+    join = codec._join_texts
+    monkeypatch.setattr(codec, "_join_texts", lambda a, b: joins.append(1) or join(a, b))
+    for row in table("documents").where("length(text) > 5000").limit(30).collect():
+        before = len(joins)
+        assert codec.encode(row.text).tolist() == ids(library, row.text) and len(joins) > before
+
+
 def test_every_prefix_count_is_exact(library):
     counter = PrefixCounter(default_tokenizer())
     for text in random_texts():
