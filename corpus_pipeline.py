@@ -11,19 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoframe.llm import bpe, decontaminate, language, simhash, toxicity
-from meteoframe.sources.tables import new_folder
+from meteoframe.sources.tables import new_folder, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters or in none of the corpus's languages."""
-    found = language.identify_languages(docs, language.learn_languages(docs))
-    return _without(docs, found.where("rejected"))
+    found = language.identify_languages(_carried(docs), language.learn_languages(docs))
+    return _restored(found.where("NOT rejected"), docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the toxicity model finds toxic."""
     model = toxicity.learn_toxicity(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return _without(docs, toxicity.score_toxicity(docs, model).where("predicted = 1"))
+    return _restored(toxicity.score_toxicity(_carried(docs), model).where("predicted = 0"), docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -35,10 +35,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
     groups = simhash.link_near_duplicates(docs.select(key.alias("doc_id"), "text"))
     kept = groups.where(F.col("doc_id") == F.col("component_id")).groupBy("doc_id").agg(F.count("*").alias("copies"))
-    kept = kept.select(F.col("doc_id.doc_id").alias("kept_id"), F.col("doc_id.text_hash").alias("kept_hash"), "copies")
-    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.xxhash64("text") == F.col("kept_hash"))
-    single = docs.join(kept.where("copies = 1"), same, "left_semi")
-    repeated = docs.join(kept.where("copies > 1"), same, "left_semi")
+    kept = kept.select("doc_id.doc_id", "doc_id.text_hash", "copies").alias("kept")
+    same = F.col("given.doc_id").eqNullSafe(F.col("kept.doc_id")) & (F.xxhash64("given.text") == F.col("kept.text_hash"))
+    single = docs.alias("given").join(kept.where("copies = 1"), same, "left_semi")
+    repeated = docs.alias("given").join(kept.where("copies > 1"), same, "left_semi")
     return single.unionByName(repeated.dropDuplicates(["doc_id", "text"]))
 
 
@@ -73,8 +73,24 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs
 
 
+def _carried(docs: DataFrame) -> DataFrame:
+    """All columns of a row in place of its id, so an operator that looks at one text at a time hands the whole row on.
+
+    Its verdict then needs no join, and no text is shuffled.
+    """
+    row = F.struct(*[F.col(f"`{name}`").alias(f"c{place}") for place, name in enumerate(docs.columns)])
+    return docs.select(row.alias("doc_id"), "text")
+
+
+def _restored(judged: DataFrame, columns: list[str]) -> DataFrame:
+    return judged.select(*[F.col("doc_id")[f"c{place}"].alias(name) for place, name in enumerate(columns)])
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents that have no row with the same id and text in ``rejected``."""
-    marks = rejected.select(F.col("doc_id").alias("rejected_id"), F.col("text_hash").alias("rejected_hash"))
-    same = F.col("doc_id").eqNullSafe(F.col("rejected_id")) & (F.xxhash64("text") == F.col("rejected_hash"))
-    return docs.join(marks, same, "left_anti")
+    """The documents that have no row with the same id and text in ``rejected``.
+
+    The rejected rows are written first. Spark then knows their size, and sends them to all tasks if they are few.
+    """
+    marks = stored(rejected.select("doc_id", "text_hash"), "rejected").alias("mark")
+    same = F.col("given.doc_id").eqNullSafe(F.col("mark.doc_id")) & (F.xxhash64("given.text") == F.col("mark.text_hash"))
+    return docs.alias("given").join(marks, same, "left_anti")

@@ -29,6 +29,18 @@ def test_stages_take_odd_and_empty_tables(spark, documents):
     assert run(spark, folder).count() > 0
 
 
+def test_columns_with_clashing_names_come_through(spark, documents):
+    # Made up for the test: names that the stages use themselves, and one with odd characters.
+    names = ["text_hash", "component_id", "predicted", "rejected", "copies", "kept", "mark", "given", "a b.c"]
+    docs = documents(["green apples fall from old trees", "", None, "seven ships left the harbour today"] * 2)
+    for name in names:
+        docs = docs.withColumn(name, docs.doc_id * 10)
+    for _, stage in STAGES[:-1]:
+        kept = stage(spark, docs, str(DATA_ROOT / "odd"))
+        assert kept.columns == docs.columns
+        assert all(r["a b.c"] == r["text_hash"] == r.doc_id * 10 for r in kept.collect())
+
+
 def test_one_document_of_each_group_of_near_copies_stays(documents):
     # Made up for the test: different texts and copies under missing and repeated ids.
     rows = [
