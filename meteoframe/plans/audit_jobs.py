@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meteoframe.operators import audits
 from meteoframe.operators import observations as ops
+from meteoframe.operators import twins
 from meteoframe.plans.observation_jobs import observations, read_station_lines
 from meteoframe.sources import daily_text, observation_files
 from meteoframe.sources.observations import observations_from_records
@@ -69,3 +70,8 @@ def suspect_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
 def highs_known_at_observation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each temperature at observation time beside the station's high that was known when it came in."""
     return audits.highs_known_at_observation(read_table(spark, data_dir, OBSERVATIONS_TABLE))
+
+
+def stations_under_two_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations that report under two ids, recognised by their daily highs."""
+    return twins.stations_under_two_ids(audits.daily_values(latest_observation_values(spark, data_dir), "TMAX", "tmax"))
