@@ -15,6 +15,9 @@ BUCKET_ROWS = 4096
 BLOCK_ROWS = 1024
 # From this local cosine on, single coordinates tell candidates apart better than lengths.
 COORDINATE_COSINE = 0.3
+# Steps of length per doubling, and the highest step: longer vectors have no exact products.
+LEVELS_PER_DOUBLING = 8
+TOP_LEVEL = 27 * LEVELS_PER_DOUBLING
 _SLACK = 1e-9
 _PACKED = "ids binary, vectors binary, lengths binary, width int, longest double"
 
@@ -36,11 +39,12 @@ def top_products(vectors: DataFrame, query_step: int = 50, k: int = 5) -> DataFr
     ``vectors`` has ``vec_id`` and ``vector`` with whole numbers as doubles; sums of products stay exact below 2 to the 53rd.
     Queries are the rows whose id is divisible by ``query_step``; rows with a query's own id are never its results. Returns
     ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, ties going to the smaller id. Shorter
-    vectors count as padded with zeros.
+    vectors count as padded with zeros. Rows repeated with the same id and vector count once.
 
     Candidates are sorted by length and packed into buckets. Each query is first compared with the bucket of the
-    longest vectors, which gives a score that its results must reach. In every other bucket that score, divided by both
-    lengths, is the least cosine worth looking at: above one the bucket is skipped; a high one
+    longest vectors, which gives a score that its results must reach. That score, divided by the query's length, is the
+    least length that a result can have. Queries are packed by it into blocks, and a block only meets the buckets that
+    hold vectors as long. There the score, divided by both lengths, is the least cosine worth looking at: a high one
     bounds the query's largest coordinates in a candidate; a low one bounds its length. Products are
     computed for what is left.
     """
@@ -48,26 +52,41 @@ def top_products(vectors: DataFrame, query_step: int = 50, k: int = 5) -> DataFr
     buckets = distinct.withColumn("size", _length("vector")).repartitionByRange(F.desc("size"), "vec_id")
     buckets = buckets.sortWithinPartitions(F.desc("size"), "vec_id").mapInArrow(_packer(BUCKET_ROWS), _PACKED)
     buckets = buckets.withColumn("part", F.monotonically_increasing_id()).checkpoint()
-    # One short row per bucket is enough to number them without gaps.
-    numbers = buckets.select("part", (F.row_number().over(Window.orderBy("part")) - 1).alias("bucket"))
-    buckets = buckets.join(numbers, "part")
-    count = numbers.count()
+    # One short row per bucket is enough to number them without gaps, the longest vectors first.
+    place = F.row_number().over(Window.orderBy(F.desc("longest"), "part")) - 1
+    numbers = buckets.select("part", "longest", place.alias("bucket"))
+    buckets = buckets.join(numbers.select("part", "bucket"), "part")
+
     queries = distinct.where(F.col("vec_id") % query_step == 0).repartition(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 20)))
-    queries = queries.mapInArrow(_packer(BLOCK_ROWS), _PACKED)
-    queries = queries.withColumn("block", F.monotonically_increasing_id()).checkpoint()
-
-    first = F.broadcast(buckets.orderBy(F.desc("longest"), "part").limit(1))
-    seeds = _pairs(queries.withColumn("bucket", F.lit(0)), first.withColumn("bucket", F.lit(0)))
-    started = seeds.mapInArrow(_searcher(k, False), "block bigint, floors binary")
-    known = queries.join(started, "block").checkpoint()
-    copies = F.explode(F.sequence(F.lit(0), F.lit(count - 1))) if count else F.lit(0)
-    pairs = _pairs(known.withColumn("bucket", copies), buckets)
-    found = pairs.mapInArrow(_searcher(k, True), "query_id bigint, vec_id bigint, score bigint")
+    queries = queries.mapInArrow(_packer(BLOCK_ROWS), _PACKED).withColumn("bucket", F.lit(0))
+    first = F.broadcast(buckets.orderBy("bucket").limit(1))
+    started = _pairs(queries, first).mapInArrow(_starter(k), "vec_id bigint, vector array<double>, floor double, least double")
+    started = started.checkpoint().repartitionByRange("least", "vec_id").sortWithinPartitions("least", "vec_id")
+    # The least length of a block is that of its first query.
+    blocks = started.mapInArrow(_packer(BLOCK_ROWS), f"{_PACKED}, floors binary, least double").checkpoint()
+    pairs = _pairs(_meetings(blocks, numbers), buckets)
+    found = pairs.mapInArrow(_searcher(k), "query_id bigint, vec_id bigint, score bigint")
     place = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.distinct().withColumn("rank", F.row_number().over(place)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
+def _meetings(blocks: DataFrame, numbers: DataFrame) -> DataFrame:
+    """A row for each block and ``bucket`` with vectors long enough for it.
+
+    Buckets are numbered by falling length, so these are the first ones. How many is looked up by steps of
+    length, of which there are at most ``TOP_LEVEL`` + 1.
+    """
+    counts = dict(numbers.groupBy(_level("longest")).count().collect())
+    reach = [sum(n for level, n in counts.items() if level >= least) for least in range(TOP_LEVEL + 1)]
+    near = F.get(F.array(*map(F.lit, reach)), _level("least"))
+    return blocks.withColumn("near", near).where("near > 0").withColumn("bucket", F.explode(F.sequence(F.lit(0), (F.col("near") - 1).cast("int"))))
+
+
+def _level(length: str) -> Column:
+    return F.least(F.floor(F.log2(F.greatest(length, F.lit(1.0))) * LEVELS_PER_DOUBLING), F.lit(TOP_LEVEL)).cast("int")
+
+
 def _length(vector: str) -> Column:
     return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x))
 
@@ -79,32 +98,38 @@ def _pairs(queries: DataFrame, buckets: DataFrame) -> DataFrame:
 
 
 def _packer(most_rows: int):
-    """Pack sorted rows into matrices of at most ``most_rows`` rows and some MB, one output row each."""
+    """Pack sorted rows into matrices of at most ``most_rows`` rows and some MB, one output row each.
 
-    def pack(ids: list[np.ndarray], vectors: list[np.ndarray]) -> pa.RecordBatch:
-        width = max(v.shape[1] for v in vectors)
-        matrix = np.concatenate([np.pad(v, ((0, 0), (0, width - v.shape[1]))) for v in vectors])
+    If the rows have a ``floor`` and a ``least`` length, the packed row has all floors and the smallest length.
+    """
+
+    def pack(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(parts).combine_chunks()
+        matrix = _matrix(rows["vector"].combine_chunks())
         lengths = np.sqrt((matrix * matrix).sum(axis=1))
-        blobs = [np.concatenate(ids).tobytes(), matrix.tobytes(), lengths.tobytes()]
-        columns = [*(pa.array([b], pa.binary()) for b in blobs), pa.array([width], pa.int32()), pa.array([lengths.max()])]
-        return pa.record_batch(columns, ["ids", "vectors", "lengths", "width", "longest"])
+        packed = {
+            "ids": rows["vec_id"].to_numpy().astype(np.int64).tobytes(), "vectors": matrix.tobytes(), "lengths": lengths.tobytes(),
+            "width": matrix.shape[1], "longest": lengths.max(),
+        }
+        if "floor" in rows.column_names:
+            packed |= {"floors": rows["floor"].to_numpy().tobytes(), "least": rows["least"].to_numpy().min()}
+        types = {"width": pa.int32(), "longest": pa.float64(), "least": pa.float64()}
+        return pa.record_batch([pa.array([v], types.get(c, pa.binary())) for c, v in packed.items()], list(packed))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, vectors, held, rows = [], [], 0, most_rows
+        parts, held, rows = [], 0, most_rows
         for batch in batches:
             start = 0
             if batch.num_rows and not held:
                 rows = max(1, min(most_rows, 500_000 // max(1, len(batch.column("vector")[0]))))
             while start < batch.num_rows:
-                part = batch.slice(start, rows - held)
-                ids.append(part.column("vec_id").to_numpy(zero_copy_only=False).astype(np.int64))
-                vectors.append(_matrix(part.column("vector")))
-                held, start = held + part.num_rows, start + part.num_rows
+                parts.append(batch.slice(start, rows - held))
+                held, start = held + parts[-1].num_rows, start + parts[-1].num_rows
                 if held == rows:
-                    yield pack(ids, vectors)
-                    ids, vectors, held = [], [], 0
+                    yield pack(parts)
+                    parts, held = [], 0
         if held:
-            yield pack(ids, vectors)
+            yield pack(parts)
 
     return run
 
@@ -116,33 +141,49 @@ def _matrix(lists: pa.ListArray) -> np.ndarray:
     return out
 
 
-def _searcher(k: int, final: bool):
-    """Search each row's bucket for each of its queries.
+def _starter(k: int):
+    """Search each row's bucket for each of its queries, to learn how good and how long their results must be at least."""
 
-    The first search returns every query's k-th best score in ``floors``, the final one the results.
-    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            (queries, own, lengths), best = _search(row, np.full(len(row["ids"]) // 8, -np.inf), k)
+            floors = np.array([scores.min() if len(scores) == k else -np.inf for _, scores in best])
+            least = np.where(floors > 0, floors / np.maximum(lengths, 1e-300) * (1 - _SLACK), 0.0)
+            starts = pa.array(np.arange(len(own) + 1) * queries.shape[1], pa.int32())
+            vectors = pa.ListArray.from_arrays(starts, pa.array(queries.ravel()))
+            yield pa.record_batch([pa.array(own), vectors, pa.array(floors), pa.array(least)], ["vec_id", "vector", "floor", "least"])
+
+    return run
+
+
+def _searcher(k: int):
+    """Search each row's bucket for the results of each of its queries."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                queries, own, lengths = _unpack(row, "")
-                vectors, ids, sizes = _unpack(row, "bucket_")
-                width = max(queries.shape[1], vectors.shape[1])
-                queries, vectors = (np.pad(m, ((0, 0), (0, width - m.shape[1]))) for m in (queries, vectors))
-                floors = np.frombuffer(row["floors"]) if final else np.full(len(own), -np.inf)
-                bucket = Bucket(vectors, ids, sizes)
-                best = [bucket.search(*query, k) for query in zip(queries, own, lengths, floors)]
-                if final:
-                    counts = [len(i) for i, _ in best]
-                    columns = [np.repeat(own, counts), *(np.concatenate(x).astype(np.int64) for x in zip(*best))]
-                    yield pa.record_batch([pa.array(c) for c in columns], ["query_id", "vec_id", "score"])
-                else:
-                    kth = np.array([s.min() if len(s) == k else -np.inf for _, s in best])
-                    yield pa.record_batch([pa.array([row["block"]]), pa.array([kth.tobytes()], pa.binary())], ["block", "floors"])
+        for row in _rows(batches):
+            (_, own, _), best = _search(row, np.frombuffer(row["floors"]), k)
+            columns = [np.repeat(own, [len(i) for i, _ in best]), *(np.concatenate(x).astype(np.int64) for x in zip(*best))]
+            yield pa.record_batch([pa.array(c) for c in columns], ["query_id", "vec_id", "score"])
 
     return run
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for place in range(batch.num_rows):
+            yield from batch.slice(place, 1).to_pylist()
+
+
+def _search(row: dict, floors: np.ndarray, k: int) -> tuple[tuple[np.ndarray, ...], list[tuple[np.ndarray, np.ndarray]]]:
+    """The row's queries, their ids and lengths; and for each the ids and scores of the best in the row's bucket."""
+    queries, own, lengths = _unpack(row, "")
+    vectors, ids, sizes = _unpack(row, "bucket_")
+    width = max(queries.shape[1], vectors.shape[1])
+    queries, vectors = (np.pad(m, ((0, 0), (0, width - m.shape[1]))) for m in (queries, vectors))
+    bucket = Bucket(vectors, ids, sizes)
+    return (queries, own, lengths), [bucket.search(*query, k) for query in zip(queries, own, lengths, floors)]
+
+
 def _unpack(row: dict, prefix: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     vectors = np.frombuffer(row[f"{prefix}vectors"]).reshape(-1, row[f"{prefix}width"])
     return vectors, np.frombuffer(row[f"{prefix}ids"], np.int64), np.frombuffer(row[f"{prefix}lengths"])

@@ -79,6 +79,28 @@ def test_search_matches_brute_force(spark, table, monkeypatch):
     assert search.top_products(search.quantise(frame.where("false"))).count() == 0
 
 
+def test_queries_skip_buckets_of_short_vectors(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(600, 4)) * np.repeat([8.0, 2.0, 0.5], 200)[:, None]
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    monkeypatch.setattr(search, "BUCKET_ROWS", 20)
+    monkeypatch.setattr(search, "BLOCK_ROWS", 4)
+    met = []
+
+    def count(blocks, numbers, meetings=search._meetings):
+        pairs = meetings(blocks, numbers)
+        met.append((pairs.count(), blocks.count() * numbers.count()))
+        return pairs
+
+    monkeypatch.setattr(search, "_meetings", count)
+    check_search(frame, step=10)
+    [(joined, possible)] = met
+    assert joined < possible / 2
+    once = search.top_products(search.quantise(frame), 10).collect()
+    assert set(search.top_products(search.quantise(frame.union(frame)), 10).collect()) == set(once)
+
+
 def test_pruning_keeps_every_vector_that_can_win():
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(500, 8)) * rng.uniform(0.5, 2, (500, 1))
