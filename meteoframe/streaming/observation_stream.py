@@ -64,7 +64,8 @@ def start_station_map_stream(
     store = DayTotalsStore(spark, store_path)
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        store.apply_epoch(batch, epoch, checkpoint)
+        # The query's own id lasts as long as its checkpoint, so a new stream in the same place isn't taken for the old one.
+        store.apply_epoch(batch, epoch, batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"))
 
     stream = read_deliveries(spark, landing, max_files_per_trigger).select("sid", "obs_date", "element", "value")
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)

@@ -2,13 +2,13 @@
 
 Layout under ``path``:
 
-* ``v=<n>/<attempt>/day_totals/month=<m>``: station-day totals of the months (of the year) that
-  version ``n`` changed;
+* ``v=<n>/<attempt>/day_totals/month=<yyyymm>``: station-day totals of the months that version ``n`` changed;
+* ``v=<n>/<attempt>/months``: the folder that holds each month's totals as of that version, unchanged
+  ones among them; one row per month of the record;
 * ``v=<n>/<attempt>/history``: one row per station and batch that changed it, with the station's
   totals after that batch;
 * ``v=<n>/<attempt>/stations``: every station's totals after the version's last batch;
-* ``commits``: one row per micro-batch and per delivered batch, naming the attempt folder and the
-  month parts (at most 12) that make up the version.
+* ``commits``: one row per micro-batch and per delivered batch, naming the attempt folder.
 
 One commit can apply many batches: running totals in batch order give the state after each of them.
 Only the months and stations in the new batches are computed again.
@@ -16,7 +16,7 @@ Only the months and stations in the new batches are computed again.
 A commit first writes everything to a new attempt folder and only then appends its rows to
 ``commits``, so readers only see complete versions.  A commit that dies half-way leaves an attempt
 folder that no commit names.  Nothing is overwritten or deleted.  The commit log is only joined and
-aggregated by Spark; of it, one row at a time reaches the driver.  A store has one writer at a time: a
+aggregated by Spark; of it, one row at a time reaches the driver, and of the months one short row each.  A store has one writer at a time: a
 commit fails if another one came first.
 """
 
@@ -32,7 +32,8 @@ from meteoframe.operators.observations import DAY_KEYS, TOTAL_COLUMNS, measureme
 from meteoframe.sources.observations import observations_from_records
 from meteoframe.sources.tables import work_dir
 
-COMMIT_SCHEMA = "version bigint, stream string, epoch bigint, batch_id bigint, location string, parts array<string>"
+COMMIT_SCHEMA = "version bigint, stream string, epoch bigint, batch_id bigint, location string"
+MONTHS_SCHEMA = "month int, folder string"
 DAY_TOTALS_SCHEMA = (
     "sid string, date date, high_rows bigint, high_n bigint, high_sum double, "
     "low_rows bigint, low_n bigint, low_sum double"
@@ -60,11 +61,15 @@ class DayTotalsStore:
             raise
 
     def latest(self, before: int | None = None) -> Row | None:
-        """``version, location, parts`` of the newest commit (before version ``before``), None if there is none."""
+        """``version, location`` of the newest commit (before version ``before``), None if there is none."""
         commits = self._commits()
         if before is not None:
             commits = commits.where(F.col("version") < before)
-        return commits.agg(F.max_by(F.struct("version", "location", "parts"), "version")).first()[0]
+        return commits.agg(F.max_by(F.struct("version", "location"), "version")).first()[0]
+
+    def month_folders(self, commit: Row | None) -> dict[int, str]:
+        """The folder of each month's station-day totals as of ``commit``, by month as ``yyyymm``."""
+        return dict(self._read(MONTHS_SCHEMA, [f"{commit.location}/months"]).collect()) if commit else {}
 
     def latest_version(self) -> int:
         """The newest committed version, 0 before the first commit."""
@@ -95,40 +100,37 @@ class DayTotalsStore:
         upto = history.where(F.col("batch_id").isNull() | (F.col("batch_id") <= batch_id)).drop("batch_id")
         return _means(_newest(before.unionByName(upto)))
 
-    def _write_version(self, base: Row | None, records: DataFrame) -> tuple[str, list[str]]:
-        """Write the version after ``base`` with ``records`` merged in to a new attempt folder.
-
-        Returns the folder and the month parts that make up the new version.
-        """
+    def _write_version(self, base: Row | None, records: DataFrame) -> str:
+        """Write the version after ``base`` with ``records`` merged in to a new attempt folder, and return that."""
         location = f"{self.path}/v={base.version + 1 if base else 1}/{uuid.uuid4().hex}"
         # The input's own totals are written first: the merge then reads a file, and
         # the months it touches are known without going over the input again.
         new = measurement_day_totals(observations_from_records(records, keep=["batch_id"]), by=["batch_id"])
-        new.withColumn("month", F.month("date")).write.partitionBy("month").parquet(f"{location}/input_totals")
+        _write_months(new, f"{location}/input_totals")
         # Read with the declared schema: an input without highs or lows writes no
         # data files, and its totals then read as an empty table.
         written = self._read(DAY_TOTALS_SCHEMA + ", batch_id bigint, month int", [f"{location}/input_totals"]).drop("month")
         # The touched months are the month folders just written: a file listing, not a job.
         touched = sorted({int(m) for f in written.inputFiles() for m in re.findall(r"/month=(\d+)/", f)})
-        by_month = {int(p.rsplit("month=", 1)[1]): p for p in (base.parts if base else [])}
+        by_month = self.month_folders(base)
         old = self._read(DAY_TOTALS_SCHEMA, [by_month[m] for m in touched if m in by_month])
         if touched:
             merged = merge_day_totals(old, written.drop("batch_id"))
-            merged.withColumn("month", F.month("date")).write.partitionBy("month").parquet(f"{location}/day_totals")
+            _write_months(merged, f"{location}/day_totals")
             by_month |= {m: f"{location}/day_totals/month={m}" for m in touched}
+        self.spark.createDataFrame(sorted(by_month.items()), MONTHS_SCHEMA).coalesce(1).write.parquet(f"{location}/months")
         before = self._read(STATION_SCHEMA, [f"{base.location}/stations"] if base else [])
         _history(old, written, before).write.parquet(f"{location}/history")
         history = self._read(HISTORY_SCHEMA, [f"{location}/history"]).drop("batch_id")
         _newest(before.unionByName(history)).write.parquet(f"{location}/stations")
-        return location, [by_month[m] for m in sorted(by_month)]
+        return location
 
-    def _commit(self, base: Row | None, applied: DataFrame, location: str, parts: list[str]) -> None:
+    def _commit(self, base: Row | None, applied: DataFrame, location: str) -> None:
         """Append one row per row of ``applied`` (``stream, epoch, batch_id``) in a single file."""
         version = base.version if base else 0
         if self.latest_version() != version:
             raise RuntimeError(f"another writer has changed {self.path}; apply the input again")
-        names = F.array(*[F.lit(p) for p in parts]).cast("array<string>")
-        rows = applied.select(F.lit(version + 1).cast("long").alias("version"), "stream", "epoch", "batch_id", F.lit(location).alias("location"), names.alias("parts"))
+        rows = applied.select(F.lit(version + 1).cast("long").alias("version"), "stream", "epoch", "batch_id", F.lit(location).alias("location"))
         rows.coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
 
     def apply_epoch(self, records: DataFrame, epoch: int, stream: str) -> None:
@@ -141,8 +143,8 @@ class DayTotalsStore:
         if not self._commits().where((F.col("stream") == stream) & (F.col("epoch") == epoch)).isEmpty():
             return
         base = self.latest()
-        location, parts = self._write_version(base, records.withColumn("batch_id", F.lit(None).cast("long")))
-        self._commit(base, self.spark.createDataFrame([(stream, epoch, None)], "stream string, epoch long, batch_id long"), location, parts)
+        location = self._write_version(base, records.withColumn("batch_id", F.lit(None).cast("long")))
+        self._commit(base, self.spark.createDataFrame([(stream, epoch, None)], "stream string, epoch long, batch_id long"), location)
 
     def apply_batches(self, records: DataFrame) -> int:
         """Merge the records of all batches that have not been applied yet, in ascending ``batch_id`` order.
@@ -157,11 +159,17 @@ class DayTotalsStore:
         count = ids.count()
         if count:
             base = self.latest()
-            location, parts = self._write_version(base, fresh)
-            self._commit(base, ids, location, parts)
+            location = self._write_version(base, fresh)
+            self._commit(base, ids, location)
         return count
 
 
+def _write_months(day_totals: DataFrame, folder: str) -> None:
+    """Write a folder per month; each month's rows are brought together first, so a long record doesn't give a file per month and task."""
+    months = day_totals.withColumn("month", F.year("date") * 100 + F.month("date"))
+    months.hint("rebalance", "month").write.partitionBy("month").parquet(folder)
+
+
 def _means(stations: DataFrame) -> DataFrame:
     mean = F.when(F.col("valid_pairs") > 0, F.col("midpoint_sum") / F.col("valid_pairs"))
     return stations.select("sid", mean.alias("tave"), "pairs")

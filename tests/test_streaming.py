@@ -29,7 +29,10 @@ def test_station_map_stream_resumes_without_double_counting(spark, scratch):
     stage_deliveries(spark, landing, first_half=True)
     observation_stream.start_station_map_stream(spark, landing, store, ckpt, max_files_per_trigger=2).awaitTermination()
     stage_deliveries(spark, landing, first_half=False)
-    observation_stream.start_station_map_stream(spark, landing, store, ckpt, max_files_per_trigger=2).awaitTermination()
+    query = observation_stream.start_station_map_stream(spark, landing, store, ckpt, max_files_per_trigger=2)
+    query.awaitTermination()
+    # The store knows the stream by the id that it keeps across restarts, not by its place.
+    assert {r.stream for r in spark.read.parquet(f"{store}/commits").collect()} == {query.id}
     catalogue = observation_jobs.read_station_lines(spark, data_dir(SMALL))
     got = observation_stream.station_map(spark, store, catalogue)
     expected = observation_jobs.station_temperature_map(spark, data_dir(SMALL))
@@ -112,7 +115,7 @@ def test_half_written_commit_is_ignored(spark, scratch):
     """A version written without its commit (as if the job died) leaves no trace in the results."""
     records = spark.read.parquet(os.path.join(data_dir(SMALL), "weather_obs.parquet"))
     store = DayTotalsStore(spark, f"{scratch}/store")
-    orphan, _ = store._write_version(None, records)
+    orphan = store._write_version(None, records)
     assert os.path.isdir(orphan.replace("file:", ""))
     assert store.latest_version() == 0
     assert store.apply_batches(records) > 0
@@ -127,16 +130,30 @@ def test_commit_rewrites_only_the_months_it_touches(spark, scratch):
     winter = F.substring("obs_date", 5, 2).isin("01", "02")
     # Micro-batches, unlike delivered batches, may split a delivery by date.
     store.apply_epoch(records.filter(~winter | F.col("obs_date").isNull()), 0, "s")
-    first = set(store.latest().parts)
+    first = store.month_folders(store.latest())
     store.apply_epoch(records.filter(winter), 1, "s")
-    latest = store.latest()
-    rewritten = set(latest.parts) - first
-    assert rewritten and all(p.endswith("month=1") or p.endswith("month=2") for p in rewritten)
-    assert len(set(latest.parts) & first) >= 9
+    latest = store.month_folders(store.latest())
+    rewritten = {m for m in latest if latest[m] != first.get(m)}
+    assert rewritten and all(m % 100 in (1, 2) for m in rewritten)
+    assert len(latest.keys() - rewritten) >= 9
     expected = ops.station_means_with_pairs(observation_jobs.day_totals(spark, data_dir(SMALL)))
     assert_same_rows(store.stations().collect(), expected.collect())
 
 
+def test_commit_leaves_the_same_month_of_other_years_alone(spark, scratch):
+    store = DayTotalsStore(spark, f"{scratch}/store")
+    fields = "sid string, obs_date string, element string, value string"
+    old = [("A", "20180105", "TMAX", "100"), ("A", "20180105", "TMIN", "0"), ("A", "20190105", "TMAX", "200")]
+    store.apply_epoch(spark.createDataFrame(old, fields), 0, "s")
+    before = store.month_folders(store.latest())
+    store.apply_epoch(spark.createDataFrame([("A", "20190105", "TMIN", "100")], fields), 1, "s")
+    after = store.month_folders(store.latest())
+    assert before.keys() == after.keys() == {201801, 201901}
+    assert before[201801] == after[201801] and before[201901] != after[201901]
+    # Midpoints of 5 and 15 degrees Celsius.
+    assert [tuple(r) for r in store.stations().collect()] == [("A", 50.0, 2)]
+
+
 def test_delivery_without_temperatures(spark, scratch):
     """A delivery holding no highs or lows (for example only precipitation) changes nothing."""
     records = spark.read.parquet(os.path.join(data_dir(SMALL), "weather_obs.parquet"))
