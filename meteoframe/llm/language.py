@@ -259,7 +259,7 @@ def identify_languages(documents: DataFrame, models: LanguageModels | None) -> D
     cross-entropy wins, ties going to the first name; the score is its share of the languages' likelihoods, with a text's
     evidence counted for at most 100 characters. A text that is null or has no letter is ``und`` with
     score 0 and is rejected, as is one that its best model finds far stranger than
-    known texts of that language. Without models every text is ``und``.
+    known texts of that language. Without models every text is ``und``. Repeated rows are judged one by one.
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
     sent = documents.sparkSession.sparkContext.broadcast(models)

@@ -167,7 +167,7 @@ def count_tokens(documents: DataFrame, limit: int = 512, tokenizer: str | None =
     """Count the tokens of every whole text.
 
     Returns ``doc_id``, ``n_bytes`` (UTF-8), ``n_tokens`` and ``over_limit``. A null text counts as
-    empty. ``tokenizer`` is a byte-level tokenizer file, by default the one in the folder TOKENIZER_DIR.
+    empty, and repeated rows are counted one by one. ``tokenizer`` is a byte-level tokenizer file, by default the one in the folder TOKENIZER_DIR.
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
 
