@@ -8,6 +8,9 @@ arrives months after its low must still pair, so no row is ever dropped as late.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -78,6 +81,34 @@ def station_map(spark: SparkSession, store_path: str, catalogue: DataFrame) -> D
     return attach_stations(means, catalogue).select("sid", "tave", "lat", "lon", "name")
 
 
+@contextmanager
+def join_state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their join state in RocksDB, one partition per core.
+
+    A micro-batch then looks up and writes only the keys it brings, and a partition may outgrow memory, so more
+    partitions than cores would only add files to every commit. A stream keeps these settings in its checkpoint; the
+    session gets its own back.
+    """
+    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    settings = {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.join.stateFormatVersion": "3",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 DAILY_MEANS_SCHEMA = "sid string, date date, tave double"
 
 
@@ -100,7 +131,8 @@ def start_daily_means_stream(
     row in the join state (no watermark, so nothing is dropped as late), and a
     new row pairs with all rows of the other side seen so far.  Each pair is
     emitted once and never retracted; the Parquet sink and the checkpoint make
-    the output exactly once across restarts.
+    the output exactly once across restarts.  See :func:`join_state_on_disk` for
+    how the state stays cheap to keep.
     """
     def side(mtype: str, name: str) -> DataFrame:
         obs = observations_from_records(read_deliveries(spark, landing, max_files_per_trigger))
@@ -119,4 +151,5 @@ def start_daily_means_stream(
     writer = out.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint).outputMode(
         "append"
     )
-    return _trigger(writer, available_now).start()
+    with join_state_on_disk(spark):
+        return _trigger(writer, available_now).start()

@@ -1,5 +1,6 @@
 """Streaming and incremental jobs: final results equal the batch jobs, across restarts."""
 
+import json
 import os
 
 from pyspark.sql import functions as F
@@ -50,6 +51,23 @@ def test_daily_means_stream_emits_each_pair_once(spark, scratch):
     assert_same_rows(got.collect(), expected.collect())
 
 
+def test_daily_means_stream_keeps_its_state_on_disk_in_a_partition_per_core(spark, scratch):
+    stage_deliveries(spark, f"{scratch}/landing", first_half=True)
+    names = ("spark.sql.shuffle.partitions", "spark.sql.streaming.stateStore.providerClass")
+    before = [spark.conf.get(n, None) for n in names]
+    spark.conf.set(names[0], "50")
+    try:
+        observation_stream.start_daily_means_stream(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+        assert spark.conf.get(names[0]) == "50"
+    finally:
+        spark.conf.set(names[0], before[0])
+    assert spark.conf.get(names[1], None) == before[1]
+    with open(f"{scratch}/ckpt/offsets/0") as f:
+        kept = json.loads(f.read().splitlines()[1])["conf"]
+    assert int(kept[names[0]]) == spark.sparkContext.defaultParallelism
+    assert kept[names[1]].endswith("RocksDBStateStoreProvider")
+
+
 def test_daily_report_stream(spark, scratch):
     landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
     text = spark.read.parquet(os.path.join(data_dir(SMALL), "daily_text.parquet"))
