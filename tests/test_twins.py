@@ -3,11 +3,12 @@
 import datetime
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from meteoframe.operators.audits import daily_values
-from meteoframe.operators.twins import stations_under_two_ids
+from meteoframe.operators.twins import _signs, equal_series, stations_under_two_ids
 from meteoframe.plans import audit_jobs
 from tests.support import data_dir
 
@@ -42,3 +43,18 @@ def test_a_copied_station_is_found(spark):
     copied = highs.filter(F.col("sid") == sid).withColumn("sid", F.lit("ZZ_COPY"))
     found = stations_under_two_ids(highs.unionByName(copied), tile_stations=20)
     assert found.filter((F.col("sid") == sid) & (F.col("other_sid") == "ZZ_COPY")).count() == 1
+
+
+def test_products_of_signs_miss_no_pair_and_rule_out_most_others():
+    draw = np.random.default_rng(4)
+    first = draw.integers(-3, 300, (700, 90)).astype(float)
+    first[draw.random(first.shape) < 0.3] = np.nan
+    second = np.where(draw.random(first.shape) < 0.08, first + 1, first)
+    second[0] = np.where(second[0] == 0, -0.0, second[0])
+    common = ~np.isnan(first)[:, None] & ~np.isnan(second)[None]
+    shared, equal = common.sum(axis=2), (first[:, None] == second[None]).sum(axis=2)
+    expected = {(i, j, shared[i, j], equal[i, j]) for i, j in np.argwhere((shared >= 30) & (equal >= 0.9 * shared - 1e-6))}
+    assert len(expected) > 300
+    assert set(equal_series(first, second, 30, 0.9)) == expected
+    reached = _signs(first) @ _signs(second).T >= 0.8 * shared - 0.01
+    assert reached.sum() < 2 * len(first)
