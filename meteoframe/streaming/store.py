@@ -2,21 +2,21 @@
 
 Layout under ``path``:
 
-* ``v=<n>/<attempt>/day_totals/month=<yyyymm>``: station-day totals of the months that version ``n`` changed;
-* ``v=<n>/<attempt>/months``: the folder that holds each month's totals as of that version, unchanged
-  ones among them; one row per month of the record;
+* ``v=<n>/<attempt>/day_totals/month=<yyyymm>``: the station-day totals that version ``n`` added, by batch;
+* ``v=<n>/<attempt>/months``: the folders whose totals add up to each month's as of that version, earlier
+  ones among them; one row per folder;
 * ``v=<n>/<attempt>/history``: one row per station and batch that changed it, with the station's
   totals after that batch;
 * ``v=<n>/<attempt>/stations``: every station's totals after the version's last batch;
 * ``commits``: one row per micro-batch and per delivered batch, naming the attempt folder.
 
 One commit can apply many batches: running totals in batch order give the state after each of them.
-Only the months and stations in the new batches are computed again.
+A commit writes the totals of its own input only; of the earlier ones it looks up the station-days that the input changes.
 
 A commit first writes everything to a new attempt folder and only then appends its rows to
 ``commits``, so readers only see complete versions.  A commit that dies half-way leaves an attempt
 folder that no commit names.  Nothing is overwritten or deleted.  The commit log is only joined and
-aggregated by Spark; of it, one row at a time reaches the driver, and of the months one short row each.  A store has one writer at a time: a
+aggregated by Spark; of it, one row at a time reaches the driver, and of the month folders one short row each.  A store has one writer at a time: a
 commit fails if another one came first.
 """
 
@@ -67,9 +67,12 @@ class DayTotalsStore:
             commits = commits.where(F.col("version") < before)
         return commits.agg(F.max_by(F.struct("version", "location"), "version")).first()[0]
 
-    def month_folders(self, commit: Row | None) -> dict[int, str]:
-        """The folder of each month's station-day totals as of ``commit``, by month as ``yyyymm``."""
-        return dict(self._read(MONTHS_SCHEMA, [f"{commit.location}/months"]).collect()) if commit else {}
+    def month_folders(self, commit: Row | None) -> dict[int, list[str]]:
+        """The folders whose station-day totals add up to each month's as of ``commit``, by month as ``yyyymm``."""
+        folders: dict[int, list[str]] = {}
+        for month, folder in self._read(MONTHS_SCHEMA, [f"{commit.location}/months"]).sort("folder").collect() if commit else []:
+            folders.setdefault(month, []).append(folder)
+        return folders
 
     def latest_version(self) -> int:
         """The newest committed version, 0 before the first commit."""
@@ -103,22 +106,22 @@ class DayTotalsStore:
     def _write_version(self, base: Row | None, records: DataFrame) -> str:
         """Write the version after ``base`` with ``records`` merged in to a new attempt folder, and return that."""
         location = f"{self.path}/v={base.version + 1 if base else 1}/{uuid.uuid4().hex}"
-        # The input's own totals are written first: the merge then reads a file, and
-        # the months it touches are known without going over the input again.
+        # The input's own totals are written first: the months and station-days it
+        # touches are then known without going over the input again.
         new = measurement_day_totals(observations_from_records(records, keep=["batch_id"]), by=["batch_id"])
-        _write_months(new, f"{location}/input_totals")
+        _write_months(new, f"{location}/day_totals")
         # Read with the declared schema: an input without highs or lows writes no
         # data files, and its totals then read as an empty table.
-        written = self._read(DAY_TOTALS_SCHEMA + ", batch_id bigint, month int", [f"{location}/input_totals"]).drop("month")
+        written = self._read(DAY_TOTALS_SCHEMA + ", batch_id bigint, month int", [f"{location}/day_totals"]).drop("month")
         # The touched months are the month folders just written: a file listing, not a job.
         touched = sorted({int(m) for f in written.inputFiles() for m in re.findall(r"/month=(\d+)/", f)})
         by_month = self.month_folders(base)
-        old = self._read(DAY_TOTALS_SCHEMA, [by_month[m] for m in touched if m in by_month])
-        if touched:
-            merged = merge_day_totals(old, written.drop("batch_id"))
-            _write_months(merged, f"{location}/day_totals")
-            by_month |= {m: f"{location}/day_totals/month={m}" for m in touched}
-        self.spark.createDataFrame(sorted(by_month.items()), MONTHS_SCHEMA).coalesce(1).write.parquet(f"{location}/months")
+        earlier = self._read(DAY_TOTALS_SCHEMA, [folder for m in touched for folder in by_month.get(m, [])])
+        old = merge_day_totals(earlier.join(written.select(*DAY_KEYS), list(DAY_KEYS), "left_semi"))
+        for m in touched:
+            by_month.setdefault(m, []).append(f"{location}/day_totals/month={m}")
+        folders = [(m, folder) for m in sorted(by_month) for folder in by_month[m]]
+        self.spark.createDataFrame(folders, MONTHS_SCHEMA).coalesce(1).write.parquet(f"{location}/months")
         before = self._read(STATION_SCHEMA, [f"{base.location}/stations"] if base else [])
         _history(old, written, before).write.parquet(f"{location}/history")
         history = self._read(HISTORY_SCHEMA, [f"{location}/history"]).drop("batch_id")

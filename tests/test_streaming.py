@@ -172,6 +172,17 @@ def test_commit_leaves_the_same_month_of_other_years_alone(spark, scratch):
     assert [tuple(r) for r in store.stations().collect()] == [("A", 50.0, 2)]
 
 
+def test_commit_writes_only_the_station_days_that_it_brings(spark, scratch):
+    store = DayTotalsStore(spark, f"{scratch}/store")
+    fields = "sid string, obs_date string, element string, value string"
+    # Made-up readings of twenty stations on one day; a single low comes later.
+    highs = [(f"S{i:02}", "20190105", "TMAX", "100") for i in range(20)]
+    store.apply_epoch(spark.createDataFrame(highs, fields), 0, "s")
+    store.apply_epoch(spark.createDataFrame([("S07", "20190105", "TMIN", "0")], fields), 1, "s")
+    assert spark.read.parquet(f"{store.latest().location}/day_totals").count() == 1
+    assert [tuple(r) for r in store.stations().collect()] == [("S07", 41.0, 1)]
+
+
 def test_delivery_without_temperatures(spark, scratch):
     """A delivery holding no highs or lows (for example only precipitation) changes nothing."""
     records = spark.read.parquet(os.path.join(data_dir(SMALL), "weather_obs.parquet"))
