@@ -24,27 +24,34 @@ def located_stations(catalogue: DataFrame) -> DataFrame:
     return places.filter(same).select("sid", F.col("min_lat").alias("lat"), F.col("min_lon").alias("lon"))
 
 
-def _cube(km: float) -> list[Column]:
-    """The cube with edges of ``km`` that holds a position on the globe, seen from the earth's centre."""
+def cube(km: Column) -> list[Column]:
+    """``x, y, z`` of the cube with edges of ``km`` that holds a position on the globe, seen from the earth's centre."""
     lat, lon = F.radians("lat"), F.radians("lon")
-    axes = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
-    return [F.floor(a * EARTH_RADIUS_KM / km).cast("int") for a in axes]
+    axes = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
+    return [F.floor(a * EARTH_RADIUS_KM / km).cast("int").alias(name) for name, a in axes.items()]
 
 
 def neighbours(stations: DataFrame, others: DataFrame, km: float) -> DataFrame:
-    """``sid, other_sid, km`` for every pair at most ``km`` apart; both tables have ``sid, lat, lon``.
+    """``sid, other_sid, km`` for every pair at most ``km`` apart; both tables have ``sid, lat, lon``."""
+    return neighbours_in_rings(stations.withColumn("ring", F.lit(float(km))), others, [km])
+
+
+def neighbours_in_rings(stations: DataFrame, others: DataFrame, rings: list[float], keep: tuple[str, ...] = ()) -> DataFrame:
+    """``sid, other_sid, km`` for every station and the others at most ``ring`` km away, with the columns ``keep`` of these.
+
+    ``stations`` has ``sid, lat, lon, ring``, where each ``ring`` is one of ``rings``.
 
     The straight line between two points is never longer than the way over the surface, so both lie
-    in the same cube of that size or in cubes that touch. One side is copied to the 27 cubes around it and
+    in the same cube of the ring's size or in cubes that touch. One side is copied to the 27 cubes around it and
     the sides are joined on the cube. Neither poles nor the date line need care.
     """
-    axes = ("x", "y", "z")
-    around = stations.select("sid", "lat", "lon", *[c.alias(a) for c, a in zip(_cube(km), axes)])
+    axes = ["x", "y", "z"]
+    around = stations.select("sid", "lat", "lon", "ring", *cube(F.col("ring")))
     for axis in axes:
         around = around.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
-    placed = others.select(
-        F.col("sid").alias("other_sid"), F.col("lat").alias("other_lat"), F.col("lon").alias("other_lon"),
-        *[c.alias(a) for c, a in zip(_cube(km), axes)],
+    placed = others.withColumn("ring", F.explode(F.array(*[F.lit(float(km)) for km in rings]))).select(
+        F.col("sid").alias("other_sid"), F.col("lat").alias("other_lat"), F.col("lon").alias("other_lon"), "ring", *cube(F.col("ring")), *keep
     )
     apart = distance_km(F.col("lat"), F.col("lon"), F.col("other_lat"), F.col("other_lon"))
-    return around.join(placed, list(axes)).select("sid", "other_sid", apart.alias("km")).filter(F.col("km") <= km)
+    pairs = around.join(placed, ["ring", *axes]).withColumn("km", apart)
+    return pairs.filter("km <= ring").select("sid", "other_sid", "km", *keep)

@@ -49,6 +49,28 @@ def test_gaps_are_filled_from_the_nearest(spark):
     assert (far.tmax, far.neighbours) == (30.0, 5) and abs(far.farthest_km - math.pi * 6371) < 1e-6
 
 
+def test_dense_stations_search_small_rings(spark):
+    # A dense network of 20 by 20 stations and twelve far ones; every station misses one of four days.
+    draw = random.Random(8)
+    places = [(50 + i / 20 + draw.uniform(0, 0.01), 10 + j / 20) for i in range(20) for j in range(20)]
+    places += [(-80.0 + 13 * i, draw.uniform(-180, 180)) for i in range(12)]
+    stations = spark.createDataFrame([(f"S{i:03d}", *p) for i, p in enumerate(places)], "sid string, lat double, lon double").cache()
+    rings = spatial.first_rings(stations, 10)
+    assert rings.count() == 412 and sphere.neighbours_in_rings(rings, stations, spatial.RINGS_KM).count() < 412 * 200
+
+    values = {(i, d): float(draw.randrange(400)) for i in range(412) for d in (1, 2, 3, 4) if d in (1, 4) or d != 2 + i % 2}
+    rows = [(f"S{i:03d}", day(f"2019-03-0{d}"), v) for (i, d), v in values.items()]
+    highs = spark.createDataFrame(rows, "sid string, date date, tmax double")
+    got = {(r.sid, r.date.day): r for r in spatial.complete_daily_highs(highs, stations, few=0).filter("filled").collect()}
+    assert len(got) == 412
+    for i in (0, 57, 210, 399, *range(400, 412)):
+        d = 2 + i % 2
+        nearest = sorted((km(places[i], places[j]), j) for j in range(412) if (j, d) in values)[:5]
+        row = got[f"S{i:03d}", d]
+        assert row.neighbours == 5 and abs(row.farthest_km - nearest[-1][0]) < 1e-3
+        assert abs(row.tmax - sum(values[j, d] for _, j in nearest) / 5) < 1e-9
+
+
 def test_storms_link_days_and_neighbours(spark):
     stations = spark.createDataFrame([("A", 0.0, 0.0), ("B", 0.0, 0.8), ("C", 0.0, 1.6), ("D", 50.0, 0.0)], "sid string, lat double, lon double")
     rain = [("B", 1, 100.0), ("A", 2, 150.0), ("A", 3, 120.0), ("C", 2, 300.0), ("A", 5, 110.0), ("D", 2, 200.0), ("X", 2, 500.0), ("C", 4, 101.0)]
