@@ -13,7 +13,7 @@ it reports, to a few hundred rows per map task before any shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -231,26 +231,26 @@ def merge_day_totals(*totals: DataFrame) -> DataFrame:
     return combined.groupBy(*DAY_KEYS).agg(*[F.sum(c).alias(c) for c in TOTAL_COLUMNS])
 
 
-def pair_totals(day_totals: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Per station-day pair statistics from side totals.
+def pair_columns(total: Callable[[str], Column] = F.col) -> dict[str, Column]:
+    """Pair statistics of a station-day; ``total`` gives each of its ``TOTAL_COLUMNS``.
 
     ``pairs = high_rows * low_rows``; ``valid_pairs = high_n * low_n`` (pairs with a
     non-NULL midpoint); ``midpoint_sum`` is the sum of their midpoints, since
     summing ``(h + l) / 20 * 1.8 + 32`` over all non-NULL pairs gives
-    ``(sum_h * n_l + sum_l * n_h) / 20 * 1.8 + 32 * n_h * n_l``.  ``keep`` names further columns to copy.
+    ``(sum_h * n_l + sum_l * n_h) / 20 * 1.8 + 32 * n_h * n_l``.
     """
-    h_n, l_n = F.col("high_n"), F.col("low_n")
-    pair_sum = F.col("high_sum") * l_n + F.col("low_sum") * h_n
-    return day_totals.select(
-        "sid",
-        "date",
-        "high_rows",
-        "low_rows",
-        (F.col("high_rows") * F.col("low_rows")).alias("pairs"),
-        (h_n * l_n).alias("valid_pairs"),
-        (pair_sum / F.lit(20.0) * F.lit(1.8) + F.lit(32.0) * h_n * l_n).alias("midpoint_sum"),
-        *keep,
-    )
+    h_n, l_n = total("high_n"), total("low_n")
+    pair_sum = total("high_sum") * l_n + total("low_sum") * h_n
+    return {
+        "pairs": total("high_rows") * total("low_rows"),
+        "valid_pairs": h_n * l_n,
+        "midpoint_sum": pair_sum / F.lit(20.0) * F.lit(1.8) + F.lit(32.0) * h_n * l_n,
+    }
+
+
+def pair_totals(day_totals: DataFrame) -> DataFrame:
+    """Per station-day pair statistics from side totals, as in ``pair_columns``."""
+    return day_totals.select("sid", "date", "high_rows", "low_rows", *[c.alias(name) for name, c in pair_columns().items()])
 
 
 def _mean(total: Column, count: Column) -> Column:

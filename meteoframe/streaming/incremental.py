@@ -27,13 +27,13 @@ def apply_in_order(store: DayTotalsStore, records: DataFrame, batches_per_commit
     each of them all the same; the number only decides how much work a stop can lose.
     """
     applied = 0
+    ids = store.batch_ids(records)
     while True:
-        ids = store.pending(records).select("batch_id").distinct()
-        first = ids.orderBy(F.col("batch_id").asc_nulls_first()).limit(batches_per_commit)
-        count, last = first.agg(F.count(F.lit(1)), F.max("batch_id")).first()
+        first = store.pending(ids).orderBy(F.col("batch_id").asc_nulls_first()).limit(batches_per_commit)
+        count = store.apply_batches(records, first)
         if not count:
             return applied
-        applied += store.apply_batches(records.where(F.col("batch_id").isNull() | (F.col("batch_id") <= F.lit(last))))
+        applied += count
 
 
 def station_means(store: DayTotalsStore) -> DataFrame:

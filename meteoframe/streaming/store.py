@@ -28,7 +28,7 @@ import uuid
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meteoframe.operators.observations import DAY_KEYS, TOTAL_COLUMNS, measurement_day_totals, merge_day_totals, pair_totals
+from meteoframe.operators.observations import DAY_KEYS, TOTAL_COLUMNS, measurement_day_totals, merge_day_totals, pair_columns
 from meteoframe.sources.observations import observations_from_records
 from meteoframe.sources.tables import work_dir
 
@@ -82,10 +82,17 @@ class DayTotalsStore:
     def pending(self, records: DataFrame) -> DataFrame:
         """The rows of ``records`` whose batch has not been applied; rows without a batch id are one batch."""
         applied = self._commits().where(F.col("stream").isNull()).select(F.col("batch_id").alias("applied_id")).distinct()
-        return records.join(applied, F.col("batch_id").eqNullSafe(F.col("applied_id")), "left_anti")
+        return records.join(F.broadcast(applied), F.col("batch_id").eqNullSafe(F.col("applied_id")), "left_anti")
+
+    def batch_ids(self, records: DataFrame) -> DataFrame:
+        """The different ``batch_id`` of ``records``, written once so that later steps don't go over the records again."""
+        listed = f"{self.path}/pending/{uuid.uuid4().hex}"
+        records.select(F.col("batch_id").cast("long")).distinct().write.parquet(listed)
+        return self._read("batch_id long", [listed])
 
     def _read(self, schema: str, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+        # The filter tells Spark that nothing is there, so joins with an empty table fall away.
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema).where(F.lit(False))
 
     def stations(self) -> DataFrame:
         """``sid, tave, pairs`` after the last applied batch."""
@@ -149,21 +156,22 @@ class DayTotalsStore:
         location = self._write_version(base, records.withColumn("batch_id", F.lit(None).cast("long")))
         self._commit(base, self.spark.createDataFrame([(stream, epoch, None)], "stream string, epoch long, batch_id long"), location)
 
-    def apply_batches(self, records: DataFrame) -> int:
+    def apply_batches(self, records: DataFrame, ids: DataFrame | None = None) -> int:
         """Merge the records of all batches that have not been applied yet, in ascending ``batch_id`` order.
 
-        Returns the number of newly applied batches (0 when all were applied).
+        ``ids`` limits them to the batches that it lists as ``batch_id``. Returns the number of newly applied batches (0 when all were applied).
         """
-        fresh = self.pending(records)
-        ids = fresh.select(F.lit(None).cast("string").alias("stream"), F.lit(None).cast("long").alias("epoch"), "batch_id").distinct()
-        listed = f"{self.path}/pending/{uuid.uuid4().hex}"
-        ids.write.parquet(listed)
-        ids = self._read("stream string, epoch long, batch_id long", [listed])
-        count = ids.count()
+        ids = self.batch_ids(self.pending(self.batch_ids(records) if ids is None else ids))
+        count, first, last, unnamed = ids.agg(F.count(F.lit(1)), F.min("batch_id"), F.max("batch_id"), F.count_if(F.col("batch_id").isNull())).first()
         if count:
+            # The range lets the scan leave out most other batches before their rows are parsed.
+            near = F.col("batch_id").between(first, last) if first is not None else F.lit(False)
+            fresh = records.where(near | F.col("batch_id").isNull() if unnamed else near)
+            listed = F.broadcast(ids.select(F.col("batch_id").alias("listed_id")))
+            fresh = fresh.join(listed, F.col("batch_id").eqNullSafe(F.col("listed_id")), "left_semi")
             base = self.latest()
             location = self._write_version(base, fresh)
-            self._commit(base, ids, location)
+            self._commit(base, ids.select(F.lit(None).cast("string").alias("stream"), F.lit(None).cast("long").alias("epoch"), "batch_id"), location)
         return count
 
 
@@ -194,13 +202,10 @@ def _history(old: DataFrame, new: DataFrame, stations: DataFrame) -> DataFrame:
     order = [F.col("fresh"), F.col("batch_id").asc_nulls_first()]
     none = F.lit(None).cast("long").alias("batch_id")
     days = old.select("*", none, F.lit(False).alias("fresh")).unionByName(new.withColumn("fresh", F.lit(True)))
-    by_day = Window.partitionBy(*DAY_KEYS).orderBy(*order)
-    upto = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = days.select(*DAY_KEYS, "batch_id", "fresh", *[F.sum(c).over(upto).alias(c) for c in TOTAL_COLUMNS])
-    states = pair_totals(running, keep=["batch_id", "fresh"])
-    changes = states.select(
-        "sid", "batch_id", "fresh", *[(F.col(c) - F.coalesce(F.lag(c).over(by_day), F.lit(0))).alias(c) for c in STATION_SUMS]
-    ).where(F.col("fresh") & (F.col("pairs") > 0))
+    earlier = Window.partitionBy(*DAY_KEYS).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    running = days.select("*", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"earlier_{c}") for c in TOTAL_COLUMNS]).where("fresh")
+    before, after = pair_columns(lambda c: F.col(f"earlier_{c}")), pair_columns(lambda c: F.col(f"earlier_{c}") + F.col(c))
+    changes = running.select("sid", "batch_id", "fresh", *[(after[c] - before[c]).alias(c) for c in STATION_SUMS]).where("pairs > 0")
     changed = changes.groupBy("sid", "batch_id", "fresh").agg(*[F.sum(c).alias(c) for c in STATION_SUMS])
     by_station = Window.partitionBy("sid").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     steps = stations.select("*", none, F.lit(False).alias("fresh")).unionByName(changed)

@@ -110,6 +110,19 @@ def test_table_can_be_read_after_any_batch(spark, scratch):
         assert_same_rows(store.stations_after(batch).collect(), expected.collect())
 
 
+def test_listed_batches_are_applied_alone(spark, scratch):
+    # Rows without a batch id are one batch; batch 2 lies between the listed ones but isn't listed.
+    rows = [(s, "20200101", m, "100", b) for s, b in (("A", 1), ("B", 2), ("C", 3), ("D", None)) for m in ("TMAX", "TMIN")]
+    records = spark.createDataFrame(rows, "sid string, obs_date string, element string, value string, batch_id long")
+    store = DayTotalsStore(spark, f"{scratch}/store")
+    ids = [spark.createDataFrame([(b,) for b in listed], "batch_id long") for listed in ([1, 3], [None], [3, None, 2])]
+    known = []
+    for listed, new in zip(ids, (2, 1, 1)):
+        assert store.apply_batches(records, listed) == new
+        known.append("".join(sorted(r.sid for r in store.stations().collect())))
+    assert known == ["AC", "ACD", "ABCD"] and store.apply_batches(records) == 0
+
+
 def test_a_late_low_changes_the_batch_that_brings_it(spark, scratch):
     rows = [("A", "20200101", "TMAX", "100", 1), ("A", "20200101", "TMIN", "0", 3), ("A", "20200101", "TMAX", "200", 4), ("B", "20200101", "TMIN", "0", 2)]
     store = DayTotalsStore(spark, f"{scratch}/store")
