@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from meteoframe.functions.parsing import parse_decimal, parse_yyyymmdd
 from meteoframe.operators.asof import latest_before
+from meteoframe.sources.tables import stored
 
 RESENT_ENDING = "_resent.txt"
 # Stands for a missing value in either direction.
 MISSING_VALUES = (9999.0, -9999.0)
 # The world's records in tenths of a degree Celsius.
 RECORD_HIGH, RECORD_LOW = 567, -892
+# So many hashes, at about 50 bytes each, are sent to every executor; longer lists are joined by a shuffle.
+SENT_HASHES = 2_000_000
 
 
 def latest_observation_values(records: DataFrame) -> DataFrame:
@@ -37,8 +40,18 @@ def passed_quality_check(flag: str = "qflag") -> Column:
 
 
 def duplicate_rows(records: DataFrame) -> DataFrame:
-    """Rows that occur more than once, with their number of ``copies``; NULL equals NULL."""
-    return records.groupBy(*records.columns).agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1")
+    """Rows that occur more than once, with their number of ``copies``; NULL equals NULL.
+
+    Most rows occur once, and grouping them whole would hold a task's entire input in memory. So hashes
+    are counted first, and only rows whose hash occurs again are compared in all their columns.
+    """
+    row_hash = F.xxhash64(*records.columns).alias("row_hash")
+    counted = records.select(row_hash).groupBy("row_hash").agg(F.count(F.lit(1)).alias("rows"))
+    again = stored(counted.filter(F.col("rows") > 1).select("row_hash"), "repeated-hashes")
+    if again.count() <= SENT_HASHES:
+        again = F.broadcast(again)
+    alike = records.select("*", row_hash).join(again, "row_hash", "left_semi")
+    return alike.groupBy(*records.columns).agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1")
 
 
 def station_catalogue_conflicts(catalogue: DataFrame) -> DataFrame:

@@ -36,6 +36,17 @@ def test_later_deliveries_are_told_apart(spark):
     assert observation_files.unreadable_lines(lines).count() == 2
 
 
+def test_only_rows_with_a_repeated_hash_are_compared_whole(spark, monkeypatch):
+    # The rows ("a", None) and (None, "a") have one hash but differ.
+    rows = [("a", None, 1), (None, "a", 1), ("b", "c", 2), ("b", "c", 2), ("b", "", 2), (None, None, None), (None, None, None), (None, None, None)]
+    records = spark.createDataFrame(rows, "x string, y string, n int")
+    for sent in (audits.SENT_HASHES, 0):
+        monkeypatch.setattr(audits, "SENT_HASHES", sent)
+        repeated = audits.duplicate_rows(records)
+        assert {tuple(r) for r in repeated.collect()} == {("b", "c", 2, 2), (None, None, None, 3)}
+        assert "LeftSemi" in repeated._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_heat_waves_cross_the_year_and_end_at_gaps(spark):
     days = [("A", 1999, 364, 90.0), ("A", 1999, 365, 95.0), ("A", 1999, 365, 80.0), ("A", 2000, 1, 91.0)]
     days += [("A", 2000, 3, 99.0), ("A", 2000, 4, 99.0), ("A", 1999, 366, 99.0), ("B", 0, 1, 99.0), ("B", 2001, 5, 89.9)]
