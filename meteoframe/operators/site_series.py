site_daily_normals: sort one site's windows at a time

Symptom: The job spilled to disk, and its shuffles were many times larger than its input.
Evidence: Each high was copied to the 15 windows that it belongs to, and tasks held counts of these copies by value; at 100 times sf0.1 on local[8] that made 1,504 MB of spill.
Fix: Days are shuffled once by site, and a task takes one site at a time and sorts its windows one after the other, so the copies never exist together.
Effect: at 1 GB of input CPU 1018 -> 441 s, shuffle 2.31 -> 0.33 GB, spill 0.97 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 43 -> 19 s, peak JVM execution memory of a task 953 -> 201 MB; at 6 GB of input CPU 4214 -> 1577 s, shuffle 14.44 -> 1.95 GB, spill 7.25 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 106 -> 51 s, peak JVM execution memory of a task 2147 -> 671 MB; with hot keys, at 1 GB of input CPU 913 -> 433 s, shuffle 2.31 -> 0.33 GB, spill 0.97 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 34 -> 18 s, peak JVM execution memory of a task 953 -> 201 MB.

@@ -32,19 +32,38 @@ def site_daily_normals(daily: DataFrame, reach: int = 7, shares: tuple[int, ...]
     """The usual range of the high per site and day of the year, from all years' highs at most ``reach`` days away.
 
     The year's end and start are neighbours, and day 366 counts as 365. ``p10``, ``p50`` and ``p90`` are the smallest highs
-    that at least so many percent of the window don't exceed. Highs are first counted per day and
-    value. The counts of the days around then add up to a window's, so no window is ever sorted.
+    that at least so many percent of the window don't exceed.
+
+    Each high belongs to many windows. Copying it to all of them would fill a task's memory, so a task
+    takes one site at a time and sorts one window after the other. A site has at most one row per date.
     """
+
+    def normals(days: pd.DataFrame) -> pd.DataFrame:
+        days = days.sort_values("day")
+        site, own = days["site"].iloc[0], days["day"].to_numpy()
+        # The year stands three times in a row, so windows reach across its ends.
+        day, tmax = np.r_[own - YEAR_DAYS, own, own + YEAR_DAYS], np.tile(days["tmax"].to_numpy(), 3)
+        rows = []
+        for doy in range(1, YEAR_DAYS + 1):
+            start, end = np.searchsorted(day, [doy - reach, doy + reach + 1])
+            if start < end:
+                rows.append((site, doy, end - start, *smallest_reaching(tmax[start:end], shares)))
+        return pd.DataFrame(rows, columns=["site", "doy", "highs", *names])
+
+    names = [f"p{share}" for share in shares]
     doy = F.least(F.dayofyear("date"), F.lit(YEAR_DAYS))
-    counts = daily.groupBy("site", doy.alias("day"), "tmax").agg(F.count(F.lit(1)).alias("rows"))
-    away = F.explode(F.sequence(F.lit(-reach), F.lit(reach)))
-    spread = counts.select("site", "tmax", "rows", "day", away.alias("away"))
-    near = spread.select("site", (F.pmod(F.col("day") - 1 + F.col("away"), F.lit(YEAR_DAYS)) + 1).cast("int").alias("doy"), "tmax", "rows")
-    merged = near.groupBy("site", "doy", "tmax").agg(F.sum("rows").alias("rows"))
-    window = Window.partitionBy("site", "doy")
-    known = merged.withColumn("below", F.sum("rows").over(window.orderBy("tmax"))).withColumn("highs", F.sum("rows").over(window))
-    quantiles = [F.min(F.when(F.col("below") * 100 >= F.col("highs") * share, F.col("tmax"))).alias(f"p{share}") for share in shares]
-    return known.groupBy("site", "doy").agg(F.max("highs").alias("highs"), *quantiles)
+    schema = ", ".join(["site string", "doy int", "highs bigint", *(f"{name} double" for name in names)])
+    return daily.select("site", doy.alias("day"), "tmax").groupBy("site").applyInPandas(normals, schema)
+
+
+def smallest_reaching(values: np.ndarray, shares: tuple[int, ...]) -> list[float]:
+    """For each share the smallest value that at least so many percent of ``values`` don't exceed.
+
+    Missing values count as the lowest, but are not returned unless there are no others.
+    """
+    ordered = np.sort(values) + 0.0  # missing ones come last, and -0.0 becomes 0.0
+    missing = np.count_nonzero(np.isnan(ordered))
+    return [ordered[max(math.ceil(len(ordered) * share / 100) - 1 - missing, 0)] for share in shares]
 
 
 def site_climate_indices(daily: DataFrame) -> DataFrame:

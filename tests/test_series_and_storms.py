@@ -120,6 +120,24 @@ def test_normals_cross_the_year(spark):
     assert got[152] == (1, 90.0, 90.0, 90.0) and len(got) == 12 + 8 + 15
 
 
+def test_normals_shuffle_no_copies_of_a_high(spark):
+    table = spark.createDataFrame([("A", day("2000-12-31"), 10.0)], "site string, date date, tmax double")
+    plan = site_series.site_daily_normals(table)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(site") == plan.count("Exchange") == 1 and "Generate" not in plan
+
+
+def test_normals_of_missing_and_negative_values(spark):
+    # Missing highs count as the lowest, rows without a site form one of their own, and -0.0 reads 0.0.
+    daily = [("A", day(f"200{y}-06-01"), high) for y, high in enumerate([None, None, None, 5.0, -0.0, -3.0])]
+    daily += [(None, day("2000-12-31"), 7.0), (None, day("2001-12-31"), 8.0), ("B", day("2001-03-01"), None)]
+    table = spark.createDataFrame(daily, "site string, date date, tmax double")
+    got = {(r.site, r.doy): tuple(r)[2:] for r in site_series.site_daily_normals(table).collect()}
+    assert got["A", 152] == (6, -3.0, -3.0, 5.0)
+    assert got[None, 365] == got[None, 7] == (2, 7.0, 7.0, 8.0) and got["B", 60] == (1, None, None, None)
+    assert len(got) == 16 + 15 + 15 and str(site_series.smallest_reaching(np.array([-0.0]), (50,))[0]) == "0.0"
+    assert site_series.site_daily_normals(table.limit(0)).count() == 0
+
+
 def test_indices_of_a_short_year(spark):
     rows = [
         ("2001-01-01", 30.0, 20.0, 2.0), ("2001-01-02", 40.0, 31.9, 0.0), ("2001-01-05", 50.0, 32.0, 1.0), ("2001-01-06", 50.0, 40.0, 3.0),
