load_observation_files: find earlier and later deliveries in one shuffle

Symptom: The job shuffled many times more than it read.
Evidence: Lines were read three times, aggregated per line and per observation, and joined back twice, which took five exchanges: 180 MB written for 0.01 GB of input.
Fix: The reports of one observation now meet in one exchange, where two windows that share a sort find the first and last delivery.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 642 -> 454 s, shuffle 2.22 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.29 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 336 -> 151 MB; at 6 GB of input CPU 2705 -> 1696 s, shuffle 13.75 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 2.46 -> 1.88 GB, longest task 30 -> 25 s, peak JVM execution memory of a task 705 -> 336 MB; with hot keys, at 1 GB of input CPU 619 -> 454 s, shuffle 2.22 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.29 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 336 -> 151 MB.

@@ -7,7 +7,7 @@ apart from genuine repeats, which lie within one delivery.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteoframe.functions.parsing import parse_decimal, parse_yyyymmdd
@@ -40,39 +40,40 @@ def load_observation_files(lines: DataFrame) -> DataFrame:
     same station, date, element and time, else ``new``.  It is current unless a
     later delivery reports that observation again.
 
-    The first and last delivery are found per line and per observation, so even a
-    line repeated very often is reduced to one row before it is shuffled.
+    Both comparisons look at reports of one observation only, so each line is shuffled once. Values are
+    read from the lines after that, to keep the rows in the shuffle and in the tasks' memory small.
     """
-    rows = lines.filter(_is_readable()).select(
-        "source_file",
+    reports = lines.filter(_is_readable()).select(
         "line_no",
+        "line",
+        F.struct("delivered_ts", "source_file").alias("delivery"),
         _field("sid").alias("sid"),
         parse_yyyymmdd(_field("obs_date")).alias("date"),
         _field("element").alias("mtype"),
-        parse_decimal(_field("value")).alias("value"),
         _field("obs_time").alias("obs_time"),
-        "line",
-        F.struct("delivered_ts", "source_file").alias("delivery"),
-    )
-    by_line = rows.groupBy(*OBSERVATION_KEYS, "line").agg(
-        F.min("delivery").alias("first_of_line"), F.max("delivery").alias("last_of_line")
     )
-    by_observation = by_line.groupBy(*OBSERVATION_KEYS).agg(
-        F.min("first_of_line").alias("first_report"), F.max("last_of_line").alias("last_report")
+    # The order by line changes no result, but lets one sort serve both windows.
+    observation = Window.partitionBy(*OBSERVATION_KEYS).orderBy("line")
+    all_reports = observation.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    same_line = Window.partitionBy(*OBSERVATION_KEYS, "line")
+    known = reports.select(
+        "*",
+        F.min("delivery").over(same_line).alias("first_of_line"),
+        F.min("delivery").over(all_reports).alias("first_report"),
+        F.max("delivery").over(all_reports).alias("last_report"),
     )
-    known = rows.join(by_line.drop("last_of_line"), [*OBSERVATION_KEYS, "line"]).join(by_observation, [*OBSERVATION_KEYS])
     status = (
         F.when(F.col("first_of_line") < F.col("delivery"), "duplicate")
         .when(F.col("first_report") < F.col("delivery"), "correction")
         .otherwise("new")
     )
     return known.select(
-        "source_file",
+        "delivery.source_file",
         "line_no",
         "sid",
         "date",
         "mtype",
-        "value",
+        parse_decimal(_field("value")).alias("value"),
         "obs_time",
         status.alias("status"),
         F.col("delivery").eqNullSafe(F.col("last_report")).alias("current"),

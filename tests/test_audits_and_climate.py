@@ -36,6 +36,30 @@ def test_later_deliveries_are_told_apart(spark):
     assert observation_files.unreadable_lines(lines).count() == 2
 
 
+def test_deliveries_without_a_time_come_first(spark):
+    rows = [
+        ("b.csv", 1, None, ",20200101,,1"),
+        ("a.csv", 1, None, ",20200101,,1"),
+        ("a.csv", 2, None, ",20200101,,2,,,,,ignored"),
+        ("a.csv", 3, None, None),
+        ("a.csv", 4, None, ""),
+        ("a.csv", 5, 7, ",20200101,,2"),
+        (None, 6, 7, ",20200101,,2"),
+    ]
+    lines = spark.createDataFrame(rows, "source_file string, line_no bigint, seconds bigint, line string")
+    lines = lines.withColumn("delivered_ts", lines.seconds.cast("timestamp")).drop("seconds")
+    loaded = observation_files.load_observation_files(lines)
+    assert {r.line_no if r.source_file != "b.csv" else 0: (r.status, r.current) for r in loaded.collect()} == {
+        0: ("duplicate", False), 1: ("new", False), 2: ("new", False), 5: ("duplicate", True), 6: ("correction", False),
+    }
+
+
+def test_lines_are_shuffled_once(spark):
+    lines = spark.createDataFrame([("a.csv", 1, None, "S1,20200101,TMAX,10")], "source_file string, line_no bigint, delivered_ts timestamp, line string")
+    plan = observation_files.load_observation_files(lines)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == plan.count("Sort [") == 1
+
+
 def test_only_rows_with_a_repeated_hash_are_compared_whole(spark, monkeypatch):
     # The rows ("a", None) and (None, "a") have one hash but differ.
     rows = [("a", None, 1), (None, "a", 1), ("b", "c", 2), ("b", "c", 2), ("b", "", 2), (None, None, None), (None, None, None), (None, None, None)]
