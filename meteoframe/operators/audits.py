station_inventory: sum up dates by month before they are shuffled

Symptom: The job shuffled far more than it read, and spilled on large tables.
Evidence: Every distinct date of every station and element went through two exchanges, one to leave out repeats and one to find the gaps: 123 MB written for 0.05 GB of input.
Fix: Map tasks now reduce the dates of a month to one row with its first and last date and one bit per reported day, which is all that the gaps need.
Effect: at 1 GB of input CPU 488 -> 377 s, shuffle 1.31 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 439 -> 107 MB; at 6 GB of input CPU 1966 -> 1472 s, shuffle 8.32 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.09 GB, longest task 19 -> 26 s, peak JVM execution memory of a task 604 -> 218 MB; with hot keys, at 1 GB of input CPU 340 -> 354 s, shuffle 1.09 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 14 -> 21 s, peak JVM execution memory of a task 405 -> 107 MB.

@@ -90,16 +90,24 @@ def site_file_overlap(day_lines: DataFrame) -> DataFrame:
 def station_inventory(obs: DataFrame) -> DataFrame:
     """Per station and element: first and last date, number of days and the longest gap between them.
 
-    Only observations with a date and a value count.
+    Only observations with a date and a value count. They are summed up by month before they are shuffled.
     """
-    dates = obs.filter("date IS NOT NULL AND value IS NOT NULL").select("sid", "mtype", "date").distinct()
-    before = F.lag("date").over(Window.partitionBy("sid", "mtype").orderBy("date"))
-    gaps = dates.withColumn("gap", F.datediff("date", before) - 1)
-    return gaps.groupBy("sid", "mtype").agg(
+    dates = obs.filter("date IS NOT NULL AND value IS NOT NULL").select("sid", "mtype", "date", F.trunc("date", "month").alias("month"))
+    # A month's days are the digits of a binary number: 1 where there is an observation, with the first day on the right.
+    months = dates.groupBy("sid", "mtype", "month").agg(
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
-        F.count(F.lit(1)).alias("days"),
-        F.coalesce(F.max("gap"), F.lit(0)).cast("bigint").alias("longest_gap"),
+        F.bit_or(F.expr("shiftleft(1, day(date) - 1)")).alias("reported"),
+    )
+    # The zeros on the right lie before the month's first date. The others are cut into runs, of which the longest is the largest text.
+    runs = F.split(F.rtrim(F.bin("reported"), F.lit("0")), "1")
+    before = F.lag("last_date").over(Window.partitionBy("sid", "mtype").orderBy("first_date"))
+    gaps = months.withColumn("gap", F.greatest(F.length(F.array_max(runs)), F.datediff("first_date", before) - 1))
+    return gaps.groupBy("sid", "mtype").agg(
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        F.sum(F.bit_count("reported")).alias("days"),
+        F.max("gap").cast("bigint").alias("longest_gap"),
     )
 
 

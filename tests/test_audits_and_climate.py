@@ -1,6 +1,7 @@
 """Audits and climate statistics on hand-worked rows; every value is made up for the tests."""
 
 import datetime
+import re
 
 from meteoframe.operators import audits, climate
 from meteoframe.operators.asof import latest_before
@@ -71,6 +72,37 @@ def test_only_rows_with_a_repeated_hash_are_compared_whole(spark, monkeypatch):
         assert "LeftSemi" in repeated._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_inventory_finds_the_longest_gap_anywhere(spark):
+    dates = {
+        ("A", "TMAX"): ["2019-01-31", "2019-01-31", "2019-01-01", "2019-02-01"],
+        ("A", "tmax"): ["2020-02-29", "2020-03-01", "2020-03-05", "2020-03-31"],
+        ("B", "TMAX"): ["2018-12-30", "2020-01-02", "2020-01-20", "2020-01-21"],
+        ("C", "TMAX"): ["0001-01-01"],
+        (None, "TMAX"): [f"2019-05-{d:02d}" for d in range(1, 32)],
+        ("A", None): ["2019-12-31", "2020-01-01", "2020-01-03"],
+    }
+    rows = [(*key, day(d), 1.0) for key, found in dates.items() for d in found]
+    rows += [("A", "TMAX", day("2019-03-01"), None), ("A", "TMAX", None, 1.0), ("D", "TMAX", None, None)]
+    obs = spark.createDataFrame(rows, "sid string, mtype string, date date, value double")
+    got = {(r.sid, r.mtype): (str(r.first_date), str(r.last_date), r.days, r.longest_gap) for r in audits.station_inventory(obs).collect()}
+    assert got == {
+        ("A", "TMAX"): ("2019-01-01", "2019-02-01", 3, 29),
+        ("A", "tmax"): ("2020-02-29", "2020-03-31", 4, 25),
+        ("B", "TMAX"): ("2018-12-30", "2020-01-21", 4, 367),
+        ("C", "TMAX"): ("0001-01-01", "0001-01-01", 1, 0),
+        (None, "TMAX"): ("2019-05-01", "2019-05-31", 31, 0),
+        ("A", None): ("2019-12-31", "2020-01-03", 3, 1),
+    }
+    assert audits.station_inventory(obs.limit(0)).count() == 0
+
+
+def test_inventory_shuffles_months_instead_of_dates(spark):
+    obs = spark.createDataFrame([("A", "TMAX", day("2019-01-01"), 1.0)], "sid string, mtype string, date date, value double")
+    plan = audits.station_inventory(obs)._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r"Exchange hashpartitioning\((.*?)\)", plan)
+    assert keys and not any("date#" in k for k in keys)
+
+
 def test_heat_waves_cross_the_year_and_end_at_gaps(spark):
     days = [("A", 1999, 364, 90.0), ("A", 1999, 365, 95.0), ("A", 1999, 365, 80.0), ("A", 2000, 1, 91.0)]
     days += [("A", 2000, 3, 99.0), ("A", 2000, 4, 99.0), ("A", 1999, 366, 99.0), ("B", 0, 1, 99.0), ("B", 2001, 5, 89.9)]
