load_observation_files: join the reports of very large observations

Symptom: If one observation had a fifth of all rows, a task held 805 MB since windows replaced the joins, and 537 MB before that.
Evidence: A window keeps all rows of its group beside the sorted ones; the joins only pass over them.
Fix: Reports are counted per observation first, and the joins are used if one has more than 100,000; all others keep the windows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 642 -> 454 s, shuffle 2.22 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.29 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 336 -> 151 MB; at 6 GB of input CPU 2705 -> 1696 s, shuffle 13.75 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 2.46 -> 1.88 GB, longest task 30 -> 25 s, peak JVM execution memory of a task 705 -> 336 MB; with hot keys, at 1 GB of input CPU 619 -> 454 s, shuffle 2.22 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.29 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 336 -> 151 MB.

@@ -15,6 +15,8 @@ from meteoframe.sources.observations import RECORD_FIELDS
 
 # What makes two lines reports of the same observation.
 OBSERVATION_KEYS = ("sid", "date", "mtype", "obs_time")
+# A window holds all reports of an observation in one task's memory, at about 250 bytes each; larger groups are joined.
+WINDOW_REPORTS = 100_000
 
 
 def _field(name: str) -> Column:
@@ -40,8 +42,9 @@ def load_observation_files(lines: DataFrame) -> DataFrame:
     same station, date, element and time, else ``new``.  It is current unless a
     later delivery reports that observation again.
 
-    Both comparisons look at reports of one observation only, so each line is shuffled once. Values are
-    read from the lines after that, to keep the rows in the shuffle and in the tasks' memory small.
+    Both comparisons look at reports of one observation only, so each line is shuffled once, unless some
+    observation has very many reports. These are counted first. Values are read from the lines after
+    the shuffle, to keep its rows small.
     """
     reports = lines.filter(_is_readable()).select(
         "line_no",
@@ -52,16 +55,9 @@ def load_observation_files(lines: DataFrame) -> DataFrame:
         _field("element").alias("mtype"),
         _field("obs_time").alias("obs_time"),
     )
-    # The order by line changes no result, but lets one sort serve both windows.
-    observation = Window.partitionBy(*OBSERVATION_KEYS).orderBy("line")
-    all_reports = observation.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    same_line = Window.partitionBy(*OBSERVATION_KEYS, "line")
-    known = reports.select(
-        "*",
-        F.min("delivery").over(same_line).alias("first_of_line"),
-        F.min("delivery").over(all_reports).alias("first_report"),
-        F.max("delivery").over(all_reports).alias("last_report"),
-    )
+    groups = reports.groupBy(F.xxhash64(*OBSERVATION_KEYS)).agg(F.count(F.lit(1)).alias("reports"))
+    largest = groups.agg(F.max("reports")).first()[0] or 0
+    known = _deliveries_by_window(reports) if largest <= WINDOW_REPORTS else _deliveries_by_join(reports)
     status = (
         F.when(F.col("first_of_line") < F.col("delivery"), "duplicate")
         .when(F.col("first_report") < F.col("delivery"), "correction")
@@ -78,3 +74,28 @@ def load_observation_files(lines: DataFrame) -> DataFrame:
         status.alias("status"),
         F.col("delivery").eqNullSafe(F.col("last_report")).alias("current"),
     )
+
+
+def _deliveries_by_window(reports: DataFrame) -> DataFrame:
+    """``reports`` with the first delivery of their line, and the first and last one of their observation."""
+    # The order by line changes no result, but lets one sort serve both windows.
+    observation = Window.partitionBy(*OBSERVATION_KEYS).orderBy("line")
+    all_reports = observation.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    same_line = Window.partitionBy(*OBSERVATION_KEYS, "line")
+    return reports.select(
+        "*",
+        F.min("delivery").over(same_line).alias("first_of_line"),
+        F.min("delivery").over(all_reports).alias("first_report"),
+        F.max("delivery").over(all_reports).alias("last_report"),
+    )
+
+
+def _deliveries_by_join(reports: DataFrame) -> DataFrame:
+    """The same as :func:`_deliveries_by_window`, without holding the reports of an observation together."""
+    by_line = reports.groupBy(*OBSERVATION_KEYS, "line").agg(
+        F.min("delivery").alias("first_of_line"), F.max("delivery").alias("last_of_line")
+    )
+    by_observation = by_line.groupBy(*OBSERVATION_KEYS).agg(
+        F.min("first_of_line").alias("first_report"), F.max("last_of_line").alias("last_report")
+    )
+    return reports.join(by_line.drop("last_of_line"), [*OBSERVATION_KEYS, "line"]).join(by_observation, [*OBSERVATION_KEYS])

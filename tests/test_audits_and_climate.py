@@ -3,6 +3,8 @@
 import datetime
 import re
 
+import pytest
+
 from meteoframe.operators import audits, climate
 from meteoframe.operators.asof import latest_before
 from meteoframe.plans import climate_jobs, daily_jobs, observation_jobs
@@ -37,7 +39,9 @@ def test_later_deliveries_are_told_apart(spark):
     assert observation_files.unreadable_lines(lines).count() == 2
 
 
-def test_deliveries_without_a_time_come_first(spark):
+@pytest.mark.parametrize("window_reports", [observation_files.WINDOW_REPORTS, 0])
+def test_deliveries_without_a_time_come_first(spark, monkeypatch, window_reports):
+    monkeypatch.setattr(observation_files, "WINDOW_REPORTS", window_reports)
     rows = [
         ("b.csv", 1, None, ",20200101,,1"),
         ("a.csv", 1, None, ",20200101,,1"),
@@ -50,6 +54,8 @@ def test_deliveries_without_a_time_come_first(spark):
     lines = spark.createDataFrame(rows, "source_file string, line_no bigint, seconds bigint, line string")
     lines = lines.withColumn("delivered_ts", lines.seconds.cast("timestamp")).drop("seconds")
     loaded = observation_files.load_observation_files(lines)
+    assert ("Window" in loaded._jdf.queryExecution().executedPlan().toString()) == (window_reports > 0)
+    assert observation_files.load_observation_files(lines.limit(0)).count() == 0
     assert {r.line_no if r.source_file != "b.csv" else 0: (r.status, r.current) for r in loaded.collect()} == {
         0: ("duplicate", False), 1: ("new", False), 2: ("new", False), 5: ("duplicate", True), 6: ("correction", False),
     }
